@@ -19,8 +19,12 @@ def quoted(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    """A text as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A text as a SQL constant.
+
+    Quotes, backslashes and ``${...}`` would be interpreted according to the session's settings,
+    so a text that has any of them is given by its bytes.
+    """
+    return f"string(X'{text.encode().hex()}')" if set(text) & set("'\\$") else f"'{text}'"
 
 
 def binary_label(column: str, positive: str) -> Column:

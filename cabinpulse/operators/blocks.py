@@ -20,6 +20,12 @@ BLOCK_ROWS = 8192
 BLOCK_COLUMNS = "label int, n_rows int, dtype string, cells binary, draw double"
 _BATCHES_PER_SORT = 16
 
+# How close a hinge fit gets to its minimum. Steps cost little in a task, and a pass otherwise.
+_GAP_IN_TASK = 1e-6
+_GAP_IN_PASSES = 1e-4
+# A sharper hinge would only fit the noise of a sample.
+_SAMPLE_WIDTH = 1 / 128
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -32,13 +38,16 @@ class Recipe:
     weight: int | None
     min_per_label: int
     max_iterations: int
+    max_gap: float = _GAP_IN_PASSES
+    min_width: float = 0.0
 
     def start(
         self, parameters: Sequence[float] | None = None, width: float = 1.0, iterations: int = 0
     ) -> Fit:
         """A fit that begins at zero, or where an earlier one on other rows has ended."""
         origin = np.zeros(len(self.uses) + 1) if parameters is None else np.array(parameters)
-        return Fit(self.hinge, self.penalty, self.uses, origin, width, iterations)
+        limits = self.max_gap, self.min_width
+        return Fit(self.hinge, self.penalty, self.uses, origin, *limits, width, iterations)
 
     def design(self, cells: np.ndarray) -> np.ndarray:
         design = np.ones((len(self.uses) + 1, len(cells)))
@@ -61,13 +70,12 @@ class Recipe:
     def describe(self, fit: Fit, totals: Totals) -> dict[str, Any]:
         """A finished fit as a row of the models table, less its group."""
         fitted = self.can_fit(totals)
-        best = fit.parameters if fit.converged else fit.accepted
         return {
             "model": self.name,
             "status": "ok" if fitted else "unfit",
             "n_train": round(totals.n),
-            "intercept": float(best[-1]) if fitted else None,
-            "coefficients": best[:-1].tolist() if fitted else None,
+            "intercept": float(fit.best[-1]) if fitted else None,
+            "coefficients": fit.best[:-1].tolist() if fitted else None,
             "deviations": totals.deviations[:-1].tolist(),
             "iterations": fit.iterations,
             "converged": bool(fit.converged),
@@ -120,8 +128,10 @@ def fit_sample(sample: pa.Table, recipes: Sequence[Recipe]) -> dict[str, Any]:
     design, weights = recipe.design(cells), recipe.weights(cells) / rates
 
     is_final = bool(rates.min() == 1)
-    if not is_final:
-        recipe = replace(recipe, max_iterations=recipe.max_iterations // 2)
+    if is_final:
+        recipe = replace(recipe, max_gap=_GAP_IN_TASK)
+    else:
+        recipe = replace(recipe, max_iterations=recipe.max_iterations // 2, min_width=_SAMPLE_WIDTH)
     fit = recipe.start()
     while True:
         sums = block_sums(design, signs, weights, fit.parameters, fit.hinge, fit.width)

@@ -51,15 +51,17 @@ class Cohorts:
         """One row per ``cohort``, for reports that list the empty ones too."""
         return small_table(spark, [(name,) for name in self.names], "cohort string")
 
-    def tag(self, rows: DataFrame, keep_outsiders: bool = False) -> DataFrame:
+    def members(self, rows: DataFrame, name: str) -> DataFrame:
+        """The rows of one cohort."""
+        return rows.where(self.conditions[name])
+
+    def tag(self, rows: DataFrame) -> DataFrame:
         """Add ``membership``. Rows in no cohort are filtered out, at the scan where possible."""
         tests = {
             f"_in_cohort_{bit}": F.expr(condition) if isinstance(condition, str) else condition
             for bit, condition in enumerate(self.conditions.values())
         }
-        tested = rows.withColumns(tests)
-        if not keep_outsiders:
-            tested = tested.where(" OR ".join(tests))
+        tested = rows.withColumns(tests).where(" OR ".join(tests))
         mask = " + ".join(f"if({test}, {1 << bit}L, 0L)" for bit, test in enumerate(tests))
         return tested.withColumn(MEMBERSHIP, F.expr(mask)).drop(*tests)
 

@@ -14,9 +14,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-HINGE_GAP = 1e-4
-"""A hinge fit ends when its objective is provably within this share of the minimum."""
-
 LOGISTIC_STEP = 3e-3
 HINGE_STEP = 5e-2
 """A fit has settled when a Newton step moves margins by less than this share of the width."""
@@ -79,53 +76,71 @@ class Fit:
     """A model on its way to the minimum of ``mean loss + penalty / 2 * sum((coef * sd) ** 2)``.
 
     Compute totals at ``parameters`` and ``width``, hand them to ``advance``, and repeat until
-    ``converged``. Features that ``uses`` excludes, and constant ones, keep coefficient 0.
+    ``converged``. Features that ``uses`` excludes, and constant ones, keep coefficient 0. A hinge
+    fit narrows until its duality gap is below the share ``max_gap`` of its objective, or until
+    ``min_width``.
     """
 
     hinge: bool
     penalty: float
     uses: np.ndarray
     parameters: np.ndarray
+    max_gap: float
+    min_width: float = 0.0
     width: float = 1.0
     iterations: int = 0
-    converged: bool = False
-    accepted: np.ndarray | None = None
-    ceiling: float = np.inf
-    reach: float = 10.0
+
+    def __post_init__(self) -> None:
+        self.converged = False
+        self._accepted = self.parameters
+        self._ceiling = np.inf
+        self._reach = 10.0
+        self._has_narrowed = False
+
+    @property
+    def best(self) -> np.ndarray:
+        """The parameters to report. Only the tiny last step is trusted without being tried."""
+        return self.parameters if self.converged else self._accepted
 
     def advance(self, totals: Totals) -> None:
-        """Choose the next parameters: a Newton step, or a retreat if the last one overshot."""
+        """Choose the next parameters: a Newton step, or a shorter one if the last one overshot."""
         self.iterations += 1
         ridge = self.penalty * np.square(totals.deviations)
         objective = totals.loss + ridge @ np.square(self.parameters) / 2
-        if objective > self.ceiling:
-            self.parameters = self.accepted + (self.parameters - self.accepted) / 4
-            self.reach /= 4
-            return
-        self.accepted, self.ceiling = self.parameters, objective * (1 + 1e-12)
-
-        gradient = totals.gradient + ridge * self.parameters
-        step, length = self._newton_step(totals, ridge, gradient)
-        if self.hinge and totals.gap > HINGE_GAP * objective:
-            if -gradient @ step < totals.gap / 4:
-                narrowing = self.width / 2
-                gradient = gradient - narrowing * totals.gradient_by_width
-                step, length = self._newton_step(totals, ridge, gradient)
-                self.width -= narrowing
+        if objective <= self._ceiling:
+            self._accept(totals, ridge, objective)
         else:
-            self.converged = length < self.width * (HINGE_STEP if self.hinge else LOGISTIC_STEP)
-        self.parameters = self.parameters + step
-        self.reach = 4 * max(length, self.width)
-
-    def _newton_step(
-        self, totals: Totals, ridge: np.ndarray, gradient: np.ndarray
-    ) -> tuple[np.ndarray, float]:
-        """The step, and its length on standardised features, damped to stay within ``reach``."""
+            self._retreat()
+        step = self._axes @ np.clip(self._move, -self._reach, self._reach)
+        self.parameters = self._accepted + step
+
+    def _accept(self, totals: Totals, ridge: np.ndarray, objective: float) -> None:
+        self._accepted, self._ceiling = self.parameters, objective * (1 + 1e-12)
+        self._reach *= 2
+        self._axes, curvatures = self._principal_axes(totals, ridge)
+        pull = -(totals.gradient + ridge * self.parameters) @ self._axes
+        self._move = pull / curvatures
+        if not self.hinge:
+            self.converged = np.linalg.norm(self._move) < LOGISTIC_STEP
+        elif self.width <= self.min_width or totals.gap <= self.max_gap * objective:
+            self.converged = np.linalg.norm(self._move) < HINGE_STEP * self.width
+        elif pull @ self._move < totals.gap / 4:
+            # Near enough to this width's minimum: halve it, and aim at where the minimum moves.
+            self.width, self._has_narrowed = self.width / 2, True
+            self._move += self.width * totals.gradient_by_width @ self._axes / curvatures
+
+    def _retreat(self) -> None:
+        self._reach = min(self._reach, np.abs(self._move).max()) / 4
+        if self.width < 1 and not self._has_narrowed:
+            # The start came from other rows, and is too far off for so sharp a corner.
+            self.width, self._ceiling = min(4 * self.width, 1.0), np.inf
+            self._move = np.zeros_like(self._move)
+
+    def _principal_axes(self, totals: Totals, ridge: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The Hessian's eigenvectors on standardised features, and its curvature along them."""
         free = np.flatnonzero(self.uses & (totals.deviations[:-1] > 0))
-        basis = np.zeros((len(gradient), len(free) + 1))
+        basis = np.zeros((len(ridge), len(free) + 1))
         basis[free, np.arange(len(free))] = 1.0 / totals.deviations[free]
         basis[-1] = np.append(-totals.means[free] / totals.deviations[free], 1.0)
         curvatures, axes = np.linalg.eigh(basis.T @ (totals.hessian + np.diag(ridge)) @ basis)
-        pull = -axes.T @ (basis.T @ gradient)
-        move = np.clip(pull / np.maximum(curvatures, 1e-12), -self.reach, self.reach)
-        return basis @ (axes @ move), float(np.linalg.norm(move))
+        return basis @ axes, np.maximum(curvatures, 1e-12)
