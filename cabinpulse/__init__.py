@@ -1 +1,31 @@
-"""Which services drive passenger satisfaction, overall and per cohort, on Apache Spark."""
+"""Which services drive passenger satisfaction, overall and per cohort, on Apache Spark.
+
+The names here analyse any table with a yes/no outcome. The jobs on the passenger survey are in
+``cabinpulse.plans`` and ``cabinpulse.streaming``, and listed in ``cabinpulse.jobs``.
+"""
+
+from cabinpulse.functions.sampling import in_training
+from cabinpulse.functions.text import binary_label
+from cabinpulse.operators.bundles import ModelBundle
+from cabinpulse.operators.cohorts import Cohorts
+from cabinpulse.operators.experiment import Experiment
+from cabinpulse.operators.models import LOGREG, SVM, Models, ModelSpec
+from cabinpulse.operators.training import Trainer, fit_models
+from cabinpulse.operators.vocabulary import Vocabulary
+from cabinpulse.sources.releases import Releases
+
+__all__ = [
+    "LOGREG",
+    "SVM",
+    "Cohorts",
+    "Experiment",
+    "ModelBundle",
+    "ModelSpec",
+    "Models",
+    "Releases",
+    "Trainer",
+    "Vocabulary",
+    "binary_label",
+    "fit_models",
+    "in_training",
+]

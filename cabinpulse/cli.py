@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabinpulse.jobs import JOBS
 from cabinpulse.plans.ingest import check_exports, exports_from_path, ingest_exports
 from cabinpulse.plans.study import run_study
+from cabinpulse.session import session_builder
 from cabinpulse.sources.releases import Releases
 
 
@@ -24,7 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cabinpulse").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"cabinpulse {options.command}").getOrCreate()
+    spark = session_builder(f"cabinpulse {options.command}").getOrCreate()
     options.action(spark, options).show(options.rows, truncate=False)
 
 
@@ -43,6 +44,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("csv_path", help="a file, folder or glob of headed CSV exports")
         if action is not _check:
             command.add_argument("output_dir", help="the folder that results are published in")
+        if action is _study:
+            command.add_argument("--no-ids", action="store_true", help="split by line, not by ID")
     return parser
 
 
@@ -59,7 +62,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the whole study on CSV exports."""
-    metrics = run_study(spark, options.csv_path, options.output_dir)
+    metrics = run_study(spark, options.csv_path, options.output_dir, has_ids=not options.no_ids)
     return metrics.sort("cohort", "feature_set", "model")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect
 from itertools import accumulate
 
 from pyspark.sql import Column
@@ -13,6 +14,7 @@ from cabinpulse.functions.text import quoted
 SPLIT_SEED = 10
 SPLIT_BUCKETS = 10_000
 TRAIN_SHARE = 0.7
+_POISSON_QUANTILES = 4096
 
 
 def split_bucket(key: str, seed: int = SPLIT_SEED) -> Column:
@@ -26,19 +28,14 @@ def in_training(key: str, share: float = TRAIN_SHARE, seed: int = SPLIT_SEED) ->
     return split_bucket(key, seed) < round(share * SPLIT_BUCKETS)
 
 
-def bootstrap_draw(key: str, resample: int) -> Column:
-    """A uniform 64-bit draw per key, independent between resamples."""
-    return F.expr(f"xxhash64({resample:d}, {quoted(key)})")
+def bootstrap_weights(key: str, n_resamples: int) -> Column:
+    """How often each bootstrap resample holds a row: Poisson with mean 1, from the key's hash.
 
-
-def poisson_count(draw: str) -> Column:
-    """How often a bootstrap resample holds a row: Poisson with mean 1, from a uniform draw.
-
-    This stands in for drawing with replacement, which would need the rows in one place.
+    This stands in for drawing with replacement, which would need all rows in one place. A count
+    is read from a table of evenly spaced quantiles of that distribution.
     """
-    cumulative = accumulate(math.exp(-1) / math.factorial(count) for count in range(12))
-    steps = " ".join(
-        f"WHEN {quoted(draw)} < {int((share - 0.5) * 2**64)} THEN {count}"
-        for count, share in enumerate(cumulative)
-    )
-    return F.expr(f"CASE {steps} ELSE 12 END")
+    cumulative = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(10)))
+    shares = ((place + 0.5) / _POISSON_QUANTILES for place in range(_POISSON_QUANTILES))
+    table = f"from_json('{[bisect(cumulative, share) for share in shares]}', 'array<tinyint>')"
+    draw = f"int(pmod(xxhash64(resample, {quoted(key)}), {_POISSON_QUANTILES}))"
+    return F.expr(f"transform(sequence(1, {n_resamples:d}), resample -> {table}[{draw}])")

@@ -46,10 +46,15 @@ def parse_integer(column: str, data_type: str = "int", strict: bool = False) ->
     return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint)))
 
 
-def scale_point(column: str, scale: Iterable[int]) -> Column:
+def scale_point(column: str, lowest: int, highest: int, data_type: str = "int") -> Column:
     """The number whose plain decimal text the column holds, if it is on the scale; else null."""
-    points = " ".join(f"WHEN '{point:d}' THEN {point:d}" for point in scale)
-    return F.expr(f"CASE {quoted(column)} {points} END")
+    number = f"nullif({_place_on_scale(column, lowest, highest)}, 0) + {lowest - 1}"
+    return F.expr(f"cast({number} AS {data_type})")
+
+
+def all_on_scale(columns: Iterable[str], lowest: int, highest: int) -> Column:
+    """Whether ``scale_point`` finds a number in each of the columns; null means no."""
+    return F.expr(" AND ".join(f"{_place_on_scale(c, lowest, highest)} > 0" for c in columns))
 
 
 def all_filled(columns: Iterable[str]) -> Column:
@@ -70,3 +75,8 @@ def name_at(position: str, names: Sequence[str]) -> Column:
 def original_name(column: str) -> Column:
     """A coded feature's name without its one trailing suffix; other names stay as they are."""
     return F.regexp_replace(quoted(column), CODE_SUFFIX + r"\z", "")
+
+
+def _place_on_scale(column: str, lowest: int, highest: int) -> str:
+    """One call per column; IN lists for a dozen columns make a method too long for the JIT."""
+    return f"find_in_set({quoted(column)}, '{','.join(map(str, range(lowest, highest + 1)))}')"

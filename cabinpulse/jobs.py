@@ -28,6 +28,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         study.satisfaction_study,
         study.metrics_report,
         study.drivers_report,
+        study.model_coefficients,
+        study.label_prediction_pairs,
+        study.cohort_model_choice,
         study.study_resume,
         analysis.analysis_all,
         analysis.analysis_top_five_refit,
@@ -51,6 +54,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         profiles.rating_correlations,
         cohorts.cohort_membership,
         cohorts.train_test_split,
+        cohorts.split_leakage,
         cohorts.cohort_readiness,
         cohorts.rule_cohort_summary,
         cohorts.rule_cohort_drivers,
@@ -65,6 +69,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         models.svm_predict,
         models.saved_model_scoring,
         segments.ordinal_drivers,
+        segments.coefficient_intervals,
         segments.service_uplift,
         segments.encoding_comparison,
         segments.pooled_versus_cohort_models,

@@ -1,7 +1,7 @@
 """The training code that runs inside tasks, on blocks of rows.
 
 A block holds up to ``BLOCK_ROWS`` rows of one group and one label, in random order, as a
-row-major matrix of the narrowest type that fits: one byte per rating in practice.
+row-major matrix: of bytes where the values allow, as ratings do, and else of doubles.
 """
 
 from __future__ import annotations
@@ -82,14 +82,17 @@ class Recipe:
         }
 
 
-def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn rows of ``group``, ``label`` and numeric columns into blocks."""
+def pack(batches: Iterator[pa.RecordBatch], n_bytes: int | None) -> Iterator[pa.RecordBatch]:
+    """Turn rows of ``group``, ``label`` and numeric columns into blocks.
+
+    With ``n_bytes``, the numeric columns are 64-bit words that hold that many one-byte values.
+    """
     while chunk := list(islice(batches, _BATCHES_PER_SORT)):
         rows = pa.Table.from_batches(chunk)
         labels = rows.column(1).to_numpy()
         if not np.isin(labels, (0, 1)).all():
             raise ValueError("Labels must be 0 or 1.")
-        cells = _narrow_matrix(rows.columns[2:])
+        cells = _matrix(rows.columns[2:], n_bytes)
         groups = rows.column(0).combine_chunks().dictionary_encode()
         strata = groups.indices.to_numpy() * 2 + labels.astype(np.int32)
 
@@ -159,16 +162,14 @@ def add_up(
         yield pa.record_batch({"fit": np.full_like(entries, number), "entry": entries, "sum": sums})
 
 
-def _narrow_matrix(columns: Sequence[pa.ChunkedArray]) -> np.ndarray:
-    arrays = [column.to_numpy() for column in columns]
-    if all(array.dtype.kind in "iub" for array in arrays):
-        largest = max(max(int(array.max()), -int(array.min())) for array in arrays)
-        dtype = np.min_scalar_type(-largest - 1) if largest < 2**31 else np.float64
-    elif all(np.isfinite(array).all() for array in arrays):
-        dtype = np.float64
-    else:
+def _matrix(columns: Sequence[pa.ChunkedArray], n_bytes: int | None) -> np.ndarray:
+    cells = np.column_stack([column.to_numpy() for column in columns])
+    if not np.isfinite(cells).all():
         raise ValueError("Features and weights must not be null, NaN or infinite.")
-    return np.column_stack([array.astype(dtype) for array in arrays])
+    if n_bytes:
+        return cells.astype("<i8").view(np.int8)[:, :n_bytes]
+    narrow = np.clip(cells, -128, 127).astype(np.int8)
+    return narrow if np.array_equal(narrow, cells) else cells
 
 
 def _cells(block: Mapping[str, Any]) -> np.ndarray:

@@ -56,23 +56,24 @@ class Cohorts:
         return rows.where(self.conditions[name])
 
     def tag(self, rows: DataFrame) -> DataFrame:
-        """Add ``membership``. Rows in no cohort are filtered out, at the scan where possible."""
+        """Add ``membership``. The condition of a lone cohort also filters the rows, at the scan."""
+        if len(self.conditions) == 1:
+            return self.members(rows, *self.names).selectExpr("*", f"1L AS {MEMBERSHIP}")
         tests = {
             f"_in_cohort_{bit}": F.expr(condition) if isinstance(condition, str) else condition
             for bit, condition in enumerate(self.conditions.values())
         }
-        tested = rows.withColumns(tests).where(" OR ".join(tests))
-        mask = " + ".join(f"if({test}, {1 << bit}L, 0L)" for bit, test in enumerate(tests))
-        return tested.withColumn(MEMBERSHIP, F.expr(mask)).drop(*tests)
+        mask = " | ".join(f"if({test}, {1 << bit}L, 0L)" for bit, test in enumerate(tests))
+        return rows.withColumns(tests).withColumn(MEMBERSHIP, F.expr(mask)).drop(*tests)
 
     def expand(self, tagged: DataFrame) -> DataFrame:
         """Replace ``membership`` with ``cohort``, repeating a row for each cohort that holds it."""
-        held = ", ".join(
-            f"if({MEMBERSHIP} & {1 << bit}L <> 0, {literal(name)}, NULL)"
-            for bit, name in enumerate(self.conditions)
+        names = f"array({', '.join(map(literal, self.conditions))})"
+        return (
+            tagged.selectExpr(f"posexplode({names}) AS (_bit, cohort)", "*")
+            .where(f"getbit({MEMBERSHIP}, _bit) = 1")
+            .drop(MEMBERSHIP, "_bit")
         )
-        expanded = tagged.selectExpr(f"explode(array({held})) AS cohort", "*")
-        return expanded.where("cohort IS NOT NULL").drop(MEMBERSHIP)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """One row per input row and ``cohort`` that holds it."""

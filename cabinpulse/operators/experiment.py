@@ -45,7 +45,9 @@ class Experiment:
             complete = groups.assign(complete)
         else:
             vocabulary = Vocabulary.fit(complete, features, groups)
-        return cls(vocabulary.encode(complete, key, suffix=""), features, vocabulary.by, vocabulary)
+        narrowest = "bigint" if vocabulary.has_rare_codes else "tinyint"
+        coded = vocabulary.encode(complete, key, suffix="", data_type=narrowest)
+        return cls(coded, features, vocabulary.by, vocabulary)
 
     @property
     def train(self) -> DataFrame:

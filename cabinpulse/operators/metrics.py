@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabinpulse.functions.scores import logistic_loss
 from cabinpulse.functions.text import quoted
-from cabinpulse.operators.ordering import running_totals
+from cabinpulse.operators.ordering import SLICE, cut_into_slices, running_totals, window_totals
 
 CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 """The cells of a confusion matrix, each with its label and its prediction."""
@@ -24,6 +24,11 @@ RATES = {
 HARD_AUC = "(try_divide(tp, tp + fn) + try_divide(tn, tn + fp)) / 2"
 """The ROC area of 0/1 predictions."""
 
+# Pairs of a positive and a negative row, as doubles because their number can pass 64 bits. A pair
+# is ordered if the positive has the higher margin; a tie counts half.
+_ALL_PAIRS = "double(sum(pos)) * sum(neg)"
+_ORDERED_PAIRS = "sum(pos * (neg_before + neg / 2))"
+
 
 def confusion_counts(label: str = "label", prediction: str = "prediction") -> list[Column]:
     """The aggregates ``tp``, ``fp``, ``fn`` and ``tn``. A null prediction counts in none."""
@@ -54,30 +59,31 @@ def accuracy_and_loss(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def rank_margins(scored: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
-    """One row per group and distinct ``margin``: the basis of every exact rank metric.
+def margin_metrics(scored: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+    """Confusion counts and rates for "margin above 0", and the margins' exact ROC ``auc``.
 
-    ``pos`` and ``neg`` count the margin's rows by label and ``points`` is 1. Each comes with its
-    sum over smaller margins (``_before``) and over the group (``_total``). Margins must be finite.
-    ``weight`` names a column that says how many rows each row stands for.
+    Pairs are counted within each slice of the margins and then between slices. ``weight`` names a
+    column that says how many rows each row stands for.
     """
-    times = quoted(weight) if weight else "1L"
-    # Adding 0 turns -0 into 0.
-    histogram = scored.groupBy(*keys, F.expr("margin + 0D AS margin")).agg(
-        F.expr(f"sum({times} * label) AS pos"),
-        F.expr(f"sum({times} * (1 - label)) AS neg"),
-        F.expr("1 AS points"),
-    )
-    return running_totals(histogram, keys, "margin", ["pos", "neg", "points"])
-
-
-def margin_metrics(scored: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
-    """Confusion counts and rates for "margin above 0", and the margins' exact ROC ``auc``."""
     cells = [
         F.expr(f"sum(if(int(margin > 0) = {said}, {'pos' if actual else 'neg'}, 0)) AS {cell}")
         for cell, (actual, said) in CELLS.items()
     ]
-    counts = rank_margins(scored, keys, weight).groupBy(*keys).agg(*cells, _roc_area())
+    sliced, _ = cut_into_slices(_histogram(scored, keys, weight), "margin")
+    slices = (
+        window_totals(sliced, [SLICE, *keys], "margin", before=["neg"])
+        .groupBy(SLICE, *keys)
+        .agg(*cells, F.expr(f"{_ORDERED_PAIRS} AS pairs"))
+        .selectExpr("*", "tp + fn AS pos", "fp + tn AS neg")
+    )
+    counts = (
+        window_totals(slices, keys, SLICE, before=["neg"])
+        .groupBy(*keys)
+        .agg(
+            *[F.expr(f"sum({cell}) AS {cell}") for cell in CELLS],
+            F.expr(f"try_divide(sum(pairs + double(pos) * neg_before), {_ALL_PAIRS}) AS auc"),
+        )
+    )
     return with_rates(counts).select(*keys, *CELLS, *RATES, "auc")
 
 
@@ -86,7 +92,7 @@ def threshold_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     ``point`` numbers a group's thresholds from 1, highest first.
     """
-    return rank_margins(scored, keys).selectExpr(
+    return _ranked(scored, keys).selectExpr(
         *map(quoted, keys),
         "points_total - points_before AS point",
         "margin AS threshold",
@@ -101,7 +107,7 @@ def calibration(scored: DataFrame, keys: Sequence[str], n_bins: int = 10) -> Dat
     """Predicted against observed shares in exact quantile bins; equal margins share a ``bin``."""
     bin_number = f"int({n_bins:d} * (pos_before + neg_before) DIV (pos_total + neg_total)) + 1"
     return (
-        rank_margins(scored, keys)
+        _ranked(scored, keys)
         .groupBy(*keys, F.expr(f"{bin_number} AS bin"))
         .agg(
             F.expr("sum(pos + neg) AS n"),
@@ -125,7 +131,8 @@ def approx_auc(scored: DataFrame, keys: Sequence[str], max_error: float = 0.005)
     k = round(2 / max_error) + 1
     middles = f"array({', '.join(f'{(i + 0.5) / k!r}D' for i in range(k))})"
     sketches = scored.groupBy(*keys, "label").agg(
-        F.expr("count(*) AS n"), F.expr(f"percentile_approx(margin, {middles}, {10 * k}) AS margins")
+        F.expr("count(*) AS n"),
+        F.expr(f"percentile_approx(margin, {middles}, {10 * k}) AS margins"),
     )
     points = sketches.selectExpr("* EXCEPT (margins)", "explode(margins) AS margin")
     histogram = points.groupBy(*keys, "margin").agg(
@@ -135,45 +142,60 @@ def approx_auc(scored: DataFrame, keys: Sequence[str], max_error: float = 0.005)
         F.expr("max(n * (1 - label)) AS n_neg"),
     )
     # A group has at most 2k rows here, so one window holds it.
-    so_far = F.sum("neg").over(Window.partitionBy(*keys).orderBy("margin"))
     return (
-        histogram.withColumn("neg_before", so_far - F.col("neg"))
+        window_totals(histogram, keys, "margin", before=["neg"])
         .groupBy(*keys)
-        .agg(F.max("n_pos").alias("n_pos"), F.max("n_neg").alias("n_neg"), _roc_area())
+        .agg(
+            F.expr("max(n_pos) AS n_pos"),
+            F.expr("max(n_neg) AS n_neg"),
+            F.expr(f"try_divide({_ORDERED_PAIRS}, {_ALL_PAIRS}) AS auc"),
+        )
     )
 
 
-def compare_scorers(
-    verdicts: DataFrame, item: str, scorer: str, keys: Sequence[str] = ()
-) -> DataFrame:
-    """McNemar's table for every two scorers that share an item, ``<scorer>_a`` sorting first.
+def mcnemar(pairs: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+    """McNemar's table and statistic, uncorrected, from rows with ``a_right`` and ``b_right``."""
+    times = quoted(weight) if weight else "1L"
+    table = pairs.groupBy(*keys).agg(
+        F.expr(f"sum({times}) AS n_shared"),
+        F.expr(f"sum(if(a_right AND b_right, {times}, 0)) AS both_right"),
+        F.expr(f"sum(if(a_right AND NOT b_right, {times}, 0)) AS only_a_right"),
+        F.expr(f"sum(if(b_right AND NOT a_right, {times}, 0)) AS only_b_right"),
+        F.expr(f"sum(if(a_right OR b_right, 0, {times})) AS both_wrong"),
+    )
+    lead = "(only_a_right - only_b_right)"
+    return table.selectExpr(
+        "*",
+        f"{lead} / n_shared AS accuracy_gap",
+        f"try_divide(pow({lead}, 2), only_a_right + only_b_right) AS chi_square",
+    )
 
-    ``verdicts`` has one row per group, item and scorer, with ``is_right``. Items are first counted
-    by their pattern of verdicts, so scorers are paired once per pattern and not once per item.
+
+def compare_scorers(verdicts: DataFrame, item: str) -> DataFrame:
+    """``mcnemar`` for every two scorers that share an item, with ``scorer_a`` sorting first.
+
+    ``verdicts`` has one row per item and ``scorer``, with ``is_right``. Items are first counted by
+    their pattern of verdicts, so scorers are paired once per pattern and not once per item.
     """
-    pattern = f"sort_array(collect_list(struct({quoted(scorer)} AS name, is_right))) AS pattern"
-    patterns = verdicts.groupBy(*keys, item).agg(F.expr(pattern)).groupBy(*keys, "pattern").count()
-    return (
-        patterns.selectExpr("*", "posexplode(pattern) AS (place, a)")
-        .selectExpr("*", "explode(slice(pattern, place + 2, size(pattern))) AS b")
-        .groupBy(*keys, F.col("a.name").alias(f"{scorer}_a"), F.col("b.name").alias(f"{scorer}_b"))
-        .agg(
-            F.expr("sum(count) AS n_shared"),
-            F.expr("sum(if(a.is_right AND b.is_right, count, 0)) AS both_right"),
-            F.expr("sum(if(a.is_right AND NOT b.is_right, count, 0)) AS only_a_right"),
-            F.expr("sum(if(b.is_right AND NOT a.is_right, count, 0)) AS only_b_right"),
-            F.expr("sum(if(a.is_right OR b.is_right, 0, count)) AS both_wrong"),
-        )
-        .selectExpr(
-            "*",
-            "(only_a_right - only_b_right) / n_shared AS accuracy_gap",
-            "try_divide(pow(only_a_right - only_b_right, 2), only_a_right + only_b_right)"
-            " AS chi_square",
-        )
+    pattern = F.expr("sort_array(collect_list(struct(scorer, is_right))) AS pattern")
+    patterns = verdicts.groupBy(item).agg(pattern).groupBy("pattern").count()
+    pairs = patterns.selectExpr("*", "posexplode(pattern) AS (place, a)").selectExpr(
+        "count",
+        "a.scorer AS scorer_a",
+        "a.is_right AS a_right",
+        "inline(slice(pattern, place + 2, size(pattern))) AS (scorer_b, b_right)",
+    )
+    return mcnemar(pairs, ["scorer_a", "scorer_b"], weight="count")
+
+
+def _histogram(scored: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+    """Per group and distinct finite ``margin``, its rows by label. Adding 0 turns -0 into 0."""
+    times = quoted(weight) if weight else "1L"
+    return scored.groupBy(*keys, F.expr("margin + 0D AS margin")).agg(
+        F.expr(f"sum({times} * label) AS pos"), F.expr(f"sum({times} * (1 - label)) AS neg")
     )
 
 
-def _roc_area() -> Column:
-    """The share of pairs that the margins order rightly, ties counting half; summed as doubles."""
-    ordered_pairs = "sum(pos * (neg_before + neg / 2))"
-    return F.expr(f"try_divide({ordered_pairs}, double(sum(pos)) * sum(neg)) AS auc")
+def _ranked(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    points = _histogram(scored, keys).selectExpr("*", "1 AS points")
+    return running_totals(points, keys, "margin", ["pos", "neg", "points"])

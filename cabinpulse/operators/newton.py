@@ -70,6 +70,14 @@ class Totals:
         variances[variances <= 1e-14 * squares] = 0.0
         self.deviations = np.sqrt(variances * self.n / max(self.n - 1.0, 1.0))
 
+    def standard_errors(self, penalty: float) -> list[float | None]:
+        """Of the coefficients, if these are a logistic loss's totals at its minimum."""
+        free = np.append(np.flatnonzero(self.deviations), -1)
+        curvature = self.hessian + np.diag(penalty * np.square(self.deviations))
+        variances = np.diag(np.linalg.inv(self.n * curvature[np.ix_(free, free)]))
+        errors = dict(zip(free.tolist(), np.sqrt(variances).tolist()))
+        return [errors.get(position) for position in range(len(self.deviations) - 1)]
+
 
 @dataclass
 class Fit:
@@ -114,6 +122,11 @@ class Fit:
         step = self._axes @ np.clip(self._move, -self._reach, self._reach)
         self.parameters = self._accepted + step
 
+        # Where predicting the majority is as good, the coefficients are residue of the rounding.
+        majority = 2 * totals.n_positive / totals.n - 1
+        if self.hinge and self.converged and not self.min_width and 1 - abs(majority) <= objective:
+            self.parameters = np.append(np.zeros(len(self.uses)), np.sign(majority))
+
     def _accept(self, totals: Totals, ridge: np.ndarray, objective: float) -> None:
         self._accepted, self._ceiling = self.parameters, objective * (1 + 1e-12)
         self._reach *= 2

@@ -9,14 +9,17 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabinpulse.functions.text import quoted
 from cabinpulse.sources.scratch import checkpoint, measured_checkpoint, task_count
 
+SLICE = "_slice"
 ROWS_PER_SLICE = 50_000
-_SLICE = "_slice"
+_SLICES_PER_TASK = 8
+_PROBES_PER_SLICE = 20
 
 
 def running_totals(
@@ -25,61 +28,78 @@ def running_totals(
     """Add ``<measure>_before`` (over smaller values) and ``<measure>_total`` within each group.
 
     ``value`` is a finite number that is unique within its group, and ``keys`` are not null.
-    Slices lie between approximate quantiles, which affect their balance but not the result.
     """
-    table, measured = measured_checkpoint(table, n_rows=F.count("*"))
-    n_slices = min(
-        math.ceil(measured["n_rows"] / ROWS_PER_SLICE), 8 * task_count(table.sparkSession)
-    )
-    order = [F.col(value)]
-    if n_slices <= 1:
-        return _window_totals(table, keys, order, measures)
-    shares = [number / n_slices for number in range(1, n_slices)]
-    cuts = sorted(set(table.approxQuantile(value, shares, 0.25 / n_slices)))
-    slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=value, outputCol=_SLICE)
-    return _sliced_totals(slicer.transform(table), keys, order, measures)
+    sliced, n_slices = cut_into_slices(table, value)
+    if n_slices == 1:
+        return window_totals(sliced.drop(SLICE), keys, quoted(value), measures, measures)
+    return _sliced_totals(sliced, keys, quoted(value), measures)
 
 
 def number_rows(
-    table: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str
+    table: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
-    """Add ``name``, which numbers each group's rows from 0. ``order`` must leave no ties."""
-    table, measured = measured_checkpoint(table, n_rows=F.count("*"))
-    ones = table.withColumn("_one", F.lit(1))
+    """Add ``name``, which numbers each group's rows from 0 by SQL terms that leave no ties."""
+    table, measured = measured_checkpoint(table, n_rows=F.expr("count(*)"))
+    ones = table.selectExpr("*", "1 AS _rows")
     if measured["n_rows"] <= ROWS_PER_SLICE:
-        numbered = _window_totals(ones.coalesce(1), keys, order, ["_one"])
+        numbered = window_totals(ones.coalesce(1), keys, ", ".join(order), ["_rows"])
     else:
         # Range bounds are sampled, so the slices are fixed by a checkpoint before being read twice.
-        ranged = ones.repartitionByRange(task_count(table.sparkSession), *keys, *order)
-        sliced = checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
-        numbered = _sliced_totals(sliced, keys, order, ["_one"])
-    return numbered.select(*table.columns, F.col("_one_before").alias(name))
+        ranged = ones.repartitionByRange(task_count(ones.sparkSession), *keys, *map(F.expr, order))
+        sliced = checkpoint(ranged.withColumn(SLICE, F.spark_partition_id()))
+        numbered = _sliced_totals(sliced, keys, ", ".join(order), ["_rows"])
+    return numbered.selectExpr(*map(quoted, table.columns), f"_rows_before AS {quoted(name)}")
+
 
+def cut_into_slices(table: DataFrame, value: str) -> tuple[DataFrame, int]:
+    """Add ``SLICE``, which rises with a finite number; return the number of slices too.
 
-def _window_totals(
-    table: DataFrame, keys: Sequence[str], order: Sequence[Column], measures: Sequence[str]
+    The cuts come from a sample of fixed size per slice. They decide only how even the slices are.
+    """
+    table, measured = measured_checkpoint(table, n_rows=F.expr("count(*)"))
+    n_rows = measured["n_rows"]
+    if n_rows <= ROWS_PER_SLICE:
+        return table.coalesce(1).withColumn(SLICE, F.lit(0)), 1
+    n_slices = min(
+        math.ceil(n_rows / ROWS_PER_SLICE), _SLICES_PER_TASK * task_count(table.sparkSession)
+    )
+    probes = table.select(value).sample(min(1.0, _PROBES_PER_SLICE * n_slices / n_rows), seed=0)
+    cuts = np.sort(probes.toArrow()[0].to_numpy())[_PROBES_PER_SLICE::_PROBES_PER_SLICE].tolist()
+    strides = ", ".join(str(1 << bit) for bit in range(len(cuts).bit_length(), -1, -1))
+    cut = f"get(from_json('{cuts}', 'array<double>'), passed + stride - 1)"
+    binary_search = f"""
+        aggregate(array({strides}), 0, (passed, stride) ->
+            if({cut} <= {quoted(value)}, passed + stride, passed))"""
+    return table.withColumn(SLICE, F.expr(binary_search)), len(cuts) + 1
+
+
+def window_totals(
+    table: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    before: Sequence[str],
+    total: Sequence[str] = (),
 ) -> DataFrame:
-    ordered = Window.partitionBy(*keys).orderBy(*order)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = {}
-    for name in measures:
-        totals[f"{name}_before"] = F.sum(name).over(so_far) - F.col(name)
-        totals[f"{name}_total"] = F.sum(name).over(whole)
-    return table.withColumns(totals)
+    """Add ``<measure>_before`` and ``<measure>_total`` by a plain window, for bounded groups."""
+    partition = f"PARTITION BY {', '.join(map(quoted, keys))}" if keys else ""
+    rows = f"{partition} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    return table.selectExpr(
+        "*",
+        *[f"sum({name}) OVER ({rows} CURRENT ROW) - {name} AS {name}_before" for name in before],
+        *[f"sum({name}) OVER ({rows} UNBOUNDED FOLLOWING) AS {name}_total" for name in total],
+    )
 
 
 def _sliced_totals(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[Column], measures: Sequence[str]
+    sliced: DataFrame, keys: Sequence[str], order: str, measures: Sequence[str]
 ) -> DataFrame:
-    slice_keys = [*keys, _SLICE]
-    group_totals = [f"{name}_total" for name in measures]
-    slice_sums = sliced.groupBy(*slice_keys).agg(*[F.sum(name).alias(name) for name in measures])
-    offsets = _window_totals(slice_sums, keys, [F.col(_SLICE)], measures).select(
-        *slice_keys,
-        *group_totals,
-        F.struct(*[f"{name}_before" for name in measures]).alias("_offset"),
+    slice_keys = [SLICE, *keys]
+    sums = sliced.groupBy(*slice_keys).agg(*[F.expr(f"sum({m}) AS {m}") for m in measures])
+    offsets = window_totals(sums, keys, SLICE, measures, measures).drop(*measures)
+    offsets = offsets.withColumnsRenamed({f"{m}_before": f"{m}_offset" for m in measures})
+    return (
+        window_totals(sliced, slice_keys, order, measures)
+        .join(offsets, slice_keys)
+        .withColumns({f"{m}_before": F.expr(f"{m}_before + {m}_offset") for m in measures})
+        .drop(SLICE, *[f"{m}_offset" for m in measures])
     )
-    within = _window_totals(sliced, slice_keys, order, measures).drop(*group_totals)
-    shifted = {f"{m}_before": F.expr(f"{m}_before + _offset.{m}_before") for m in measures}
-    return within.join(offsets, slice_keys).withColumns(shifted).drop(_SLICE, "_offset")

@@ -46,6 +46,9 @@ SAMPLE_ROWS_PER_LABEL = 10_000
 MODELS_PER_WAVE = 2_000
 """About this many models share passes. Only their parameters and sums leave the executors."""
 
+# Every task emits sums for every model, so a pass does not take one task per input split.
+_PASS_TASKS_PER_SLOT = 4
+
 
 class Trainer:
     """Training rows, held as blocks so that several calls of ``fit`` read their source once.
@@ -65,11 +68,7 @@ class Trainer:
         self.features, self.by, self.weights = tuple(features), by, tuple(weights)
         self._spark = rows.sparkSession
         self._group_column = f"group {rows.schema[by].dataType.simpleString()}"
-        narrow = rows.where(f"{quoted(by)} IS NOT NULL").selectExpr(
-            *[f"{quoted(name)} AS c{i}" for i, name in enumerate([by, label, *features, *weights])]
-        )
-        packed = narrow.mapInArrow(blocks.pack, f"{self._group_column}, {blocks.BLOCK_COLUMNS}")
-        self._blocks = packed.persist()
+        self._blocks = self._pack(rows, label).persist()
 
     def __enter__(self) -> Trainer:
         return self
@@ -136,6 +135,21 @@ class Trainer:
         hinge = spec.loss == "hinge"
         return Recipe(spec.name, hinge, spec.penalty, uses, weight, min_per_label, max_iterations)
 
+    def _pack(self, rows: DataFrame, label: str) -> DataFrame:
+        """The rows as blocks. Arrow's cost is per value, so bytes are sent eight to a word."""
+        names, types = [*self.features, *self.weights], dict(rows.dtypes)
+        n_bytes = len(names) if all(types.get(name) == "tinyint" for name in names) else None
+        if n_bytes:
+            bits = [f"shiftleft({quoted(n)} & 255L, {i % 8 * 8})" for i, n in enumerate(names)]
+            values = [" | ".join(bits[start : start + 8]) for start in range(0, n_bytes, 8)]
+        else:
+            values = [f"double({quoted(name)})" for name in names]
+        narrow = rows.where(f"{quoted(self.by)} IS NOT NULL").selectExpr(
+            *[f"{c} AS c{i}" for i, c in enumerate([quoted(self.by), quoted(label), *values])]
+        )
+        schema = f"{self._group_column}, {blocks.BLOCK_COLUMNS}"
+        return narrow.mapInArrow(partial(blocks.pack, n_bytes=n_bytes), schema)
+
     @cached_property
     def _samples(self) -> DataFrame:
         """The blocks cut down to about ``SAMPLE_ROWS_PER_LABEL`` rows per group and label."""
@@ -200,6 +214,7 @@ class Trainer:
             fits[group].append((number, recipe, fit))
         sums = (
             _of_groups(self._blocks, list(fits))
+            .coalesce(_PASS_TASKS_PER_SLOT * task_count(self._spark))
             .mapInArrow(partial(blocks.add_up, fits=fits), "fit int, entry int, sum double")
             .groupBy("fit", "entry")
             .agg(F.expr("sum(sum) AS sum"))

@@ -13,8 +13,8 @@ from cabinpulse.operators.cohorts import MEMBERSHIP, Cohorts
 from cabinpulse.operators.joins import Lookup
 from cabinpulse.operators.ordering import number_rows
 
-COMMON_CODES = 64
-"""Codes below this are looked up in a list beside the row; rarer ones by a join."""
+COMMON_CODES = 128
+"""Codes below this, which fit a byte, are looked up in a list beside the row; others by a join."""
 
 
 def count_values(
@@ -50,7 +50,7 @@ def assign_codes(
 
     A value with count 0 gets a null code.
     """
-    order = [F.desc(count), F.expr("string(value)")]
+    order = [f"-{quoted(count)}", "string(value)"]
     numbered = number_rows(counts, [*keys, "feature"], order, code)
     return numbered.withColumn(code, F.expr(f"if({count} > 0, {code}, NULL)"))
 
@@ -76,44 +76,64 @@ class Vocabulary:
         """Fit each cohort separately, in one scan for all of them."""
         return cls(assign_codes(count_cohort_values(rows, features, cohorts), ["cohort"]), features)
 
+    @property
+    def has_rare_codes(self) -> bool:
+        """Whether some code is ``COMMON_CODES`` or more."""
+        return bool(self._common.measures["has_rare"])
+
     def encode(
-        self, rows: DataFrame, key: str, suffix: str = CODE_SUFFIX, strict: bool = False
+        self,
+        rows: DataFrame,
+        key: str,
+        suffix: str = CODE_SUFFIX,
+        data_type: str = "double",
+        strict: bool = False,
     ) -> DataFrame:
         """Add each feature's code as ``<feature><suffix>``; an empty suffix replaces the texts.
 
         ``key`` identifies a row within its group. A null or unseen text gets a null code, or with
         ``strict`` fails the query and names its column.
         """
+
+        def with_codes(table: DataFrame, places: Sequence[str]) -> DataFrame:
+            columns = {}
+            for feature, place in zip(self.features, places):
+                code = f"cast(nullif({place}, 0) - 1 AS {data_type})"
+                failure = f"raise_error({literal(feature + ' holds a null or unseen value')})"
+                columns[feature + suffix] = F.expr(f"nvl({code}, {failure})" if strict else code)
+            return table.withColumns(columns).drop("_common", "_has_rare", "_places")
+
         texts = [quoted(feature) for feature in self.features]
-        codes = [f"nullif(array_position(_common.{text}, {text}), 0) - 1" for text in texts]
-        mapped = self._common.join_to(rows, [self.by], "left")
-        if not self._common.measures["has_rare"]:
-            return self._with_codes(mapped, codes, suffix, strict)
-
-        misses = [f"if({code} IS NULL, {text}, NULL)" for code, text in zip(codes, texts)]
-        has_miss = F.expr(f"_has_rare <=> true AND coalesce({', '.join(misses)}) IS NOT NULL")
-        rare = self._find_rare(mapped.where(has_miss), key, misses)
-        rare_codes = [f"coalesce({c}, try_element_at(_rare, {i}))" for i, c in enumerate(codes)]
-        return self._with_codes(mapped.where(~has_miss), codes, suffix, strict).unionByName(
-            self._with_codes(rare, rare_codes, suffix, strict)
+        places = [f"find_in_set(hex(string({text})), _common.{text})" for text in texts]
+        listed = self._common.join_to(rows, [self.by], "left")
+        if not self.has_rare_codes:
+            return with_codes(listed, places)
+
+        # Behind a generator the array is computed once; Spark would copy an alias into each filter.
+        searched = listed.selectExpr(
+            "* EXCEPT (_common)", f"explode(array(array({', '.join(places)}))) AS _places"
         )
+        has_gap = F.expr("(_has_rare AND array_contains(_places, 0)) <=> true")
+        found = searched.where(~has_gap).unionByName(self._find_rare(searched.where(has_gap), key))
+        return with_codes(found, [f"get(_places, {i})" for i in range(len(places))])
 
     @cached_property
     def _common(self) -> Lookup:
-        """Per group, each feature's frequent texts in code order, so that a search ends early."""
-        lists = self.table.groupBy(self.by, "feature").agg(
-            F.expr(
-                f"sort_array(collect_list(struct(code, value)) FILTER (WHERE code < {COMMON_CODES}))"
-                ".value AS texts"
-            ),
-            F.expr(f"max(code) >= {COMMON_CODES} AS has_rare"),
-        )
+        """Per group, each feature's frequent texts in code order, so that a search ends early.
+
+        They are listed for ``find_in_set``, which takes half the time of a map or array lookup;
+        in hex, because a text may hold commas.
+        """
+        entries = "collect_list(struct(code, hex(string(value)) AS text))"
+        common = f"sort_array({entries} FILTER (WHERE code < {COMMON_CODES})).text"
         fields = ", ".join(f"lists[{literal(name)}] AS {quoted(name)}" for name in self.features)
         groups = (
-            lists.groupBy(self.by)
+            self.table.groupBy(self.by, "feature")
+            .agg(F.expr(f"array_join({common}, ',') AS texts"), F.expr("max(code) AS last_code"))
+            .groupBy(self.by)
             .agg(
                 F.expr("map_from_entries(collect_list(struct(feature, texts))) AS lists"),
-                F.expr("bool_or(has_rare) AS _has_rare"),
+                F.expr(f"max(last_code) >= {COMMON_CODES} AS _has_rare"),
             )
             .selectExpr(quoted(self.by), f"struct({fields}) AS _common", "_has_rare")
         )
@@ -124,34 +144,28 @@ class Vocabulary:
         rare = self.table.where(f"code >= {COMMON_CODES}")
         return Lookup(rare.select(self.by, "feature", "value", "code"))
 
-    def _find_rare(self, rows: DataFrame, key: str, misses: Sequence[str]) -> DataFrame:
-        """Add ``_rare``, a map from feature position to code for the texts that the lists lack."""
-        cells = rows.selectExpr(
-            quoted(self.by),
-            "struct(*) AS _row",
-            f"posexplode(array({', '.join(misses)})) AS (position, value)",
-        ).where("value IS NOT NULL")
-        named = cells.withColumn("feature", name_at("position", self.features))
+    def _find_rare(self, rows: DataFrame, key: str) -> DataFrame:
+        """Fill the gaps in ``_places`` (codes plus 1, and 0 for a gap) from the rare texts."""
+        cells = rows.selectExpr("*", "struct(*) AS _row", "posexplode(_places) AS (_index, _place)")
+        gaps = cells.where("_place = 0").select(
+            self.by,
+            "_row",
+            "_index",
+            name_at("_index", self.features).alias("feature"),
+            F.expr(f"array({', '.join(map(quoted, self.features))})[_index] AS value"),
+        )
+        filled = "transform(_places, (place, i) -> coalesce(try_element_at(_codes, i) + 1, place))"
         return (
-            self._rare.join_to(named, [self.by, "feature", "value"], "left")
+            self._rare.join_to(gaps, [self.by, "feature", "value"], "left")
             .groupBy(self.by, F.col(f"_row.{quoted(key)}"))
             .agg(
                 F.expr("first(_row) AS _row"),
-                F.expr("map_from_entries(collect_list(struct(position, code))) AS _rare"),
+                F.expr("map_from_entries(collect_list(struct(_index, code))) AS _codes"),
             )
-            .select("_row.*", "_rare")
+            .select("_row.*", "_codes")
+            .selectExpr("* EXCEPT (_places, _codes)", f"{filled} AS _places")
         )
 
-    def _with_codes(
-        self, rows: DataFrame, codes: Sequence[str], suffix: str, strict: bool
-    ) -> DataFrame:
-        columns = {}
-        for feature, code in zip(self.features, codes):
-            complaint = literal(f"{feature} holds a null or unseen value")
-            checked = f"coalesce({code}, raise_error({complaint}))" if strict else code
-            columns[feature + suffix] = F.expr(checked)
-        return rows.withColumns(columns).drop("_common", "_has_rare", "_rare")
-
 
 def feature_vector(columns: Sequence[str]) -> Column:
     """Numeric columns as one ``array<double>``, in the given order."""

@@ -8,9 +8,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from cabinpulse import survey
-from cabinpulse.functions.text import all_filled, literal
+from cabinpulse.functions.text import literal
 from cabinpulse.operators.experiment import METRIC_COLUMNS
 from cabinpulse.operators.models import LOGREG, Models, ModelSpec
+from cabinpulse.operators.vocabulary import Vocabulary
 from cabinpulse.plans.experiments import by_frequency, top_rank
 from cabinpulse.plans.study import STUDY_MODELS, drivers_table, model_grid, top_services
 from cabinpulse.sources.releases import Releases
@@ -30,7 +31,7 @@ def analyse_cohort(responses: DataFrame, cohort: str, output_dir: str | None = N
         {
             "metrics": experiment.metrics(models, model_grid(cohorts)),
             "drivers": drivers_table(models),
-            "coverage": cohorts.count(responses, n_left_out=~all_filled(survey.RATINGS)),
+            "coverage": _coverage(cohorts.count(responses), experiment.vocabulary),
         }
     )
     return _per_feature(output.read("metrics"), models, survey.RATINGS).select(
@@ -59,62 +60,69 @@ def analysis_top_five_refit(
 
 
 def analysis_all(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compare both models and rank the services for all passengers."""
+    """Compare the models and rank services for all passengers."""
     return analyse_cohort(read_responses(spark, data_dir), "all", output_dir)
 
 
 def analysis_business(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Compare both models and rank the services for business-class passengers."""
+    """Compare the models and rank services for business-class passengers."""
     return analyse_cohort(read_responses(spark, data_dir), "business", output_dir)
 
 
 def analysis_economy(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Compare both models and rank the services for passengers of every known class but business."""
+    """Compare the models and rank services for passengers of every known class but business."""
     return analyse_cohort(read_responses(spark, data_dir), "economy", output_dir)
 
 
 def analysis_short(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compare both models and rank the services for short-haul passengers."""
+    """Compare the models and rank services for short-haul passengers."""
     return analyse_cohort(read_responses(spark, data_dir), "short", output_dir)
 
 
 def analysis_short_business(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Compare both models and rank the services for short-haul business-class passengers."""
+    """Compare the models and rank services for short-haul business-class passengers."""
     return analyse_cohort(read_responses(spark, data_dir), "short_business", output_dir)
 
 
 def analysis_short_economy(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Compare both models and rank the services for short-haul passengers outside business class."""
+    """Compare the models and rank services for short-haul passengers outside business class."""
     return analyse_cohort(read_responses(spark, data_dir), "short_economy", output_dir)
 
 
 def analysis_long(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compare both models and rank the services for long-haul passengers."""
+    """Compare the models and rank services for long-haul passengers."""
     return analyse_cohort(read_responses(spark, data_dir), "long", output_dir)
 
 
 def analysis_long_business(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Compare both models and rank the services for long-haul business-class passengers."""
+    """Compare the models and rank services for long-haul business-class passengers."""
     return analyse_cohort(read_responses(spark, data_dir), "long_business", output_dir)
 
 
 def analysis_long_economy(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Compare both models and rank the services for long-haul passengers outside business class."""
+    """Compare the models and rank services for long-haul passengers outside business class."""
     return analyse_cohort(read_responses(spark, data_dir), "long_economy", output_dir)
 
 
+def _coverage(sizes: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The vocabulary has counted each used row once per feature, so no rating is read again."""
+    n_used = f"coalesce(`sum(n)`, 0) DIV {len(vocabulary.features)}"
+    counted = sizes.join(vocabulary.table.groupBy("cohort").sum("n"), "cohort", "left")
+    return counted.selectExpr("cohort", "n_rows", f"n_rows - {n_used} AS n_left_out")
+
+
 def _per_feature(metrics: DataFrame, models: Models, features: Sequence[str]) -> DataFrame:
     """Metrics repeated for each feature and its ``place``; unfit models get null coefficients."""
     listed = f"posexplode(array({', '.join(map(literal, features))})) AS (place, feature)"

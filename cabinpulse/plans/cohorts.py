@@ -18,6 +18,9 @@ from cabinpulse.sources.releases import Releases
 from cabinpulse.sources.scratch import small_table
 from cabinpulse.sources.tables import read_responses, read_table
 
+_TRIP = ("route_id", "customer_type", "travel_type", "travel_class", "flight_distance")
+_FORM = ("passenger_id", *_TRIP, *survey.RATINGS, "satisfaction")
+
 # Each column of the rule table, with the response column that it constrains and how.
 _RULE_TESTS = {
     "class_is": ("travel_class", eq),
@@ -41,6 +44,29 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.selectExpr("response_id", "if(is_train, 'train', 'test') AS split")
 
 
+def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort, the test rows that also train because their form was sent again under a new id.
+
+    Complete responses are one form if they agree in passenger, route, trip and every closed answer.
+    Such rows flatter held-out metrics; ``leaked_share`` is their share of the test rows.
+    """
+    complete = read_responses(spark, data_dir).where(all_filled(survey.RATINGS))
+    sums = (
+        survey.COHORTS.tag(complete)
+        .groupBy(MEMBERSHIP, *_FORM)
+        .agg(F.expr("count_if(is_train) AS trained"), F.expr("count_if(NOT is_train) AS tested"))
+        .groupBy(MEMBERSHIP)
+        .agg(
+            F.expr("sum(trained + tested) AS n_rows"),
+            F.expr("sum(trained + tested - 1) AS n_resent"),
+            F.expr("sum(tested) AS n_test"),
+            F.expr("sum(if(trained > 0, tested, 0)) AS n_leaked"),
+        )
+    )
+    counts = survey.COHORTS.roll_up(sums)
+    return counts.selectExpr("*", "try_divide(n_leaked, n_test) AS leaked_share")
+
+
 def cohort_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's size and label balance on both sides of the split, and if it can be fitted."""
     counts = survey.COHORTS.count(

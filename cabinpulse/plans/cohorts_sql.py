@@ -1,6 +1,14 @@
 """The exact jobs of ``cohorts`` in DuckDB's SQL."""
 
-from cabinpulse.plans.common_sql import DISTANCE, IS_COMPLETE, IS_TRAIN, LABEL, in_cohorts
+from cabinpulse.plans.common_sql import (
+    COMPLETE_RESPONSES,
+    DISTANCE,
+    IS_COMPLETE,
+    IS_TRAIN,
+    LABEL,
+    each_rating,
+    in_cohorts,
+)
 from cabinpulse.survey import COHORTS
 
 COHORT_MEMBERSHIP = f"""
@@ -10,6 +18,20 @@ TRAIN_TEST_SPLIT = f"""
     SELECT response_id, CASE WHEN {IS_TRAIN} THEN 'train' ELSE 'test' END AS split
     FROM survey_responses"""
 
+SPLIT_LEAKAGE = f"""
+    WITH members AS (
+        SELECT cohort, {IS_TRAIN} AS trains, row_number() OVER form > 1 AS is_resent,
+            bool_or({IS_TRAIN}) OVER form AS form_trains
+        FROM {in_cohorts(COMPLETE_RESPONSES)}
+        WINDOW form AS (
+            PARTITION BY cohort, passenger_id, route_id, customer_type, travel_type, travel_class,
+                flight_distance, {each_rating("{0}")}, satisfaction))
+    SELECT cohort, count(*) AS n_rows, count(*) FILTER (is_resent) AS n_resent,
+        count(*) FILTER (NOT trains) AS n_test,
+        count(*) FILTER (form_trains AND NOT trains) AS n_leaked,
+        n_leaked / nullif(n_test, 0) AS leaked_share
+    FROM members GROUP BY cohort"""
+
 COHORT_READINESS = f"""
     WITH members AS (
         SELECT cohort, {LABEL} AS label, {IS_COMPLETE} AS complete, {IS_TRAIN} AS trains

@@ -49,7 +49,7 @@ def category_encode(spark: SparkSession, data_dir: str, strict: bool = False) ->
     codes = [rating + CODE_SUFFIX for rating in survey.RATINGS]
     return coded.select(
         "message_id",
-        *[F.expr(f"double({code}) AS {code}") for code in codes],
+        *codes,
         count_nulls(survey.RATINGS).alias("n_null"),
         (count_nulls(codes) - count_nulls(survey.RATINGS)).alias("n_unseen"),
     )

@@ -18,12 +18,12 @@ def by_frequency(
     Codes follow popularity, not merit, so a coefficient's size counts but its sign does not say
     whether a better rating helps.
     """
-    return Experiment.coded(responses, survey.RATINGS, groups, key)
+    return Experiment.coded(responses.drop("remarks"), survey.RATINGS, groups, key)
 
 
 def by_value(responses: DataFrame, cohorts: Cohorts = survey.COHORTS) -> Experiment:
     """Prepared responses with all ratings on the scale, each rating as its number."""
-    valued = responses.where(survey.on_scale()).withColumns(survey.rating_values())
+    valued = responses.where(survey.on_scale()).withColumns(survey.rating_values("tinyint"))
     return Experiment(cohorts.assign(valued), survey.RATINGS)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabinpulse import survey
-from cabinpulse.functions.text import literal, parse_integer
+from cabinpulse.functions.text import all_on_scale, literal, parse_integer
 from cabinpulse.operators.cohorts import MEMBERSHIP
 from cabinpulse.operators.correlation import correlations
 from cabinpulse.operators.vocabulary import count_cohort_values, count_values
@@ -21,13 +21,13 @@ SKETCH_BITS = 14
 
 
 def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per column of the study: the nulls and odd texts that would alter labels, cohorts or codes."""
+    """Per column of the study: nulls and odd texts that would alter labels, cohorts or codes."""
     column, value = F.col("feature"), F.col("value")
     is_expected = (
         F.when(column == "satisfaction", value.isin(*survey.OUTCOMES))
         .when(column == "travel_class", value.isin(*survey.TRAVEL_CLASSES))
         .when(column == "flight_distance", parse_integer("value").isNotNull())
-        .otherwise(value.isin(*map(str, survey.RATING_SCALE)))
+        .otherwise(all_on_scale(["value"], survey.WORST_RATING, survey.BEST_RATING))
     )
     counts = count_values(read_table(spark, data_dir, "survey_responses"), STUDY_COLUMNS)
     zeros = small_table(spark, [(name, None, 0) for name in STUDY_COLUMNS], counts.schema)
@@ -81,7 +81,7 @@ def satisfaction_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def single_rating_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each rating alone separates the satisfied, by its value and by its frequency code."""
+    """How well each rating alone separates the satisfied, by value and by frequency code."""
     counts = _rating_counts(read_responses(spark, data_dir).where(survey.on_scale()))
     # Each of these windows holds at most one row per point of the scale.
     feature = Window.partitionBy("cohort", "feature")

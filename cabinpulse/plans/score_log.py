@@ -129,20 +129,19 @@ def scorer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A scorer's latest entry for a response is the one that counts.
     """
-    entries = (
-        _scores(spark, data_dir)
-        .where("response_id IS NOT NULL")
-        .selectExpr("response_id", "scorer", "scored_at", "log_id", "label = prediction AS is_right")
-    )
-    latest = latest_versions(entries, ["response_id", "scorer"], ["scored_at", "log_id"])
-    return metrics.compare_scorers(latest, "response_id", "scorer")
+    keys, version = ["response_id", "scorer"], ["scored_at", "log_id"]
+    entries = _scores(spark, data_dir).where("response_id IS NOT NULL")
+    verdicts = entries.selectExpr(*keys, *version, "label = prediction AS is_right")
+    latest = latest_versions(verdicts, keys, version)
+    return metrics.compare_scorers(latest, "response_id")
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorer's ROC area per month and overall, to within 0.005, from one scan."""
-    month = "format_string('%04d-%02d', year(scored_at), month(scored_at))"
-    periods = _scores(spark, data_dir).selectExpr("*", f"explode(array({month}, 'all')) AS period")
-    return metrics.approx_auc(periods, ["scorer", "period"], max_error=0.005)
+    month_and_overall = "explode(array(trunc(date(scored_at), 'month'), NULL)) AS period"
+    periods = _scores(spark, data_dir).selectExpr("*", month_and_overall)
+    areas = metrics.approx_auc(periods, ["scorer", "period"], max_error=0.005)
+    return areas.withColumn("period", F.expr("coalesce(date_format(period, 'yyyy-MM'), 'all')"))
 
 
 def approx_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

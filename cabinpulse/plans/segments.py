@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from functools import reduce
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,16 +39,41 @@ def ordinal_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def coefficient_intervals(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
+    """Per cohort, each service's effect per rating point with its Wald confidence interval.
+
+    The models are those of ``ordinal_drivers``. A rating that is constant in a cohort has no
+    standard error. Responses are taken to be independent.
+    """
+    with by_value(read_responses(spark, data_dir)).trainer() as trainer:
+        models = trainer.fit([LOGREG])
+        one_row_per_cohort = models.table.where("status = 'ok'").collect()
+        minima = {row.cohort: [*row.coefficients, row.intercept] for row in one_row_per_cohort}
+        totals = trainer.measure(LOGREG, minima)
+    errors = [(cohort, totals[cohort].standard_errors(LOGREG.penalty)) for cohort in totals]
+    half_width = f"{NormalDist().inv_cdf(0.5 + level / 2)}D * std_error"
+    return (
+        models.coefficients()
+        .join(small_table(spark, errors, "cohort string, errors array<double>"), "cohort")
+        .selectExpr("cohort", "feature", "n_train", "coefficient", "errors[position] AS std_error")
+        .selectExpr(
+            "*",
+            f"coefficient - {half_width} AS lower_bound",
+            f"coefficient + {half_width} AS upper_bound",
+            f"abs(coefficient) > {half_width} AS is_significant",
+        )
+    )
+
+
 def service_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cohort, the rise in predicted satisfaction if one service were rated a point higher."""
     rows = by_value(read_responses(spark, data_dir)).rows
     scored = fit_models(rows, survey.RATINGS, [LOGREG]).score(rows)
-    best = max(survey.RATING_SCALE)
     effects = ", ".join(
         f"""named_struct(
-            'n_raised', count_if({rating} < {best}),
-            'uplift', avg(if({rating} < {best}, 1 / (1 + exp(-margin - coefficients[{i}])) - base, 0))
-        )"""
+            'n_raised', count_if({rating} < {survey.BEST_RATING}),
+            'uplift', avg(if({rating} < {survey.BEST_RATING},
+                             1 / (1 + exp(-margin - coefficients[{i}])) - base, 0)))"""
         for i, rating in enumerate(survey.RATINGS)
     )
     rank = "bigint(row_number() OVER (PARTITION BY cohort ORDER BY uplift DESC, position))"
@@ -148,7 +174,10 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_before(rows: DataFrame, months: list[int]) -> DataFrame:
     """A model per month, given as days since 1970. Weights pick its rows, so none is copied."""
-    weights = {f"before_{day}": F.expr(f"int(unix_date(test_month) < {day})") for day in months}
-    specs = [replace(LOGREG, name=str(day), weight=f"before_{day}") for day in months]
-    models = fit_models(rows.withColumns(weights), survey.RATINGS, specs)
+    is_earlier = F.transform(F.lit(months), lambda day: F.unix_date("test_month") < day)
+    weighted = rows.withColumn("is_earlier", is_earlier.cast("array<tinyint>")).selectExpr(
+        "*", *[f"is_earlier[{i}] AS before_{i}" for i in range(len(months))]
+    )
+    specs = [replace(LOGREG, name=str(day), weight=f"before_{i}") for i, day in enumerate(months)]
+    models = fit_models(weighted, survey.RATINGS, specs)
     return models.table.selectExpr("date_from_unix_date(int(model))", "* EXCEPT (cohort)")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinpulse import survey
-from cabinpulse.functions.sampling import bootstrap_draw, poisson_count, split_bucket
+from cabinpulse.functions.sampling import bootstrap_weights, split_bucket
 from cabinpulse.functions.text import literal, name_at
 from cabinpulse.operators.metrics import accuracy_and_loss
 from cabinpulse.operators.models import LOGREG, SVM, Models
@@ -105,7 +105,7 @@ def cross_validated_penalty(spark: SparkSession, data_dir: str, n_folds: int = 3
     """
     train = by_frequency(read_responses(spark, data_dir)).train
     train = train.withColumn("fold", split_bucket("response_id") % n_folds)
-    others = {f"not_{fold}": F.expr(f"int(fold <> {fold})") for fold in range(n_folds)}
+    others = {f"not_{fold}": F.expr(f"tinyint(fold <> {fold})") for fold in range(n_folds)}
     specs = [
         replace(spec, name=f"{spec.name}/{power}/{fold}", penalty=10.0**power, weight=f"not_{fold}")
         for spec in (LOGREG, SVM)
@@ -144,10 +144,10 @@ def driver_stability(spark: SparkSession, data_dir: str, n_resamples: int = 30)
     A resample is a column of weights drawn from the response ids, so it repeats on a rerun.
     """
     names = [f"resample_{number}" for number in range(n_resamples)]
-    experiment = by_frequency(read_responses(spark, data_dir))
-    weighted = experiment.rows.withColumns(
-        {name: bootstrap_draw("response_id", number) for number, name in enumerate(names)}
-    ).withColumns({name: poisson_count(name) for name in names})
+    rows = by_frequency(read_responses(spark, data_dir)).rows
+    weighted = rows.withColumn("times", bootstrap_weights("response_id", n_resamples)).selectExpr(
+        "*", *[f"times[{number}] AS {name}" for number, name in enumerate(names)]
+    )
     resamples = [replace(LOGREG, name=name, weight=name) for name in names]
     models = fit_models(weighted, survey.RATINGS, [LOGREG, *resamples])
     resampled = f"FILTER (WHERE model <> {literal(LOGREG.name)})"

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinpulse import survey
+from cabinpulse.functions.scores import prediction
 from cabinpulse.functions.text import all_filled, parse_integer
 from cabinpulse.operators.cohorts import Cohorts
 from cabinpulse.operators.experiment import METRIC_COLUMNS
+from cabinpulse.operators.metrics import mcnemar
 from cabinpulse.operators.models import LOGREG, SVM, Models, ModelSpec
 from cabinpulse.plans.experiments import by_frequency
 from cabinpulse.plans.ingest import exports_from_path, exports_from_table
@@ -25,11 +27,14 @@ from cabinpulse.sources.tables import read_responses
 log = logging.getLogger(__name__)
 
 STUDY_MODELS = (LOGREG, SVM)
+_CHI_SQUARE_95 = 3.841459
 
 
-def run_study(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
+def run_study(
+    spark: SparkSession, csv_path: str, output_dir: str, has_ids: bool = True
+) -> DataFrame:
     """Run the whole study on the CSV files at a path; see ``study_exports``."""
-    return study_exports(exports_from_path(spark, csv_path), output_dir)
+    return study_exports(exports_from_path(spark, csv_path), output_dir, has_ids)
 
 
 def satisfaction_study(
@@ -39,25 +44,16 @@ def satisfaction_study(
     return study_exports(exports_from_table(spark, data_dir), output_dir)
 
 
-def study_exports(exports: CsvExports, output_dir: str | None = None) -> DataFrame:
+def study_exports(
+    exports: CsvExports, output_dir: str | None = None, has_ids: bool = True
+) -> DataFrame:
     """Fit both models in all nine populations, and refit them on everyone's top five services.
 
-    Records need an integer ID and all ratings. Publishes ``metrics``, ``drivers`` and ``files``,
-    which names each file's missing headers and counts its records left out. Returns the metrics
-    with each full model's ``top_features``.
+    Records need all ratings and an integer ID; without ``has_ids`` they are split by line number
+    instead. Publishes ``metrics``, ``drivers`` and ``files``, which names each file's missing
+    headers and counts its records left out. Returns the metrics with the ``top_features``.
     """
-    parsed = exports.records().withColumn("response_id", parse_integer("id", "bigint"))
-    records = survey.prepare(parsed).selectExpr(
-        "line_id",
-        "file_name",
-        "response_id IS NOT NULL AS has_id",
-        "label",
-        "is_train",
-        "travel_class",
-        "distance",
-        *survey.RATINGS,
-    )
-    records = store(records, "records")
+    records = _store_records(exports, has_ids)
     experiment = by_frequency(records.where("has_id"), survey.COHORTS, key="line_id")
     with experiment.trainer() as trainer:
         full = trainer.fit(STUDY_MODELS)
@@ -72,9 +68,11 @@ def study_exports(exports: CsvExports, output_dir: str | None = None) -> DataFra
         "if(contains(model, '/'), 'top_five', 'full') AS feature_set",
         *METRIC_COLUMNS,
     )
-    output = Releases(records.sparkSession, output_dir).publish(
-        {"metrics": metrics, "drivers": drivers_table(full), "files": _file_report(exports, records)}
-    )
+    files = _file_report(exports, records)
+    output = Releases(records.sparkSession, output_dir)
+    output.publish({"metrics": metrics, "drivers": drivers_table(full), "files": files})
+    _warn_of_losses(output.read("files"))
+
     in_order = "array_join(sort_array(collect_list(struct(rank, feature))).feature, ',')"
     top_features = (
         output.read("drivers")
@@ -97,6 +95,46 @@ def drivers_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Releases(spark, output_dir).publish({"drivers": drivers_table(models)}).read("drivers")
 
 
+def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every coefficient of both models in all nine populations, and how each fit ended."""
+    models = by_frequency(read_responses(spark, data_dir), survey.COHORTS).fit(*STUDY_MODELS)
+    terms = ("position", "feature", "coefficient", "rank")
+    fit = ("intercept", "n_train", "iterations", "converged")
+    return models.coefficients().select("cohort", "model", *terms, *fit)
+
+
+def label_prediction_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows behind the metrics: each held-out label beside both models' verdicts per cohort."""
+    experiment = by_frequency(read_responses(spark, data_dir), survey.COHORTS)
+    scored = experiment.fit(*STUDY_MODELS).score(experiment.test)
+    verdict = prediction().alias("prediction")
+    return scored.select("cohort", "model", "response_id", "label", "margin", verdict)
+
+
+def cohort_model_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Is one model really the more accurate in a cohort? McNemar's test on its held-out rows.
+
+    ``better_model`` is null unless the difference is significant at the 5% level.
+    """
+    experiment = by_frequency(read_responses(spark, data_dir), survey.COHORTS)
+    models = experiment.fit(*STUDY_MODELS)
+    pairs = experiment.test
+    for column, spec in {"a_right": LOGREG, "b_right": SVM}.items():
+        scored = models.score(pairs).where(F.col("model") == spec.name)
+        pairs = scored.select(*pairs.columns, (prediction() == F.col("label")).alias(column))
+    return mcnemar(pairs, ["cohort"]).selectExpr(
+        "cohort",
+        "n_shared AS n_test",
+        "(both_right + only_a_right) / n_shared AS logreg_accuracy",
+        "(both_right + only_b_right) / n_shared AS svm_accuracy",
+        "only_a_right AS only_logreg_right",
+        "only_b_right AS only_svm_right",
+        "chi_square",
+        f"if(chi_square > {_CHI_SQUARE_95}, if(accuracy_gap > 0, 'logreg', 'svm'), NULL)"
+        " AS better_model",
+    )
+
+
 def continue_study(
     responses: DataFrame,
     output_dir: str,
@@ -152,6 +190,33 @@ def drivers_table(models: Models) -> DataFrame:
     )
 
 
+def _store_records(exports: CsvExports, has_ids: bool) -> DataFrame:
+    """Parse the exports once; the study reads its few columns four times."""
+    response_id = parse_integer("id", "bigint") if has_ids else F.col("line_id")
+    records = survey.prepare(exports.records().withColumn("response_id", response_id)).selectExpr(
+        "line_id",
+        "file_name",
+        "response_id IS NOT NULL AS has_id",
+        "label",
+        "is_train",
+        "travel_class",
+        "distance",
+        *survey.RATINGS,
+    )
+    return store(records, "records")
+
+
+def _warn_of_losses(files: DataFrame) -> None:
+    losses = files.selectExpr(
+        "count_if(size(missing_headers) > 0)", "sum(n_without_id)", "sum(n_incomplete)"
+    ).first()
+    if any(losses):
+        log.warning(
+            "%d files lack a header; left out %d records without ID and %d without some rating",
+            *losses,
+        )
+
+
 def _file_report(exports: CsvExports, records: DataFrame) -> DataFrame:
     counts = (
         records.withColumn("is_complete", all_filled(survey.RATINGS))

@@ -69,11 +69,10 @@ class CsvExports:
         self.lines, self.columns = lines, dict(columns)
         first_line = "min(struct(line_no, line_id, line_text)) FILTER (WHERE trim(line_text) <> '')"
         wanted = f"array({', '.join(map(literal, columns.values()))})"
-        names = f"transform({_split('first.line_text')}, field -> {_unquote('field')})"
         self._headers = Lookup(
             lines.groupBy("file_name")
             .agg(F.expr(f"{first_line} AS first"))
-            .withColumn("names", F.expr(f"coalesce({names}, array())"))
+            .withColumn("names", F.coalesce(_fields("first.line_text"), F.array()))
             .selectExpr(
                 "file_name",
                 "first.line_id AS header_id",
@@ -103,7 +102,7 @@ class CsvExports:
         return (
             self._headers.join_to(filled, ["file_name"])
             .where("line_id <> header_id")
-            .withColumn("fields", F.expr(_split("line_text")))
+            .withColumn("fields", _fields("line_text"))
             .selectExpr(
                 *self.lines.columns,
                 "size(fields) - n_columns AS surplus",
@@ -111,20 +110,14 @@ class CsvExports:
                 "line_text = header_text AS repeats_header",
                 *[f"get(fields, places[{i}]) AS {quoted(c)}" for i, c in enumerate(self.columns)],
             )
-            .withColumns({name: F.expr(_unquote(quoted(name))) for name in self.columns})
         )
 
 
-def _split(line: str) -> str:
-    """SQL for a line's fields with their quotes; most lines have none and need no pattern."""
-    by_pattern = f"regexp_extract_all({line} || ',', {literal(_FIELD)})"
-    return f"""if(contains({line}, '"'), {by_pattern}, split({line}, ','))"""
-
-
-def _unquote(field: str) -> str:
-    """SQL for a field's text, null if that is empty."""
-    return f"""
-        CASE WHEN {field} IN ('', '""') THEN NULL
-             WHEN startswith({field}, '"') AND endswith({field}, '"')
-             THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
-             ELSE {field} END"""
+def _fields(line: str) -> Column:
+    """A line's unquoted fields, null where empty. Most lines have no quote and need no pattern."""
+    texts = f"""
+        CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
+        ELSE transform(regexp_extract_all({line} || ',', {literal(_FIELD)}), field ->
+            if(startswith(field, '"'), replace(substr(field, 2, len(field) - 2), '""', '"'), field))
+        END"""
+    return F.expr(f"transform({texts}, text -> if(text = '', NULL, text))")

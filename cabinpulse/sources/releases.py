@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -34,9 +36,15 @@ class Releases:
         elif self.has(number):
             return self
         release = f"{self.folder}/{number:08d}-{uuid.uuid4().hex[:8]}"
-        for name, table in tables.items():
-            table.write.parquet(f"{release}/{name}")
-            self._schemas[name] = table.schema
+
+        def write(name: str) -> None:
+            tables[name].write.parquet(f"{release}/{name}")
+            self._schemas[name] = tables[name].schema
+
+        with ThreadPoolExecutor(len(tables)) as pool:
+            writes = [pool.submit(inheritable_thread_target(self.spark)(write), n) for n in tables]
+        for finished in writes:
+            finished.result()
         file_system, marker = self._locate(f"{release}/{_MARKER}")
         file_system.create(marker, False).close()
         return self

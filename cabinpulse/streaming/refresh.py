@@ -32,7 +32,7 @@ def start_model_refresh(
         # A replay may append versions again, which is harmless as only the newest one counts.
         arrived = latest_versions(batch, ["response_id"], RESPONSE_VERSION)
         arrived.write.mode("append").parquet(history)
-        versions = output.spark.read.schema(arrived.schema).parquet(escape_glob(history))
+        versions = batch.sparkSession.read.schema(arrived.schema).parquet(escape_glob(history))
         current = latest_versions(versions, ["response_id"], RESPONSE_VERSION).persist()
         try:
             experiment = by_frequency(survey.prepare(current))

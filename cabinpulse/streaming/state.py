@@ -23,7 +23,7 @@ from cabinpulse.functions.text import quoted
 # This module travels with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_PAGE_BITS = 8
+_PAGE_BITS = 10
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
@@ -43,7 +43,7 @@ def count_current_versions(
     """A running count ``n`` per ``by`` of each key's greatest ``version``, for complete mode.
 
     All named columns are integers without nulls. A better version subtracts the one it replaces,
-    so a batch costs in proportion to its own size. State is kept in pages of 256 neighbouring
+    so a batch costs in proportion to its own size. State is kept in pages of 1024 neighbouring
     keys, which bounds each entry and spares a Python call per key.
     """
     columns = [key, *version, *by]

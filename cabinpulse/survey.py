@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from cabinpulse.functions.sampling import in_training
-from cabinpulse.functions.text import binary_label, parse_integer, scale_point
+from cabinpulse.functions.text import all_on_scale, binary_label, parse_integer, scale_point
 from cabinpulse.operators.cohorts import Cohorts
 
 # The rated services in model order, each with the header that it has in CSV exports.
@@ -38,7 +37,7 @@ EXPORT_HEADERS = {
 }
 
 # The answers that the questionnaire offers.
-RATING_SCALE = range(6)
+WORST_RATING, BEST_RATING = 0, 5
 SATISFIED = "Satisfied"
 OUTCOMES = (SATISFIED, "Neutral or Dissatisfied")
 TRAVEL_CLASSES = ("Business", "Economy", "Economy Plus", "First")
@@ -87,12 +86,11 @@ def label() -> Column:
     return binary_label("satisfaction", SATISFIED)
 
 
-def rating_values() -> dict[str, Column]:
+def rating_values(data_type: str = "int") -> dict[str, Column]:
     """Each rating as a number, null where its text is not a point of the scale."""
-    return {rating: scale_point(rating, RATING_SCALE) for rating in RATINGS}
+    return {name: scale_point(name, WORST_RATING, BEST_RATING, data_type) for name in RATINGS}
 
 
 def on_scale() -> Column:
-    """Whether the text of every rating is a point of the scale. Never null."""
-    points = ", ".join(f"'{point}'" for point in RATING_SCALE)
-    return F.expr(" AND ".join(f"{r} IS NOT NULL AND {r} IN ({points})" for r in RATINGS))
+    """Whether the text of every rating is a point of the scale; null means no."""
+    return all_on_scale(RATINGS, WORST_RATING, BEST_RATING)

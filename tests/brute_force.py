@@ -53,7 +53,10 @@ def integer(text, bits=32):
 
 
 def by_cohort(rows):
-    cabins = {"business": lambda c: c == "Business", "economy": lambda c: c not in (None, "Business")}
+    cabins = {
+        "business": lambda cabin: cabin == "Business",
+        "economy": lambda cabin: cabin not in (None, "Business"),
+    }
     hauls = {"short": lambda d: d is not None and d <= 3000, "long": lambda d: (d or 0) > 3000}
     cohorts = {"all": rows}
     for haul, test in hauls.items():
@@ -75,7 +78,7 @@ class Sample:
     labels: np.ndarray
     ids: np.ndarray
     buckets: np.ndarray
-    codes: list
+    codes: list | None = None
 
     @classmethod
     def of(cls, rows, by_value=False):
@@ -97,11 +100,11 @@ class Sample:
         return len(self.labels)
 
     def where(self, keep):
-        return Sample(self.x[keep], self.labels[keep], self.ids[keep], self.buckets[keep], self.codes)
+        return Sample(self.x[keep], self.labels[keep], self.ids[keep], self.buckets[keep])
 
     def only(self, features):
         """The sample with all other features constant."""
-        return Sample(self.x * np.isin(RATINGS, features), self.labels, self.ids, self.buckets, [])
+        return Sample(self.x * np.isin(RATINGS, features), self.labels, self.ids, self.buckets)
 
     @property
     def train(self):
@@ -185,7 +188,8 @@ def returned_model(rows):
 def assert_minimises(model, train, fitted):
     """The fit's objective is as good as the exact minimum, to the trainer's own tolerance."""
     tolerance = {"logreg": 1e-8, "svm": 2e-4}[model]
-    assert train.objective(model, fitted) <= train.objective(model, train.fit(model)) * (1 + tolerance)
+    minimum = train.objective(model, train.fit(model))
+    assert train.objective(model, fitted) <= minimum * (1 + tolerance)
     assert not fitted[0][train.x.std(axis=0) == 0].any()
 
 

@@ -26,7 +26,8 @@ def assert_same(frame, expected, key):
     order = [(name, "ascending") for name in key.split()]
     actual, expected = frame.toArrow().sort_by(order), expected.sort_by(order)
     assert actual.column_names == expected.column_names
-    assert actual.num_rows == expected.num_rows == actual.group_by(key.split()).aggregate([]).num_rows
+    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == actual.group_by(key.split()).aggregate([]).num_rows
     for name in actual.column_names:
         got, wanted = actual[name], expected[name]
         assert got.type == wanted.type or pa.types.is_list(got.type), name

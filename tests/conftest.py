@@ -6,12 +6,14 @@ from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import DataFrameWriter
 
 from cabinpulse.operators import joins, ordering, training, vocabulary
+from cabinpulse.session import session_builder
 from tests import brute_force, made_up
 
 DEFAULT_TABLES = "sf0.01,awkward"
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 def pytest_addoption(parser):
@@ -32,11 +34,13 @@ def pytest_generate_tests(metafunc):
 def spark(tmp_path_factory):
     """A session far from UTC, so that any dependence on the time zone shows."""
     return (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "OFF")

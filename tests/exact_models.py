@@ -50,7 +50,8 @@ def _hinge(signed, ridge):
     for _ in range(500):
         gap = (alpha @ slack + beta @ loss) / (2 * n)
         if gap < 1e-10:
-            return w
+            # The method only approaches an exact zero, and what is left would break ties.
+            return np.where(np.abs(w) < 1e-7, 0.0, w)
         target = 0.2 * gap
         weight = 1 / (loss / beta + slack / alpha)
         residual = 1 - signed @ w - target / beta + target / alpha

@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 
 from cabinpulse.survey import EXPORT_HEADERS, RATINGS
 
-_LONG, _INT, _TEXT, _DOUBLE, _TIME = pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.timestamp("us")
+_LONG, _INT, _DOUBLE = pa.int64(), pa.int32(), pa.float64()
+_TEXT, _TIME = pa.string(), pa.timestamp("us")
 _TEXTS = ("customer_type", "travel_type", "travel_class", "flight_distance", *RATINGS)
 _RESPONSE = {
     **dict.fromkeys(("response_id", "passenger_id", "route_id"), _LONG),
@@ -219,7 +220,7 @@ def _scorecards(draw):
     flaws += [term("leg_room", weight) for weight in (None, NAN, -INF, -0.0)]
     cards = [(draw.randrange(-2, 3) / 4, sound()) for _ in range(12)]
     cards += [(intercept, sound()) for intercept in (None, NAN, INF)]
-    cards += [(0.0, terms) for terms in (None, [], [term("cleanliness"), term("cleanliness", -0.25)])]
+    cards += [(0.0, terms) for terms in (None, [], [term("leg_room"), term("leg_room", -0.25)])]
     cards += [(0.5, [flaw, *sound()[:3]]) for flaw in flaws]
     return [
         {

@@ -30,6 +30,7 @@ EXACT_JOBS = {
     ingest.response_upsert: (ingest_sql.RESPONSE_UPSERT, "response_id"),
     cohorts.cohort_membership: (cohorts_sql.COHORT_MEMBERSHIP, "cohort response_id"),
     cohorts.train_test_split: (cohorts_sql.TRAIN_TEST_SPLIT, "response_id"),
+    cohorts.split_leakage: (cohorts_sql.SPLIT_LEAKAGE, "cohort"),
     cohorts.cohort_readiness: (cohorts_sql.COHORT_READINESS, "cohort"),
     cohorts.rule_cohort_summary: (cohorts_sql.RULE_COHORT_SUMMARY, "cohort"),
     encoding.category_vocabulary: (encoding_sql.CATEGORY_VOCABULARY, "cohort feature value"),
@@ -51,7 +52,10 @@ EXACT_JOBS = {
     profiles.input_quality_report: (profiles_sql.INPUT_QUALITY_REPORT, "column_name"),
     profiles.satisfaction_by_rating: (profiles_sql.SATISFACTION_BY_RATING, "cohort feature rating"),
     profiles.single_rating_auc: (profiles_sql.SINGLE_RATING_AUC, "cohort feature"),
-    profiles.rating_correlations: (profiles_sql.RATING_CORRELATIONS, "cohort variable_a variable_b"),
+    profiles.rating_correlations: (
+        profiles_sql.RATING_CORRELATIONS,
+        "cohort variable_a variable_b",
+    ),
     feed.stream_feed_ingest: (feed_sql.FEED_INGEST, "message_id"),
     feed.stream_scorecard_predict: (feed_sql.FEED_PREDICTIONS, "message_id scorecard_id"),
     monitors.stream_current_cohorts: (monitors_sql.CURRENT_COHORTS, "cohort"),

@@ -43,7 +43,8 @@ def test_fit(spark, data_dir, everyone, job, model):
     ("job", "model"), [(models.logreg_predict, "logreg"), (models.svm_predict, "svm")]
 )
 def test_predict(spark, data_dir, everyone, job, model):
-    result, test = job(spark, data_dir).toArrow().to_pandas().set_index("response_id"), everyone.test
+    result = job(spark, data_dir).toArrow().to_pandas().set_index("response_id")
+    test = everyone.test
     assert len(result) == len(test) * everyone.train.has_both_labels
     if len(result):
         result, exact = result.loc[test.ids], everyone.train.fit(model)
@@ -81,7 +82,8 @@ def test_ordinal_drivers(spark, data_dir, responses):
             rows = result.pop(cohort)
             fitted = brute_force.returned_model(rows)
             brute_force.assert_minimises("logreg", train, fitted)
-            assert [(r.rank, r.feature) for r in rows] == [*enumerate(brute_force.ranking(fitted), 1)]
+            ranks = list(enumerate(brute_force.ranking(fitted), 1))
+            assert [(row.rank, row.feature) for row in rows] == ranks
             for row in rows:
                 deviation = train.x[:, RATINGS.index(row.feature)].std(ddof=1)
                 assert_fields(row, n_train=len(train), standardized=row.coefficient * deviation)
@@ -89,6 +91,24 @@ def test_ordinal_drivers(spark, data_dir, responses):
     assert not result
 
 
+def test_coefficient_intervals(spark, data_dir, responses):
+    result = grouped(segments.coefficient_intervals(spark, data_dir), "cohort", "feature")
+    for cohort, members in by_cohort(on_scale(responses)).items():
+        train = Sample.of(members, by_value=True).train
+        if not train.has_both_labels:
+            continue
+        exact = train.fit()
+        for rating, coefficient, error in zip(RATINGS, exact[0], train.standard_errors(exact)):
+            (row,) = result.pop((cohort, rating))
+            if np.isnan(error):
+                assert_fields(row, coefficient=0, std_error=None, is_significant=None)
+            else:
+                lower, upper = coefficient - 1.95996 * error, coefficient + 1.95996 * error
+                assert_fields(row, 1e-4, std_error=error, lower_bound=lower, upper_bound=upper)
+                assert row.is_significant == (lower * upper > 0)
+    assert not result
+
+
 def test_service_uplift(spark, data_dir, responses):
     result = grouped(segments.service_uplift(spark, data_dir).sort("rank"), "cohort")
     for cohort, members in by_cohort(on_scale(responses)).items():
@@ -249,3 +269,10 @@ def test_driver_stability(spark, data_dir, everyone):
             assert row.n_rows == len(everyone)
             assert abs(row.mean_coefficient - exact[0][position]) <= errors[position]
             assert 0.5 * errors[position] <= row.sd_coefficient <= 1.8 * errors[position]
+
+
+@pytest.mark.usefixtures("low_limits")
+def test_paths_for_huge_tables_give_the_same_models(spark, tables):
+    responses = brute_force.responses(tables("awkward"))
+    test_route_drivers(spark, tables("awkward"), responses)
+    test_saved_model_scoring(spark, tables("awkward"), Sample.of(responses))

@@ -63,8 +63,8 @@ def test_the_split_follows_the_key_the_share_and_the_seed(spark):
 
 
 def test_bootstrap_counts_are_poisson_and_independent(spark):
-    draws = spark.range(100_000).select(*[sampling.bootstrap_draw("id", i) for i in (0, 1)])
-    counts = draws.toDF("a", "b").withColumns({name: sampling.poisson_count(name) for name in "ab"})
+    weights = sampling.bootstrap_weights("id", 2)
+    counts = spark.range(100_000).select(weights[0].alias("a"), weights[1].alias("b"))
     moments = counts.selectExpr("avg(a)", "var_pop(a)", "avg(int(a = 0))", "corr(a, b)").first()
     assert moments == pytest.approx((1, 1, math.exp(-1), 0), abs=0.015)
 
@@ -114,14 +114,18 @@ def test_a_vocabulary_of_free_text_is_encoded_in_full(spark):
 def test_ties_in_a_ranking_keep_list_order(spark):
     terms = [("z", 0.5), ("b", -0.9), ("a", -0.5), ("d", 0.1)]
     model = small_table(spark, [(terms,)], "terms array<struct<feature: string, weight: double>>")
-    assert rank_terms(model, 3).collect() == [(1, 1, "b", -0.9), (2, 0, "z", 0.5), (3, 2, "a", -0.5)]
+    top_three = rank_terms(model, 3).collect()
+    assert top_three == [(1, 1, "b", -0.9), (2, 0, "z", 0.5), (3, 2, "a", -0.5)]
     assert rank_terms(model, 9).count() == 4
 
 
 def test_exchanging_label_and_prediction_exchanges_precision_and_recall(spark):
     pairs = [(1.0, 1.0)] * 3 + [(0.0, 1.0)] + [(1.0, 0.0)] * 2 + [(0.0, 0.0)] * 4
     rows = small_table(spark, pairs, "label double, prediction double")
-    orientations = [("label", "prediction", 0.75, 0.6, 0.7), ("prediction", "label", 0.6, 0.75, 17 / 24)]
+    orientations = [
+        ("label", "prediction", 0.75, 0.6, 0.7),
+        ("prediction", "label", 0.6, 0.75, 17 / 24),
+    ]
     for label, prediction, precision, recall, auc in orientations:
         result = metrics.count_metrics(rows, [], label, prediction)
         row = result.selectExpr("*", f"{metrics.HARD_AUC} AS auc").first()
@@ -149,7 +153,7 @@ def test_sliced_totals_and_ranks_equal_plain_windows(spark):
     result = ordering.running_totals(table, ["g"], "v", ["n"])
     assert rows_of(result.select(*"gvn", "n_before", "n_total")) == rows_of(totals)
     ranks = table.selectExpr("*", f"row_number() {so_far} - 1")
-    assert rows_of(ordering.number_rows(table, ["g"], [F.col("v")], "rank")) == rows_of(ranks)
+    assert rows_of(ordering.number_rows(table, ["g"], ["v"], "rank")) == rows_of(ranks)
 
 
 @pytest.mark.usefixtures("low_limits")

@@ -39,7 +39,7 @@ def test_what_a_csv_writer_writes_is_read_back(spark, records):
 
 
 def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("﻿" + "".join(f"{n}\n" for n in range(1, 3001)), "utf-8")
+    (tmp_path / "a.csv").write_text("".join(f"{n}\n" for n in range(1, 3001)), "utf-8-sig")
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"1\r\n2\r\n3"))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")

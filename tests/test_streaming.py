@@ -58,9 +58,10 @@ def run_with_crashes(spark, inbox, tmp_path, dying_writer, monkeypatch):
         inbox.deliver()
         with dying_writer(after=0), pytest.raises(StreamingQueryException, match="made-up"):
             attempt()
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as patch:
             patch.setattr(Releases, "publish", publish_and_die)
-            attempt()
+            with pytest.raises(StreamingQueryException, match="made-up"):
+                attempt()
         inbox.deliver()
         return attempt()
 

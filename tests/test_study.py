@@ -107,6 +107,35 @@ def test_drivers_report(spark, data_dir):
     assert not result
 
 
+def test_predictions_and_model_choice_follow_from_the_coefficients(spark, data_dir):
+    coefficients = grouped(study.model_coefficients(spark, data_dir), "cohort", "model")
+    pairs = grouped(study.label_prediction_pairs(spark, data_dir), "cohort", "model")
+    choices = grouped(study.cohort_model_choice(spark, data_dir), "cohort")
+    for cohort, members in by_cohort(brute_force.responses(data_dir)).items():
+        sample, hits = Sample.of(members), {}
+        for model in MODELS if sample.train.has_both_labels else ():
+            terms = coefficients.pop((cohort, model))
+            fitted, test = brute_force.returned_model(terms), sample.test
+            brute_force.assert_minimises(model, sample.train, fitted)
+            assert terms[0].converged and terms[0].iterations <= 100
+            predictions = test.margins(fitted) > 0
+            verdicts = [(r.response_id, r.label, r.prediction) for r in pairs.pop((cohort, model))]
+            assert sorted(verdicts) == sorted(zip(test.ids, test.labels, predictions))
+            hits[model] = predictions == test.labels
+        if hits:
+            ahead, behind = sum(hits["logreg"] > hits["svm"]), sum(hits["logreg"] < hits["svm"])
+            is_significant = abs(ahead - behind) > 1.96 * np.sqrt(ahead + behind)
+            assert_fields(
+                *choices.pop(cohort),
+                logreg_accuracy=hits["logreg"].mean(),
+                svm_accuracy=hits["svm"].mean(),
+                only_logreg_right=ahead,
+                only_svm_right=behind,
+                better_model=MODELS[int(behind > ahead)] if is_significant else None,
+            )
+    assert not coefficients and not pairs and not choices
+
+
 def assert_study(frame, records):
     result = grouped(frame, "cohort", "model", "feature_set")
     samples = {cohort: Sample.of(members) for cohort, members in by_cohort(records).items()}
@@ -132,7 +161,8 @@ def test_satisfaction_study(spark, data_dir):
 def test_study_of_csv_files_reports_what_it_left_out(spark, tables, csv_files, tmp_path):
     records = brute_force.exported(tables("awkward"))
     assert_study(study.run_study(spark, csv_files, tmp_path), records)
-    files = {Path(row.file_name).name: row for row in Releases(spark, tmp_path).read("files").collect()}
+    report = Releases(spark, tmp_path).read("files")
+    files = {Path(row.file_name).name: row for row in report.collect()}
     assert files["misspelt.csv"].missing_headers == ["Class"]
     assert files["usual.csv"].missing_headers == []
     assert files["usual.csv"].n_without_id > 0
