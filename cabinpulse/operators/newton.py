@@ -39,7 +39,8 @@ def block_sums(
     curvature = weights * tail * (1.0 - tail) / width
     scalars = [
         np.sum(weights * (signs > 0)),
-        width * (weights @ (np.maximum(shortfall, 0.0) + np.log1p(decay))),
+        width * (weights @ np.maximum(shortfall, 0.0)),
+        width * (weights @ np.log1p(decay)),
         width * (weights @ (np.abs(shortfall) * tail)),
     ]
     return np.concatenate(
@@ -58,12 +59,13 @@ class Totals:
     """A total of ``block_sums`` vectors, unpacked and turned into means."""
 
     def __init__(self, sums: np.ndarray):
-        # Three scalars, four vectors and a matrix make (size + 2) ** 2 - 1 numbers.
-        size = math.isqrt(len(sums) + 1) - 2
-        table = sums[3:].reshape(size + 4, size)
+        # Four scalars, four vectors and a matrix make (size + 2) ** 2 numbers.
+        size = math.isqrt(len(sums)) - 2
+        table = sums[4:].reshape(size + 4, size)
         self.n, self.n_positive = table[0, -1], sums[0]
         divisor = self.n or 1.0
-        self.loss, self.gap = sums[1:3] / divisor
+        sharp_loss, self.rounding, self.gap = sums[1:4] / divisor
+        self.loss = sharp_loss + self.rounding
         self.means, squares, self.gradient, self.gradient_by_width = table[:4] / divisor
         self.hessian = table[4:] / divisor
         variances = squares - np.square(self.means)
@@ -121,11 +123,11 @@ class Fit:
             self._retreat()
         step = self._axes @ np.clip(self._move, -self._reach, self._reach)
         self.parameters = self._accepted + step
-
-        # Where predicting the majority is as good, the coefficients are residue of the rounding.
-        majority = 2 * totals.n_positive / totals.n - 1
-        if self.hinge and self.converged and not self.min_width and 1 - abs(majority) <= objective:
-            self.parameters = np.append(np.zeros(len(self.uses)), np.sign(majority))
+        if self.hinge and self.converged and not self.min_width:
+            # If always predicting the majority is as good, the coefficients are only residue.
+            lead = 2 * totals.n_positive / totals.n - 1
+            if 1 - abs(lead) <= objective - totals.rounding:
+                self.parameters = np.append(np.zeros(len(self.uses)), np.sign(lead))
 
     def _accept(self, totals: Totals, ridge: np.ndarray, objective: float) -> None:
         self._accepted, self._ceiling = self.parameters, objective * (1 + 1e-12)

@@ -52,7 +52,7 @@ def analysis_top_five_refit(
     return _per_feature(output.read("metrics"), models, chosen).selectExpr(
         "model",
         "bigint(place + 1) AS source_rank",
-        "feature",
+        "if(status = 'ok', feature, NULL) AS feature",
         "coefficient",
         "intercept",
         *METRIC_COLUMNS,

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -39,10 +39,13 @@ def checkpoint(table: DataFrame) -> DataFrame:
 
 
 def measured_checkpoint(table: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint a table and compute aggregates over it in the same job."""
-    observation = Observation()
+    """Checkpoint a table and compute numeric or boolean aggregates over it in the same job."""
     named = [measure.alias(name) for name, measure in measures.items()]
-    return checkpoint(table.observe(observation, *named)), observation.get
+    observed = table.observe("measures", *named)
+    stored = checkpoint(observed)
+    # An Observation would leave a Spark 4.1 session unserialisable, which breaks Spark ML in it.
+    values = observed._jdf.queryExecution().observedMetrics().apply("measures")
+    return stored, {name: values.get(position) for position, name in enumerate(measures)}
 
 
 def store(table: DataFrame, purpose: str) -> DataFrame:

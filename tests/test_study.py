@@ -79,6 +79,8 @@ def test_top_five_refit(spark, data_dir):
             fitted = brute_force.returned_model(rows)
             brute_force.assert_minimises(model, sample.train.only(chosen), fitted)
             assert_fields(rows[0], **sample.test.metrics(fitted))
+        else:
+            assert {(row.feature, row.coefficient) for row in rows} == {(None, None)}
 
 
 def test_metrics_report(spark, data_dir):
