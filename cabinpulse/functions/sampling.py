@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect
+from collections.abc import Iterable
 from itertools import accumulate
 
 from pyspark.sql import Column
@@ -28,8 +29,8 @@ def in_training(key: str, share: float = TRAIN_SHARE, seed: int = SPLIT_SEED) ->
     return split_bucket(key, seed) < round(share * SPLIT_BUCKETS)
 
 
-def bootstrap_weights(key: str, n_resamples: int) -> Column:
-    """How often each bootstrap resample holds a row: Poisson with mean 1, from the key's hash.
+def bootstrap_weights(key: str, resamples: Iterable[int]) -> Column:
+    """How often each numbered resample holds a row: Poisson with mean 1, from the key's hash.
 
     This stands in for drawing with replacement, which would need all rows in one place. A count
     is read from a table of evenly spaced quantiles of that distribution.
@@ -38,4 +39,5 @@ def bootstrap_weights(key: str, n_resamples: int) -> Column:
     shares = ((place + 0.5) / _POISSON_QUANTILES for place in range(_POISSON_QUANTILES))
     table = f"from_json('{[bisect(cumulative, share) for share in shares]}', 'array<tinyint>')"
     draw = f"int(pmod(xxhash64(resample, {quoted(key)}), {_POISSON_QUANTILES}))"
-    return F.expr(f"transform(sequence(1, {n_resamples:d}), resample -> {table}[{draw}])")
+    numbers = ", ".join(map(str, resamples))
+    return F.expr(f"transform(array({numbers}), resample -> {table}[{draw}])")

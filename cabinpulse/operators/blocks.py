@@ -17,7 +17,7 @@ import pyarrow as pa
 from cabinpulse.operators.newton import Fit, Totals, block_sums
 
 BLOCK_ROWS = 8192
-BLOCK_COLUMNS = "label int, n_rows int, dtype string, cells binary, draw double"
+BLOCK_COLUMNS = "label int, n_rows int, dtype string, cells binary"
 _BATCHES_PER_SORT = 16
 
 # How close a hinge fit gets to its minimum. Steps cost little in a task, and a pass otherwise.
@@ -87,6 +87,7 @@ def pack(batches: Iterator[pa.RecordBatch], n_bytes: int | None) -> Iterator[pa.
 
     With ``n_bytes``, the numeric columns are 64-bit words that hold that many one-byte values.
     """
+    random = np.random.default_rng(0)
     while chunk := list(islice(batches, _BATCHES_PER_SORT)):
         rows = pa.Table.from_batches(chunk)
         labels = rows.column(1).to_numpy()
@@ -96,7 +97,6 @@ def pack(batches: Iterator[pa.RecordBatch], n_bytes: int | None) -> Iterator[pa.
         groups = rows.column(0).combine_chunks().dictionary_encode()
         strata = groups.indices.to_numpy() * 2 + labels.astype(np.int32)
 
-        random = np.random.default_rng(np.frombuffer(cells[:16].tobytes(), np.uint8))
         order = np.argsort(strata + random.random(len(strata)) / 2)
         pieces = [
             stratum[start : start + BLOCK_ROWS]
@@ -111,7 +111,6 @@ def pack(batches: Iterator[pa.RecordBatch], n_bytes: int | None) -> Iterator[pa.
                 "n_rows": pa.array(map(len, pieces), pa.int32()),
                 "dtype": pa.array([cells.dtype.str] * len(pieces)),
                 "cells": pa.array([cells[piece].tobytes() for piece in pieces]),
-                "draw": random.random(len(pieces)),
             }
         )
 

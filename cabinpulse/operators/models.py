@@ -71,7 +71,7 @@ class Models:
         return Models(table, self.features, self.by)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every fitted model of its group, with that model's ``margin``."""
+        """Join each row to every fitted model of its group, and add that model's ``margin``."""
         terms = [f"coefficients[{i}] * {quoted(name)}" for i, name in enumerate(self.features)]
         fitted = self._lookup.join_to(rows, [self.by]).where("status = 'ok'")
         return fitted.withColumn("margin", F.expr(" + ".join(["intercept", *terms])))

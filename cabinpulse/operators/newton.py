@@ -32,44 +32,41 @@ def block_sums(
     ``design`` has one row per feature, then a row of ones for the intercept, and one column per
     observation. ``signs`` are the labels as -1 and +1.
     """
-    shortfall = (float(hinge) - signs * (parameters @ design)) / width
+    margins = parameters @ design
+    shortfall = (float(hinge) - signs * margins) / width
     decay = np.exp(-np.minimum(np.abs(shortfall), 200.0))
     tail = decay / (1.0 + decay)
     slope = weights * np.where(shortfall > 0, 1.0 - tail, tail)
     curvature = weights * tail * (1.0 - tail) / width
-    scalars = [
-        np.sum(weights * (signs > 0)),
-        width * (weights @ np.maximum(shortfall, 0.0)),
-        width * (weights @ np.log1p(decay)),
-        width * (weights @ (np.abs(shortfall) * tail)),
-    ]
-    return np.concatenate(
-        [
-            scalars,
-            design @ weights,
-            np.square(design) @ weights,
-            design @ (-signs * slope),
-            design @ (signs * curvature * shortfall),
-            ((design * curvature) @ design.T).ravel(),
-        ]
-    )
+    sums = {
+        "n_positive": np.sum(weights * (signs > 0)),
+        "n_right": weights @ ((margins > 0) == (signs > 0)),
+        "sharp_loss": width * (weights @ np.maximum(shortfall, 0.0)),
+        "rounding": width * (weights @ np.log1p(decay)),
+        "gap": width * (weights @ (np.abs(shortfall) * tail)),
+        "values": design @ weights,
+        "squares": np.square(design) @ weights,
+        "gradient": design @ (-signs * slope),
+        "gradient_by_width": design @ (signs * curvature * shortfall),
+        "hessian": ((design * curvature) @ design.T).ravel(),
+    }
+    return np.hstack(list(sums.values()))
 
 
 class Totals:
-    """A total of ``block_sums`` vectors, unpacked and turned into means."""
+    """A total of ``block_sums`` vectors, unpacked in the same order and turned into means."""
 
     def __init__(self, sums: np.ndarray):
-        # Four scalars, four vectors and a matrix make (size + 2) ** 2 numbers.
-        size = math.isqrt(len(sums)) - 2
-        table = sums[4:].reshape(size + 4, size)
-        self.n, self.n_positive = table[0, -1], sums[0]
-        divisor = self.n or 1.0
-        sharp_loss, self.rounding, self.gap = sums[1:4] / divisor
+        # After the five scalars, four vectors and a matrix make (size + 2) ** 2 - 4 numbers.
+        scalars, vectors = sums[:5], sums[5:].reshape(-1, math.isqrt(len(sums) - 1) - 2)
+        self.n, self.n_positive = vectors[0, -1], scalars[0]
+        scalars, vectors = scalars / (self.n or 1.0), vectors / (self.n or 1.0)
+        self.accuracy, sharp_loss, self.rounding, self.gap = scalars[1:]
         self.loss = sharp_loss + self.rounding
-        self.means, squares, self.gradient, self.gradient_by_width = table[:4] / divisor
-        self.hessian = table[4:] / divisor
+        self.means, squares, self.gradient, self.gradient_by_width = vectors[:4]
+        self.hessian = vectors[4:]
         variances = squares - np.square(self.means)
-        variances[variances <= 1e-14 * squares] = 0.0
+        variances[variances <= 1e-12 * squares] = 0.0
         self.deviations = np.sqrt(variances * self.n / max(self.n - 1.0, 1.0))
 
     def standard_errors(self, penalty: float) -> list[float | None]:
@@ -102,9 +99,10 @@ class Fit:
 
     def __post_init__(self) -> None:
         self.converged = False
-        self._accepted = self.parameters
-        self._ceiling = np.inf
-        self._reach = 10.0
+        # The best point tried so far, and the objective that the next one must not exceed.
+        self._accepted, self._ceiling = self.parameters, np.inf
+        # The Newton step from there along the Hessian's axes, and how far it is trusted on each.
+        self._axes, self._move, self._reach = np.empty(0), np.empty(0), 10.0
         self._has_narrowed = False
 
     @property

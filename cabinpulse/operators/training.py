@@ -7,7 +7,8 @@ and models share a handful of passes:
 2. Each model is fitted on a bounded sample of its group. A group that the sample holds whole is
    then finished; for a larger one this is a starting point close to the minimum.
 3. The models of larger groups take Newton steps on all their rows: tasks sum over their blocks
-   and Spark adds up the sums. This takes two to four passes, however large or skewed the groups.
+   and Spark adds up the sums. That usually takes two to four passes, whatever the groups' sizes;
+   nearly separable rows take more.
 """
 
 from __future__ import annotations
@@ -157,14 +158,14 @@ class Trainer:
             F.expr(f"least(1D, {SAMPLE_ROWS_PER_LABEL} / sum(n_rows)) AS rate")
         )
         # Rounding by a random draw keeps the sample bounded when a group has millions of blocks.
-        taken = "int(least(n_rows, floor(n_rows * rate + draw)))"
         return (
             Lookup(rates)
             .join_to(self._blocks, ["group", "label"])
+            .selectExpr("*", "int(least(n_rows, floor(n_rows * rate + rand(0)))) AS n_taken")
             .selectExpr(
-                "* EXCEPT (n_rows, cells, draw)",
-                f"{taken} AS n_rows",
-                f"substr(cells, 1, {taken} * int(length(cells) / n_rows)) AS cells",
+                "* EXCEPT (n_rows, n_taken, cells)",
+                "n_taken AS n_rows",
+                "substr(cells, 1, n_taken * int(length(cells) / n_rows)) AS cells",
             )
             .where("n_rows > 0")
         )

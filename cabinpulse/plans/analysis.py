@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabinpulse import survey
 from cabinpulse.functions.text import literal
@@ -127,4 +128,5 @@ def _per_feature(metrics: DataFrame, models: Models, features: Sequence[str]) ->
     """Metrics repeated for each feature and its ``place``; unfit models get null coefficients."""
     listed = f"posexplode(array({', '.join(map(literal, features))})) AS (place, feature)"
     terms = models.coefficients().select("model", "feature", "coefficient", "rank", "intercept")
-    return metrics.selectExpr("*", listed).join(terms, ["model", "feature"], "left")
+    # One cohort has one term per model and rating.
+    return metrics.selectExpr("*", listed).join(F.broadcast(terms), ["model", "feature"], "left")

@@ -1,9 +1,14 @@
-"""Getting responses in: CSV exports, typing and validation, and merging corrections."""
+"""Getting responses in: CSV exports, typing and validation, and merging corrections.
+
+``read_exports``, ``check_exports`` and ``ingest_exports`` work alike on real CSV files
+(``exports_from_path``) and on files that are kept as a table of lines (``exports_from_table``).
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabinpulse import survey
 from cabinpulse.functions.text import count_nulls, parse_integer
@@ -14,6 +19,10 @@ from cabinpulse.sources.scratch import store
 from cabinpulse.sources.tables import read_table
 
 TYPED_ANSWERS = ("label", "travel_class", "flight_distance", *survey.RATINGS)
+LOADED_SCHEMA = (
+    "line_id bigint, file_name string, line_no bigint, response_id bigint, label int, "
+    "travel_class string, flight_distance int, " + ", ".join(f"{r} int" for r in survey.RATINGS)
+)
 RESPONSE_VERSION = ("submitted_at", "message_id")
 
 
@@ -109,7 +118,7 @@ def ingest_exports(exports: CsvExports, output_dir: str | None = None) -> Releas
         *TYPED_ANSWERS,
     )
     parsed = store(parsed, "records")
-    loaded = parsed.where("outcome = 'loaded'").selectExpr(*source, "response_id", *TYPED_ANSWERS)
+    loaded = parsed.where("outcome = 'loaded'").to(StructType.fromDDL(LOADED_SCHEMA))
     rejected = parsed.where("outcome <> 'loaded'")
     quarantine = rejected.selectExpr(*source, "line_text", "outcome AS reason")
     output = Releases(parsed.sparkSession, output_dir)

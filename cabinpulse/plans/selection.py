@@ -14,7 +14,7 @@ from cabinpulse import survey
 from cabinpulse.functions.sampling import bootstrap_weights, split_bucket
 from cabinpulse.functions.text import literal, name_at
 from cabinpulse.operators.metrics import accuracy_and_loss
-from cabinpulse.operators.models import LOGREG, SVM, Models
+from cabinpulse.operators.models import LOGREG, SVM, Models, ModelSpec
 from cabinpulse.operators.selection import eliminate_backwards
 from cabinpulse.operators.training import fit_models
 from cabinpulse.plans.experiments import by_frequency
@@ -141,15 +141,14 @@ def cross_validated_penalty(spark: SparkSession, data_dir: str, n_folds: int = 3
 def driver_stability(spark: SparkSession, data_dir: str, n_resamples: int = 30) -> DataFrame:
     """How sure are the top five? Refit the logistic regression on bootstrap resamples.
 
-    A resample is a column of weights drawn from the response ids, so it repeats on a rerun.
+    A resample is a column of weights drawn from the response ids, so it repeats on a rerun. One
+    that misses a rare label altogether is replaced by a further draw.
     """
-    names = [f"resample_{number}" for number in range(n_resamples)]
     rows = by_frequency(read_responses(spark, data_dir)).rows
-    weighted = rows.withColumn("times", bootstrap_weights("response_id", n_resamples)).selectExpr(
-        "*", *[f"times[{number}] AS {name}" for number, name in enumerate(names)]
-    )
-    resamples = [replace(LOGREG, name=name, weight=name) for name in names]
-    models = fit_models(weighted, survey.RATINGS, [LOGREG, *resamples])
+    models, n_drawn = _fit_resamples(rows, range(n_resamples), LOGREG), n_resamples
+    while models.n_fitted and (n_missing := 1 + n_resamples - models.n_fitted):
+        models = models.union(_fit_resamples(rows, range(n_drawn, n_drawn + n_missing)))
+        n_drawn += n_missing
     resampled = f"FILTER (WHERE model <> {literal(LOGREG.name)})"
     return (
         models.coefficients()
@@ -161,3 +160,12 @@ def driver_stability(spark: SparkSession, data_dir: str, n_resamples: int = 30)
             F.expr(f"count_if(rank <= {survey.TOP_SERVICES}) {resampled} AS times_top_five"),
         )
     )
+
+
+def _fit_resamples(rows: DataFrame, numbers: range, *also: ModelSpec) -> Models:
+    names = [f"resample_{number}" for number in numbers]
+    weighted = rows.withColumn("times", bootstrap_weights("response_id", numbers)).selectExpr(
+        "*", *[f"times[{place}] AS {name}" for place, name in enumerate(names)]
+    )
+    resamples = [replace(LOGREG, name=name, weight=name) for name in names]
+    return fit_models(weighted, survey.RATINGS, [*resamples, *also])

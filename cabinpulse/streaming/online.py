@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cabinpulse import survey
-from cabinpulse.operators.metrics import accuracy_and_loss
-from cabinpulse.operators.models import LOGREG, Models
+from cabinpulse.operators.models import LOGREG
 from cabinpulse.operators.newton import Totals
 from cabinpulse.operators.training import Trainer
 from cabinpulse.plans.experiments import by_value
@@ -31,13 +30,14 @@ STEPS_PER_BATCH = 8
 """A batch that spans several days, such as a backlog, is taken in up to this many steps."""
 
 _SIZE = len(survey.RATINGS) + 1
+# These two keep a handful of early or odd messages from throwing a model far off.
 _PRIOR = np.diag([10.0] * len(survey.RATINGS) + [0.01])
 _MAX_MARGIN_SHIFT = 2.0
 
 _LEARNER_COLUMNS = "cohort string, parameters array<double>, memory array<double>"
 _STEP_COLUMNS = (
-    "lesson string, cohort string, batch bigint, first_day date, n_messages bigint, status string, "
-    "converged boolean, coefficients array<double>, intercept double, top_features array<string>"
+    "cohort string, first_day date, n_messages bigint, accuracy double, log_loss double, "
+    "top_features array<string>"
 )
 
 
@@ -69,17 +69,13 @@ def start_online_drivers(
         saved = output.read("learners").collect() if output.has() else []
         learners = {name: Learner() for name in survey.COHORTS.names} | dict(map(_restore, saved))
         rows = _with_lessons(by_value(survey.prepare(batch)).rows)
-        steps = _learn(rows, learners, number, retention)
-        tested = Models(steps.drop("cohort", "first_day"), survey.RATINGS, by="lesson").score(rows)
-        report = steps.join(accuracy_and_loss(tested, ["lesson"]), "lesson", "left").select(
-            "cohort", "batch", "first_day", "n_messages", "accuracy", "log_loss", "top_features"
-        )
+        steps = _teach(learners, rows, retention).selectExpr("*", f"{number}L AS batch")
         state = [
             (cohort, learner.parameters.tolist(), learner.memory.ravel().tolist())
             for cohort, learner in learners.items()
         ]
         learnt = small_table(output.spark, state, _LEARNER_COLUMNS)
-        output.publish({"steps": report.coalesce(1), "learners": learnt.coalesce(1)}, number)
+        output.publish({"steps": steps.coalesce(1), "learners": learnt.coalesce(1)}, number)
 
     messages = first_deliveries(feed.drop("remarks"), "message_id")
     return for_each_batch(messages, output, test_then_train, interval=interval)
@@ -128,10 +124,9 @@ def _with_lessons(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", first_day).selectExpr("*", "cohort || string(first_day) AS lesson")
 
 
-def _learn(
-    rows: DataFrame, learners: dict[str, Learner], batch: int, retention: float
-) -> DataFrame:
-    """Teach the learners in order of arrival; return each lesson with the model that met it."""
+def _teach(learners: dict[str, Learner], rows: DataFrame, retention: float) -> DataFrame:
+    """Give the lessons in order of arrival. One pass tests all cohorts and finds their steps."""
+    # At most STEPS_PER_BATCH rows per cohort.
     lessons = sorted(rows.select("first_day", "cohort", "lesson").distinct().collect())
     steps = []
     with Trainer(rows, survey.RATINGS, by="lesson") as trainer:
@@ -139,10 +134,8 @@ def _learn(
             cohorts = {lesson.lesson: lesson.cohort for lesson in of_span}
             before = {lesson: learners[cohort].parameters for lesson, cohort in cohorts.items()}
             for lesson, totals in trainer.measure(LOGREG, before).items():
-                learner = learners[cohorts[lesson]]
-                status = "ok" if learner.memory.any() else "unfit"
-                *coefficients, intercept = learner.parameters.tolist()
+                cohort, learner = cohorts[lesson], learners[cohorts[lesson]]
+                quality = (totals.accuracy, totals.loss) if learner.memory.any() else (None, None)
                 learner.learn(totals, retention)
-                step = (lesson, cohorts[lesson], batch, first_day, round(totals.n))
-                steps.append((*step, status, True, coefficients, intercept, learner.top_features()))
+                steps.append((cohort, first_day, round(totals.n), *quality, learner.top_features()))
     return small_table(rows.sparkSession, steps, _STEP_COLUMNS)

@@ -8,7 +8,7 @@ import pytest
 from cabinpulse.plans import cohorts, models, segments, selection
 from cabinpulse.sources.releases import Releases
 from cabinpulse.survey import RATINGS
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.brute_force import Sample, by_cohort, on_scale
 from tests.comparing import assert_fields, grouped
 
@@ -271,6 +271,16 @@ def test_driver_stability(spark, data_dir, everyone):
             assert 0.5 * errors[position] <= row.sd_coefficient <= 1.8 * errors[position]
 
 
+def test_resamples_without_the_only_satisfied_passenger_are_redrawn(spark, tables, tmp_path):
+    responses = [
+        {**row, "satisfaction": "no" if place else "Satisfied"}
+        for place, row in enumerate(brute_force.responses(tables("awkward"))[:80])
+    ]
+    data_dir = made_up.write_tables(tmp_path, survey_responses=responses)
+    rows = selection.driver_stability(spark, data_dir, n_resamples=10).collect()
+    assert sum(row.times_top_five for row in rows) == 50
+
+
 @pytest.mark.usefixtures("low_limits")
 def test_paths_for_huge_tables_give_the_same_models(spark, tables):
     responses = brute_force.responses(tables("awkward"))

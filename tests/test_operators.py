@@ -63,7 +63,7 @@ def test_the_split_follows_the_key_the_share_and_the_seed(spark):
 
 
 def test_bootstrap_counts_are_poisson_and_independent(spark):
-    weights = sampling.bootstrap_weights("id", 2)
+    weights = sampling.bootstrap_weights("id", [0, 1])
     counts = spark.range(100_000).select(weights[0].alias("a"), weights[1].alias("b"))
     moments = counts.selectExpr("avg(a)", "var_pop(a)", "avg(int(a = 0))", "corr(a, b)").first()
     assert moments == pytest.approx((1, 1, math.exp(-1), 0), abs=0.015)
