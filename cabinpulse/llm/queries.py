@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinpulse.llm import byte_bpe
+from cabinpulse.llm.columns import single_spaced, text_or_empty
 from cabinpulse.llm.fair_mixing import Mix, Recipe
+from cabinpulse.llm.grid_join import near_duplicate_vectors
 from cabinpulse.llm.host_rules import judge_documents
+from cabinpulse.llm.jaccard_join import Similarity, similarity_groups
+from cabinpulse.llm.quality_ranking import score_by_labels
+from cabinpulse.llm.repeated_spans import remove_repeated_spans
+from cabinpulse.llm.site_templates import extract_main_text
 from cabinpulse.llm.token_store import write_token_store
 from cabinpulse.sources.releases import escape_glob
 
@@ -17,6 +23,8 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 END_ID = 2
 RECIPE = Recipe(weights=(5, 2, 1), budget_share=1.0, max_epochs=3)
+CLOSE_COPIES = Similarity(shingle_words=4, percent=85)
+HELD_OUT = "coalesce(crc32(string(doc_id)) % 4 = 2, false)"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -46,6 +54,19 @@ def indexed_token_shards(
     )
 
 
+def pairwise_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned without the labels of a held-out quarter."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
+    scored = score_by_labels(read_corpus_table(spark, data_dir), labels)
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted", "strength")
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of close copies: 4-word shingles that overlap by 85% or more."""
+    groups = similarity_groups(read_corpus_table(spark, data_dir), CLOSE_COPIES)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -67,3 +88,20 @@ def fair_queue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule measures and verdict, with its source as its host."""
     return judge_documents(read_corpus_table(spark, data_dir)).drop("key")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group at a cosine of 0.9 or more."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeats of 35 words, and a digest of what is left."""
+    cut = remove_repeated_spans(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+    kept = F.sha2(single_spaced(text_or_empty()), 256)
+    return cut.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
