@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabinpulse.functions.text import quoted
-from cabinpulse.operators.joins import Lookup
-from cabinpulse.sources.scratch import store
 
 
 def latest_versions(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -27,25 +25,25 @@ def upsert(stored: DataFrame, changes: DataFrame, key: str, version: Sequence[st
     """Merge changes into a table that has one row per ``key``; the greatest ``version`` wins.
 
     ``origin`` says whether a row is 'kept', 'updated' or 'inserted'. It carries over when the
-    result is merged into again, so repeating or splitting the changes alters nothing. Only the
-    stored keys and versions are compared, and while the changed keys fit a broadcast the stored
-    table is not shuffled.
+    result is merged into again, so repeating or splitting the changes alters nothing. The stored
+    table is scanned and shuffled once, and no key is hot, as each side has it at most once.
     """
     if "origin" not in stored.columns:
         stored = stored.withColumn("origin", F.lit("kept"))
     columns = [quoted(name) for name in stored.columns if name != "origin"]
-    candidates = store(latest_versions(changes.selectExpr(*columns), [key], version), "changes")
-
-    stamp = f"struct({', '.join(map(quoted, version))})"
-    challengers = Lookup(candidates.selectExpr(quoted(key), f"{stamp} AS _challenge"))
-    contests = challengers.join_to(stored, [key])
-    verdicts = Lookup(
-        contests.selectExpr(quoted(key), f"_challenge > {stamp} AS _wins", "origin AS _was")
-    )
-    survivors = verdicts.join_to(stored, [key], "left").where("NOT _wins <=> true")
-    winners = (
-        verdicts.join_to(candidates, [key], "left")
-        .where("NOT _wins <=> false")
-        .withColumn("origin", F.expr("if(_was <> 'inserted', 'updated', 'inserted')"))
+    newest = latest_versions(changes.selectExpr(*columns), [key], version)
+    old, new = stored.alias("old"), newest.withColumn("origin", F.lit("inserted")).alias("new")
+
+    def stamp(side: str) -> str:
+        return f"struct({', '.join(f'{side}.{quoted(name)}' for name in version)})"
+
+    beats = f"new.origin IS NOT NULL AND {stamp('new')} > {stamp('old')}"
+    origin = "if(old.origin <> 'inserted', 'updated', 'inserted')"
+    return (
+        old.join(new, F.expr(f"old.{quoted(key)} = new.{quoted(key)}"), "full")
+        .selectExpr("*", f"old.origin IS NULL OR ({beats}) AS _wins")
+        .selectExpr(
+            *[f"if(_wins, new.{name}, old.{name}) AS {name}" for name in columns],
+            f"if(_wins, {origin}, old.origin) AS origin",
+        )
     )
-    return survivors.unionByName(winners).drop("_wins", "_was")
