@@ -8,14 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cabinpulse import survey
 from cabinpulse.functions.text import count_nulls, parse_integer
 from cabinpulse.operators.versions import upsert
 from cabinpulse.sources.csv_exports import CsvExports
 from cabinpulse.sources.releases import Releases
-from cabinpulse.sources.scratch import store
 from cabinpulse.sources.tables import read_table
 
 TYPED_ANSWERS = ("label", "travel_class", "flight_distance", *survey.RATINGS)
@@ -23,6 +21,9 @@ LOADED_SCHEMA = (
     "line_id bigint, file_name string, line_no bigint, response_id bigint, label int, "
     "travel_class string, flight_distance int, " + ", ".join(f"{r} int" for r in survey.RATINGS)
 )
+QUARANTINE_SCHEMA = (
+    "line_id bigint, file_name string, line_no bigint, line_text string, reason string"
+)
 RESPONSE_VERSION = ("submitted_at", "message_id")
 
 
@@ -95,8 +96,8 @@ def with_typed_answers(responses: DataFrame, strict: bool = False) -> DataFrame:
 def ingest_exports(exports: CsvExports, output_dir: str | None = None) -> Releases:
     """Publish sound records as the typed table ``responses`` and the rest as ``quarantine``.
 
-    The two are one release, so readers see each record in exactly one of them, however often the
-    load is repeated or interrupted.
+    The two are one release and one write, so readers see each record in exactly one of them, even
+    if the load is interrupted. Loading unchanged exports again writes nothing.
     """
     outcome = (
         F.when(F.expr("NOT header_ok"), "bad_header")
@@ -109,20 +110,19 @@ def ingest_exports(exports: CsvExports, output_dir: str | None = None) -> Releas
         .withColumn("response_id", parse_integer("id", "bigint"))
         .withColumn("outcome", outcome)
     )
-    source = ["line_id", "file_name", "line_no"]
     parsed = with_typed_answers(judged).selectExpr(
-        *source,
-        "outcome",
+        "if(outcome = 'loaded', 'responses', 'quarantine') AS table",
+        "line_id",
+        "file_name",
+        "bigint(line_no) AS line_no",
         "if(outcome = 'loaded', NULL, line_text) AS line_text",
+        "nullif(outcome, 'loaded') AS reason",
         "response_id",
         *TYPED_ANSWERS,
     )
-    parsed = store(parsed, "records")
-    loaded = parsed.where("outcome = 'loaded'").to(StructType.fromDDL(LOADED_SCHEMA))
-    rejected = parsed.where("outcome <> 'loaded'")
-    quarantine = rejected.selectExpr(*source, "line_text", "outcome AS reason")
+    schemas = {"responses": LOADED_SCHEMA, "quarantine": QUARANTINE_SCHEMA}
     output = Releases(parsed.sparkSession, output_dir)
-    return output.publish({"responses": loaded, "quarantine": quarantine})
+    return output.publish_split(parsed, schemas, exports.fingerprint)
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from cabinpulse.functions.text import literal, quoted
 from cabinpulse.operators.joins import Lookup
-from cabinpulse.sources.scratch import store
 
 # A field and its comma. The quantifiers are possessive so that long fields need no backtracking.
 _FIELD = r'((?:"[^"]*+")++|[^,]*+),'
@@ -24,8 +23,8 @@ _FIELD = r'((?:"[^"]*+")++|[^,]*+),'
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file, folder or glob of text files, numbered in each file and overall.
 
-    The text is read once, in parallel splits, and stored; that fixes each line's place in its
-    split. Only the splits' sizes, one row each, are then put in order.
+    One read-only pass counts the lines of each split. Only these counts, one row per split, are
+    put in order and kept; the text is never copied.
     """
     split = ["file_name", "split_start"]
     text = spark.read.text(str(path)).selectExpr(
@@ -34,7 +33,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "monotonically_increasing_id() AS place",
         "value AS line_text",
     )
-    lines = store(text, "lines")
+    # Spark plans splits anew for each query, by the cores it has just then. Going through the
+    # JVM's RDD fixes them, so that every later pass finds each line in the place that was counted.
+    pinned = spark._jsparkSession.createDataFrame(text._jdf.rdd(), text._jdf.schema())
+    lines = DataFrame(pinned, spark)
     earlier = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
 
     def shift(window: WindowSpec) -> Column:
@@ -62,16 +64,18 @@ class CsvExports:
     """CSV files given as a table of lines, with the wanted ``columns`` mapped to their headers.
 
     Lines that are empty or only spaces are skipped; the first other line of a file is its header.
-    Headers match exactly, and nothing is trimmed or converted.
+    Headers match exactly, and nothing is trimmed or converted. ``fingerprint`` changes with any
+    line's text, file or number.
     """
 
     def __init__(self, lines: DataFrame, columns: Mapping[str, str]):
         self.lines, self.columns = lines, dict(columns)
         first_line = "min(struct(line_no, line_id, line_text)) FILTER (WHERE trim(line_text) <> '')"
         wanted = f"array({', '.join(map(literal, columns.values()))})"
+        checksum = "bit_xor(xxhash64(line_id, file_name, line_no, line_text)) AS checksum"
         self._headers = Lookup(
             lines.groupBy("file_name")
-            .agg(F.expr(f"{first_line} AS first"))
+            .agg(F.expr(f"{first_line} AS first"), F.expr("count(*) AS n_lines"), F.expr(checksum))
             .withColumn("names", F.coalesce(_fields("first.line_text"), F.array()))
             .selectExpr(
                 "file_name",
@@ -80,8 +84,13 @@ class CsvExports:
                 "bigint(size(names)) AS n_columns",
                 f"sort_array(array_except({wanted}, names)) AS missing",
                 f"transform({wanted}, name -> int(array_position(names, name)) - 1) AS places",
-            )
+                "n_lines",
+                "checksum",
+            ),
+            n_lines=F.sum("n_lines"),
+            checksum=F.bit_xor("checksum"),
         )
+        self.fingerprint = "{n_lines} lines, checksum {checksum}".format(**self._headers.measures)
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, columns: Mapping[str, str]) -> CsvExports:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from pyspark.sql.types import StructType
 from cabinpulse.sources.scratch import new_folder
 
 _MARKER = "_COMMITTED"
+_ABOUT = "_ABOUT"
 
 
 class Releases:
@@ -31,11 +34,9 @@ class Releases:
 
     def publish(self, tables: Mapping[str, DataFrame], number: int | None = None) -> Releases:
         """Write tables as the next release, or as release ``number`` unless that one exists."""
-        if number is None:
-            number = max(self._committed(), default=-1) + 1
-        elif self.has(number):
+        if number is not None and self.has(number):
             return self
-        release = f"{self.folder}/{number:08d}-{uuid.uuid4().hex[:8]}"
+        release = self._new_release(number)
 
         def write(name: str) -> None:
             tables[name].write.parquet(f"{release}/{name}")
@@ -45,8 +46,24 @@ class Releases:
             writes = [pool.submit(inheritable_thread_target(self.spark)(write), n) for n in tables]
         for finished in writes:
             finished.result()
-        file_system, marker = self._locate(f"{release}/{_MARKER}")
-        file_system.create(marker, False).close()
+        self._create(f"{release}/{_MARKER}")
+        return self
+
+    def publish_split(self, rows: DataFrame, schemas: Mapping[str, str], source: str) -> Releases:
+        """Write each row once, to the table that its column ``table`` names, as the next release.
+
+        ``schemas`` declares the columns of each table. ``source`` is a fingerprint of the input;
+        nothing is written if the newest release has the same.
+        """
+        about, latest = {"schemas": dict(schemas), "source": source}, self._committed().values()
+        if latest and self._about(max(latest)) == about:
+            return self
+        release = self._new_release(None)
+        rows.write.partitionBy("table").parquet(release)
+        for name in schemas:
+            self._create(f"{release}/table={name}/_SUCCESS")
+        self._create(f"{release}/{_ABOUT}", json.dumps(about))
+        self._create(f"{release}/{_MARKER}")
         return self
 
     def has(self, number: int | None = None) -> bool:
@@ -68,9 +85,28 @@ class Releases:
     def _read(self, name: str, releases: list[str]) -> DataFrame:
         if not releases:
             raise FileNotFoundError(f"No committed release of {name} in {self.folder}")
-        known = self._schemas.get(name)
+        declared = self._about(releases[-1]).get("schemas", {}).get(name)
+        known, table = declared or self._schemas.get(name), f"table={name}" if declared else name
         reader = self.spark.read.schema(known) if known else self.spark.read
-        return reader.parquet(*[f"{escape_glob(release)}/{name}" for release in releases])
+        return reader.parquet(*[f"{escape_glob(release)}/{table}" for release in releases])
+
+    def _new_release(self, number: int | None) -> str:
+        if number is None:
+            number = max(self._committed(), default=-1) + 1
+        return f"{self.folder}/{number:08d}-{uuid.uuid4().hex[:8]}"
+
+    def _create(self, location: str, text: str = "") -> None:
+        file_system, path = self._locate(location)
+        with closing(file_system.create(path, False)) as file:
+            file.write(text.encode())
+
+    def _about(self, release: str) -> dict:
+        """What ``publish_split`` noted about a release; nothing for other releases."""
+        file_system, path = self._locate(f"{release}/{_ABOUT}")
+        if not file_system.exists(path):
+            return {}
+        with closing(file_system.open(path)) as file:
+            return json.loads(file.readAllBytes())
 
     def _committed(self, number: int | None = None) -> dict[int, str]:
         prefix = "[0-9]" * 8 if number is None else f"{number:08d}"

@@ -6,6 +6,7 @@ import io
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +16,7 @@ from cabinpulse.sources.csv_exports import CsvExports, read_lines
 from cabinpulse.sources.releases import Releases
 from cabinpulse.sources.scratch import shared_folder, small_table
 from cabinpulse.sources.tables import SCHEMAS, read_table
-from cabinpulse.survey import RATINGS
+from cabinpulse.survey import EXPORT_HEADERS, RATINGS
 from tests import made_up
 from tests.comparing import rows_of
 
@@ -43,20 +44,54 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"1\r\n2\r\n3"))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    lines = read_lines(session, tmp_path).sort("line_id").collect()
+    numbered = read_lines(session, tmp_path)
+    # Other splits than those counted, as a cluster that has lost executors would plan them.
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1700")
+    lines = numbered.sort("line_id").collect()
     assert [line.line_id for line in lines] == list(range(1, 3004))
     assert [line.line_text for line in lines] == [str(line.line_no) for line in lines]
     assert Path(lines[-1].file_name).name == "b.csv.gz"
 
 
+def files_in(folder):
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def test_reading_and_loading_files_leaves_no_copy_in_scratch(spark, csv_files, tmp_path):
+    scratch = shared_folder(spark).removeprefix("file:")
+    before = files_in(scratch)
+    exports = ingest.exports_from_path(spark, csv_files)
+    assert ingest.check_exports(exports).collect() and ingest.read_exports(exports).collect()
+    ingest.ingest_exports(exports, tmp_path)
+    added = files_in(scratch).keys() - before
+    assert not [path for path in added if path.suffix == ".parquet"]
+    assert sum(path.stat().st_size for path in added) < 2000 * len(files_in(csv_files))
+
+
+def test_changed_exports_are_loaded_anew_and_a_table_may_be_empty(spark, tmp_path, dying_writer):
+    def load(rating):
+        record = ["7", "Satisfied", "Business", "900", *[rating] * len(RATINGS)]
+        lines = [(1, "a", 1, ",".join(EXPORT_HEADERS.values())), (2, "a", 2, ",".join(record))]
+        exports = CsvExports(small_table(spark, lines, SCHEMAS["csv_lines"]), EXPORT_HEADERS)
+        output = ingest.ingest_exports(exports, tmp_path)
+        return output.latest(), output.read("responses").count(), output.read("quarantine").count()
+
+    assert load("3") == (0, 1, 0)
+    with dying_writer(after=0), pytest.raises(OSError):
+        load("9")
+    assert load("9") == (1, 0, 1)
+
+
 def test_files_load_like_their_table_of_lines_however_often(spark, tables, csv_files, tmp_path):
     def contents(output, *ignored):
         return [rows_of(output.read(name).drop(*ignored)) for name in ("responses", "quarantine")]
 
     output = ingest.ingest_exports(ingest.exports_from_path(spark, csv_files), tmp_path)
-    first = contents(output)
+    first, files = contents(output), files_in(tmp_path)
     ingest.ingest_exports(ingest.exports_from_path(spark, csv_files), tmp_path)
-    assert contents(output) == first
+    assert (contents(Releases(spark, tmp_path)), files_in(tmp_path)) == (first, files)
+    n_written = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert n_written == sum(map(len, first))
 
     place = ("line_id", "file_name", "line_no")
     of_table = ingest.ingest_exports(ingest.exports_from_table(spark, tables("awkward")))
@@ -90,7 +125,7 @@ def test_merging_in_parts_twice_or_after_a_failure_changes_nothing(
     assert set(stored.columns) < set(at_once.columns)
 
     half = rows_of(ingest.merge_feed(stored, feed.where("message_id > 5000"), tmp_path))
-    with dying_writer(after=1), pytest.raises(OSError):
+    with dying_writer(after=0), pytest.raises(OSError):
         ingest.merge_feed(stored, feed, tmp_path)
     assert rows_of(Releases(spark, tmp_path).read("responses")) == half
     assert rows_of(ingest.merge_feed(stored, feed, tmp_path)) == rows_of(at_once)
