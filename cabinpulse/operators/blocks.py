@@ -1,7 +1,9 @@
 """The training code that runs inside tasks, on blocks of rows.
 
 A block holds up to ``BLOCK_ROWS`` rows of one group and one label, in random order, as a
-row-major matrix: of bytes where the values allow, as ratings do, and else of doubles.
+row-major matrix: of small integers where the values allow, as ratings do, and else of doubles.
+A block that ``is_shared`` by several groups holds numbers of texts, which are turned into each
+group's own codes as it is read.
 """
 
 from __future__ import annotations
@@ -20,12 +22,14 @@ BLOCK_ROWS = 8192
 BLOCK_COLUMNS = "label int, n_rows int, dtype string, cells binary"
 _BATCHES_PER_SORT = 16
 
-# How close a hinge fit gets to its minimum. Steps cost little in a task, and a pass otherwise.
-_GAP_IN_TASK = 1e-6
-_GAP_IN_PASSES = 1e-4
+# How close a hinge fit gets to its minimum, in a task and in passes alike.
+_MAX_GAP = 1e-6
 # A sharper hinge would only fit the noise of a sample.
 _SAMPLE_WIDTH = 1 / 128
 
+Codes = Mapping[Any, np.ndarray]
+"""For each group, its code by feature and number of the text."""
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -38,7 +42,6 @@ class Recipe:
     weight: int | None
     min_per_label: int
     max_iterations: int
-    max_gap: float = _GAP_IN_PASSES
     min_width: float = 0.0
 
     def start(
@@ -46,7 +49,7 @@ class Recipe:
     ) -> Fit:
         """A fit that begins at zero, or where an earlier one on other rows has ended."""
         origin = np.zeros(len(self.uses) + 1) if parameters is None else np.array(parameters)
-        limits = self.max_gap, self.min_width
+        limits = _MAX_GAP, self.min_width
         return Fit(self.hinge, self.penalty, self.uses, origin, *limits, width, iterations)
 
     def design(self, cells: np.ndarray) -> np.ndarray:
@@ -115,7 +118,7 @@ def pack(batches: Iterator[pa.RecordBatch], n_bytes: int | None) -> Iterator[pa.
         )
 
 
-def fit_sample(sample: pa.Table, recipes: Sequence[Recipe]) -> dict[str, Any]:
+def fit_sample(sample: pa.Table, recipes: Sequence[Recipe], codes: Codes) -> dict[str, Any]:
     """Fit one recipe on one group's sampled blocks, each weighted by the inverse of its ``rate``.
 
     The result ``is_final`` if no row was left out. Otherwise it is only a starting point, and
@@ -124,15 +127,13 @@ def fit_sample(sample: pa.Table, recipes: Sequence[Recipe]) -> dict[str, Any]:
     blocks = sample.to_pylist()
     recipe = recipes[blocks[0]["recipe"]]
     sizes = sample["n_rows"].to_numpy()
-    cells = np.concatenate([_cells(block) for block in blocks])
+    cells = np.concatenate([_cells(block, codes) for block in blocks])
     rates = np.repeat(sample["rate"].to_numpy(), sizes)
     signs = np.repeat(2.0 * sample["label"].to_numpy() - 1, sizes)
     design, weights = recipe.design(cells), recipe.weights(cells) / rates
 
     is_final = bool(rates.min() == 1)
-    if is_final:
-        recipe = replace(recipe, max_gap=_GAP_IN_TASK)
-    else:
+    if not is_final:
         recipe = replace(recipe, max_iterations=recipe.max_iterations // 2, min_width=_SAMPLE_WIDTH)
     fit = recipe.start()
     while True:
@@ -144,13 +145,15 @@ def fit_sample(sample: pa.Table, recipes: Sequence[Recipe]) -> dict[str, Any]:
 
 
 def add_up(
-    batches: Iterable[pa.RecordBatch], fits: Mapping[Any, Sequence[tuple[int, Recipe, Fit]]]
+    batches: Iterable[pa.RecordBatch],
+    fits: Mapping[Any, Sequence[tuple[int, Recipe, Fit]]],
+    codes: Codes,
 ) -> Iterator[pa.RecordBatch]:
     """One task's share of a pass: the sums of each group's numbered fits over its blocks."""
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
         for block in batch.to_pylist():
-            cells, sign, design = _cells(block), 2.0 * block["label"] - 1, None
+            cells, sign, design = _cells(block, codes), 2.0 * block["label"] - 1, None
             for number, recipe, fit in fits[block["group"]]:
                 design = recipe.design(cells) if design is None else design
                 weights = recipe.weights(cells)
@@ -167,9 +170,16 @@ def _matrix(columns: Sequence[pa.ChunkedArray], n_bytes: int | None) -> np.ndarr
         raise ValueError("Features and weights must not be null, NaN or infinite.")
     if n_bytes:
         return cells.astype("<i8").view(np.int8)[:, :n_bytes]
-    narrow = np.clip(cells, -128, 127).astype(np.int8)
-    return narrow if np.array_equal(narrow, cells) else cells
-
-
-def _cells(block: Mapping[str, Any]) -> np.ndarray:
-    return np.frombuffer(block["cells"], block["dtype"]).reshape(block["n_rows"], -1)
+    for limits in map(np.iinfo, (np.int8, np.int16)):
+        narrow = np.clip(cells, limits.min, limits.max).astype(limits.dtype)
+        if np.array_equal(narrow, cells):
+            return narrow
+    return cells
+
+
+def _cells(block: Mapping[str, Any], codes: Codes) -> np.ndarray:
+    cells = np.frombuffer(block["cells"], block["dtype"]).reshape(block["n_rows"], -1)
+    if not block.get("is_shared"):
+        return cells
+    own = codes[block["group"]]
+    return own.take(cells + np.arange(0, own.size, own.shape[1]))

@@ -13,6 +13,7 @@ from cabinpulse.functions.text import all_filled
 from cabinpulse.operators.cohorts import Cohorts
 from cabinpulse.operators.metrics import CELLS, RATES, accuracy_and_loss, margin_metrics
 from cabinpulse.operators.models import Models, ModelSpec
+from cabinpulse.operators.shared_codes import SharedCodes
 from cabinpulse.operators.training import Trainer, fit_models
 from cabinpulse.operators.vocabulary import Vocabulary
 from cabinpulse.sources.scratch import small_table
@@ -23,12 +24,15 @@ METRIC_COLUMNS = ("status", "n_train", "n_test", *CELLS, *RATES, "auc")
 @dataclass(frozen=True)
 class Experiment:
     """Rows that are ready for modelling: a group in ``by``, ``label``, ``is_train`` and numbers
-    in the ``features``. ``vocabulary`` holds the codes, if the numbers are codes."""
+    in the ``features``. ``vocabulary`` holds the codes, if the numbers are codes. Where cohorts
+    overlap, training reads the uncoded ``texts`` through ``shared``, which packs a row once."""
 
     rows: DataFrame
     features: Sequence[str]
     by: str = "cohort"
     vocabulary: Vocabulary | None = None
+    texts: DataFrame | None = None
+    shared: SharedCodes | None = None
 
     @classmethod
     def coded(
@@ -39,15 +43,18 @@ class Experiment:
         ``groups`` are cohorts or the name of a column, and ``key`` identifies a row. Rows with a
         null feature are left out.
         """
-        complete = rows.where(all_filled(features))
+        members = complete = rows.where(all_filled(features))
+        shared = None
         if isinstance(groups, Cohorts):
             vocabulary = Vocabulary.fit_cohorts(complete, features, groups)
-            complete = groups.assign(complete)
+            members = groups.assign(complete)
+            if len(groups.names) > 1:
+                shared = SharedCodes(vocabulary, groups, key)
         else:
             vocabulary = Vocabulary.fit(complete, features, groups)
         narrowest = "bigint" if vocabulary.has_rare_codes else "tinyint"
-        coded = vocabulary.encode(complete, key, suffix="", data_type=narrowest)
-        return cls(coded, features, vocabulary.by, vocabulary)
+        coded = vocabulary.encode(members, key, suffix="", data_type=narrowest)
+        return cls(coded, features, vocabulary.by, vocabulary, complete, shared)
 
     @property
     def train(self) -> DataFrame:
@@ -59,11 +66,16 @@ class Experiment:
 
     def trainer(self) -> Trainer:
         """A trainer on the training rows, for fits that depend on earlier ones."""
+        if self.shared:
+            return Trainer(self.texts.where("is_train"), self.features, shared=self.shared)
         return Trainer(self.train, self.features, self.by)
 
     def fit(self, *specs: ModelSpec, **options: Any) -> Models:
         """Fit every spec on each group's training rows."""
-        return fit_models(self.train, self.features, specs, self.by, **options)
+        if any(spec.weight for spec in specs):
+            return fit_models(self.train, self.features, specs, self.by, **options)
+        with self.trainer() as trainer:
+            return trainer.fit(specs, **options)
 
     def held_out(self, models: Models) -> DataFrame:
         """The fitted models' table with ``n_test`` and the test ``accuracy`` and ``log_loss``."""

@@ -18,6 +18,11 @@ LOGISTIC_STEP = 3e-3
 HINGE_STEP = 5e-2
 """A fit has settled when a Newton step moves margins by less than this share of the width."""
 
+# A gap below this multiple of its limit is judged only once the fit has settled, so that the last
+# width depends on the rows and not on where the fit started.
+_CLEAR_EXCESS = 1.5
+_CORNER_ROWS_PER_PARAMETER = 8
+
 
 def block_sums(
     design: np.ndarray,
@@ -57,6 +62,7 @@ class Totals:
     """A total of ``block_sums`` vectors, unpacked in the same order and turned into means."""
 
     def __init__(self, sums: np.ndarray):
+        self.sums = sums
         # After the five scalars, four vectors and a matrix make (size + 2) ** 2 - 4 numbers.
         scalars, vectors = sums[:5], sums[5:].reshape(-1, math.isqrt(len(sums) - 1) - 2)
         self.n, self.n_positive = vectors[0, -1], scalars[0]
@@ -135,12 +141,25 @@ class Fit:
         self._move = pull / curvatures
         if not self.hinge:
             self.converged = np.linalg.norm(self._move) < LOGISTIC_STEP
-        elif self.width <= self.min_width or totals.gap <= self.max_gap * objective:
-            self.converged = np.linalg.norm(self._move) < HINGE_STEP * self.width
-        elif pull @ self._move < totals.gap / 4:
-            # Near enough to this width's minimum: halve it, and aim at where the minimum moves.
-            self.width, self._has_narrowed = self.width / 2, True
-            self._move += self.width * totals.gradient_by_width @ self._axes / curvatures
+            return
+        is_settled = np.linalg.norm(self._move) < HINGE_STEP * self.width
+        excess = totals.gap / (self.max_gap * objective)
+        if self.width <= self.min_width or excess <= 1:
+            self.converged = is_settled
+        elif pull @ self._move < totals.gap / 4 and (is_settled or excess > _CLEAR_EXCESS):
+            # Near enough to this width's minimum: narrow it, and aim at where the minimum moves.
+            narrower = self.width / 2 ** self._halvings(totals, excess)
+            shift = (self.width - narrower) * totals.gradient_by_width
+            self._move += shift @ self._axes / curvatures
+            self.width, self._has_narrowed = narrower, True
+
+    def _halvings(self, totals: Totals, excess: float) -> int:
+        """The gap shrinks with the square of the width, so widths that would clearly fail are
+        skipped, as long as enough rows stay in the corner for Newton steps to work."""
+        needed = math.ceil(math.log(excess / _CLEAR_EXCESS, 4))
+        in_corner = 4 * self.width * totals.n * totals.hessian[-1, -1]
+        room = in_corner / (_CORNER_ROWS_PER_PARAMETER * len(self.parameters))
+        return 1 if self.min_width else max(1, min(needed, int(room).bit_length() - 1))
 
     def _retreat(self) -> None:
         self._reach = min(self._reach, np.abs(self._move).max()) / 4

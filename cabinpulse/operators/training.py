@@ -7,8 +7,10 @@ and models share a handful of passes:
 2. Each model is fitted on a bounded sample of its group. A group that the sample holds whole is
    then finished; for a larger one this is a starting point close to the minimum.
 3. The models of larger groups take Newton steps on all their rows: tasks sum over their blocks
-   and Spark adds up the sums. That usually takes two to four passes, whatever the groups' sizes;
-   nearly separable rows take more.
+   and Spark adds up the sums. That takes about three passes for a logistic regression and four to
+   eight for an SVM, the fewer the larger the group; nearly separable rows take more.
+
+Both ways stop by the same rule, so the size of a group does not decide how exact its model is.
 """
 
 from __future__ import annotations
@@ -31,9 +33,11 @@ from pyspark.sql.types import StructType
 from cabinpulse.functions.text import quoted
 from cabinpulse.operators import blocks, newton
 from cabinpulse.operators.blocks import Recipe
+from cabinpulse.operators.cohorts import MEMBERSHIP
 from cabinpulse.operators.joins import Lookup
 from cabinpulse.operators.models import MODEL_COLUMNS, Models, ModelSpec
 from cabinpulse.operators.newton import Fit, Totals
+from cabinpulse.operators.shared_codes import SharedCodes
 from cabinpulse.sources.scratch import checkpoint, measured_checkpoint, small_table, task_count
 
 log = logging.getLogger(__name__)
@@ -56,6 +60,9 @@ class Trainer:
 
     ``features`` and ``weights`` are numeric columns without nulls, and ``label`` holds 0 or 1.
     Rows with a null ``by`` are ignored. Use it in a ``with`` block, which releases the cache.
+
+    With ``shared``, the features hold texts and the groups are its cohorts. A row is then packed
+    once, however many cohorts hold it.
     """
 
     def __init__(
@@ -65,17 +72,23 @@ class Trainer:
         by: str = "cohort",
         label: str = "label",
         weights: Sequence[str] = (),
+        shared: SharedCodes | None = None,
     ):
         self.features, self.by, self.weights = tuple(features), by, tuple(weights)
         self._spark = rows.sparkSession
-        self._group_column = f"group {rows.schema[by].dataType.simpleString()}"
-        self._blocks = self._pack(rows, label).persist()
+        self._codes = shared.codes if shared else {}
+        if shared:
+            self._packed = self._pack(shared.number(rows), MEMBERSHIP, label).persist()
+            self._blocks = shared.deal(self._packed)
+        else:
+            self._blocks = self._packed = self._pack(rows, by, label).persist()
+        self._group_column = f"group {self._blocks.schema['group'].dataType.simpleString()}"
 
     def __enter__(self) -> Trainer:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._blocks.unpersist()
+        self._packed.unpersist()
 
     def fit(
         self,
@@ -136,7 +149,7 @@ class Trainer:
         hinge = spec.loss == "hinge"
         return Recipe(spec.name, hinge, spec.penalty, uses, weight, min_per_label, max_iterations)
 
-    def _pack(self, rows: DataFrame, label: str) -> DataFrame:
+    def _pack(self, rows: DataFrame, by: str, label: str) -> DataFrame:
         """The rows as blocks. Arrow's cost is per value, so bytes are sent eight to a word."""
         names, types = [*self.features, *self.weights], dict(rows.dtypes)
         n_bytes = len(names) if all(types.get(name) == "tinyint" for name in names) else None
@@ -145,10 +158,10 @@ class Trainer:
             values = [" | ".join(bits[start : start + 8]) for start in range(0, n_bytes, 8)]
         else:
             values = [f"double({quoted(name)})" for name in names]
-        narrow = rows.where(f"{quoted(self.by)} IS NOT NULL").selectExpr(
-            *[f"{c} AS c{i}" for i, c in enumerate([quoted(self.by), quoted(label), *values])]
+        narrow = rows.where(f"{quoted(by)} IS NOT NULL").selectExpr(
+            *[f"{c} AS c{i}" for i, c in enumerate([quoted(by), quoted(label), *values])]
         )
-        schema = f"{self._group_column}, {blocks.BLOCK_COLUMNS}"
+        schema = f"group {types[by]}, {blocks.BLOCK_COLUMNS}"
         return narrow.mapInArrow(partial(blocks.pack, n_bytes=n_bytes), schema)
 
     @cached_property
@@ -176,10 +189,10 @@ class Trainer:
         schema = StructType.fromDDL(
             f"{self._group_column}, {MODEL_COLUMNS}, width double, is_final boolean"
         )
-        arrow_schema = to_arrow_schema(schema)
+        arrow_schema, codes = to_arrow_schema(schema), self._codes
 
         def fit_sample(sample: pa.Table) -> pa.Table:
-            return pa.Table.from_pylist([blocks.fit_sample(sample, recipes)], arrow_schema)
+            return pa.Table.from_pylist([blocks.fit_sample(sample, recipes, codes)], arrow_schema)
 
         # The samples are small but costly, so adaptive execution must not merge their partitions.
         return (
@@ -213,10 +226,11 @@ class Trainer:
         fits = defaultdict(list)
         for number, (group, recipe, fit) in running.items():
             fits[group].append((number, recipe, fit))
+        add_up = partial(blocks.add_up, fits=fits, codes=self._codes)
         sums = (
             _of_groups(self._blocks, list(fits))
             .coalesce(_PASS_TASKS_PER_SLOT * task_count(self._spark))
-            .mapInArrow(partial(blocks.add_up, fits=fits), "fit int, entry int, sum double")
+            .mapInArrow(add_up, "fit int, entry int, sum double")
             .groupBy("fit", "entry")
             .agg(F.expr("sum(sum) AS sum"))
             .toArrow()

@@ -81,6 +81,11 @@ class Vocabulary:
         """Whether some code is ``COMMON_CODES`` or more."""
         return bool(self._common.measures["has_rare"])
 
+    @property
+    def size(self) -> int:
+        """How many rows the table has."""
+        return self._common.measures["size"] or 0
+
     def encode(
         self,
         rows: DataFrame,
@@ -101,14 +106,20 @@ class Vocabulary:
                 code = f"cast(nullif({place}, 0) - 1 AS {data_type})"
                 failure = f"raise_error({literal(feature + ' holds a null or unseen value')})"
                 columns[feature + suffix] = F.expr(f"nvl({code}, {failure})" if strict else code)
-            return table.withColumns(columns).drop("_common", "_has_rare", "_places")
+            return table.withColumns(columns).drop("_common", "_has_rare", "_size", "_places")
 
         texts = [quoted(feature) for feature in self.features]
         places = [f"find_in_set(hex(string({text})), _common.{text})" for text in texts]
         listed = self._common.join_to(rows, [self.by], "left")
         if not self.has_rare_codes:
             return with_codes(listed, places)
+        if self._rare.is_small:
+            joined, names = self._join_rare(listed)
+            for position, name in names.items():
+                places[position] = f"coalesce({name} + 1, {places[position]})"
+            return with_codes(joined, places).drop(*names.values())
 
+        # Too many rare texts for a broadcast: a second scan spares all other rows the shuffle.
         # Behind a generator the array is computed once; Spark would copy an alias into each filter.
         searched = listed.selectExpr(
             "* EXCEPT (_common)", f"explode(array(array({', '.join(places)}))) AS _places"
@@ -134,15 +145,32 @@ class Vocabulary:
             .agg(
                 F.expr("map_from_entries(collect_list(struct(feature, texts))) AS lists"),
                 F.expr(f"max(last_code) >= {COMMON_CODES} AS _has_rare"),
+                F.expr("sum(last_code + 1) AS _size"),
             )
-            .selectExpr(quoted(self.by), f"struct({fields}) AS _common", "_has_rare")
+            .selectExpr(quoted(self.by), f"struct({fields}) AS _common", "_has_rare", "_size")
         )
-        return Lookup(groups, has_rare=F.bool_or("_has_rare"))
+        return Lookup(groups, has_rare=F.bool_or("_has_rare"), size=F.sum("_size"))
 
     @cached_property
     def _rare(self) -> Lookup:
         rare = self.table.where(f"code >= {COMMON_CODES}")
-        return Lookup(rare.select(self.by, "feature", "value", "code"))
+        has_rare = {
+            f"_rare_{position}": F.bool_or(F.col("feature") == feature)
+            for position, feature in enumerate(self.features)
+        }
+        return Lookup(rare.select(self.by, "feature", "value", "code"), **has_rare)
+
+    def _join_rare(self, rows: DataFrame) -> tuple[DataFrame, dict[int, str]]:
+        """Add a column of rare codes for each feature that has some; name them by position."""
+        names = {position: f"_rare_{position}" for position in range(len(self.features))}
+        names = {position: name for position, name in names.items() if self._rare.measures[name]}
+        for position, name in names.items():
+            feature = self.features[position]
+            codes = self._rare.table.where(F.col("feature") == feature).drop("feature")
+            match = F.expr(f"{quoted(self.by)} = _group AND {quoted(feature)} = _text")
+            joined = rows.join(F.broadcast(codes.toDF("_group", "_text", name)), match, "left")
+            rows = joined.drop("_group", "_text")
+        return rows, names
 
     def _find_rare(self, rows: DataFrame, key: str) -> DataFrame:
         """Fill the gaps in ``_places`` (codes plus 1, and 0 for a gap) from the rare texts."""

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from cabinpulse.operators import joins, ordering, training, vocabulary
+from cabinpulse.operators import joins, ordering, shared_codes, training, vocabulary
 from cabinpulse.session import session_builder
 from tests import brute_force, made_up
 
@@ -55,6 +55,8 @@ def tables(tmp_path_factory):
 
     def folder_of(name):
         if name not in made_up.SETS:
+            if not os.environ.get("TEST_DATA_DIR"):
+                pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
             return str(Path(os.environ["TEST_DATA_DIR"]) / name)
         if not (root / name).exists():
             made_up.write_tables(root / name, **made_up.SETS[name]())
@@ -75,6 +77,7 @@ def low_limits(monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
     monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 25)
     monkeypatch.setattr(vocabulary, "COMMON_CODES", 4)
+    monkeypatch.setattr(shared_codes, "SHARED_TEXTS", 6)
     monkeypatch.setattr(training, "SAMPLE_ROWS_PER_LABEL", 100)
     monkeypatch.setattr(training, "MODELS_PER_WAVE", 4)
 

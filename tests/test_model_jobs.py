@@ -5,6 +5,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from cabinpulse.operators import training
 from cabinpulse.plans import cohorts, models, segments, selection
 from cabinpulse.sources.releases import Releases
 from cabinpulse.survey import RATINGS
@@ -286,3 +287,12 @@ def test_paths_for_huge_tables_give_the_same_models(spark, tables):
     responses = brute_force.responses(tables("awkward"))
     test_route_drivers(spark, tables("awkward"), responses)
     test_saved_model_scoring(spark, tables("awkward"), Sample.of(responses))
+
+
+@pytest.mark.usefixtures("low_limits")
+def test_weighted_models_are_right_in_passes_too(spark, tables, monkeypatch):
+    monkeypatch.setattr(training, "MODELS_PER_WAVE", 40)
+    responses = brute_force.responses(tables("awkward"))
+    test_monthly_backtest(spark, tables("awkward"), responses, monkeypatch)
+    test_cross_validated_penalty(spark, tables("awkward"), Sample.of(responses))
+    test_driver_stability(spark, tables("awkward"), Sample.of(responses))

@@ -5,7 +5,10 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from cabinpulse.operators import shared_codes, training, vocabulary
+from cabinpulse.operators.models import SVM
 from cabinpulse.plans import analysis, study
+from cabinpulse.plans.experiments import by_frequency
 from cabinpulse.sources.releases import Releases
 from cabinpulse.sources.tables import read_responses
 from cabinpulse.survey import COHORTS, RATINGS
@@ -60,10 +63,18 @@ def test_cohort_analysis(spark, data_dir, tmp_path, job, cohort):
     assert rows_of(stored.read("coverage")) == [(cohort, n_rows, n_rows - len(sample))]
 
 
-@pytest.mark.parametrize("cohort", COHORTS.names)
-def test_every_cohort_has_its_analysis(spark, tables, monkeypatch, cohort):
-    monkeypatch.setattr(analysis, "analyse_cohort", lambda responses, name, output_dir: name)
-    assert getattr(analysis, f"analysis_{cohort}")(spark, tables("empty")) == cohort
+@pytest.mark.parametrize("cohort", sorted(set(COHORTS.names) - {"all", "long_business"}))
+def test_analysis_of_each_other_cohort(spark, tables, tmp_path, cohort):
+    job = getattr(analysis, f"analysis_{cohort}")
+    test_cohort_analysis(spark, tables("sf0.001"), tmp_path, job, cohort)
+
+
+def test_top_five_refit_can_select_by_the_svm(spark, tables):
+    train = Sample.of(brute_force.responses(tables("awkward"))).train
+    by_logreg, by_svm = (brute_force.ranking(train.fit(model))[:5] for model in MODELS)
+    result = analysis.analysis_top_five_refit(spark, tables("awkward"), select_by=SVM)
+    rows = result.where("model = 'logreg'").sort("source_rank").collect()
+    assert [row.feature for row in rows] == by_svm != by_logreg
 
 
 def test_top_five_refit(spark, data_dir):
@@ -150,16 +161,39 @@ def assert_study(frame, records):
         assert_metrics_of_minimiser(row, sample)
         if feature_set == "top_five" or row.status == "unfit":
             assert row.top_features is None
-        elif model == "logreg":
-            assert row.top_features == ",".join(brute_force.ranking(sample.train.fit())[:5])
         else:
-            assert len(set(row.top_features.split(",")) & set(RATINGS)) == 5
+            assert row.top_features == ",".join(brute_force.ranking(sample.train.fit(model))[:5])
 
 
 def test_satisfaction_study(spark, data_dir):
     assert_study(study.satisfaction_study(spark, data_dir), brute_force.exported(data_dir))
 
 
+@pytest.mark.usefixtures("low_limits")
+def test_paths_for_huge_tables_give_the_same_study(spark, tables, monkeypatch):
+    monkeypatch.setattr(training, "MODELS_PER_WAVE", 20)
+    test_satisfaction_study(spark, tables("awkward"))
+
+
+@pytest.mark.parametrize("test", [test_metrics_report, test_drivers_report])
+def test_reports_are_right_in_passes_too(spark, tables, monkeypatch, test):
+    monkeypatch.setattr(training, "SAMPLE_ROWS_PER_LABEL", 200)
+    monkeypatch.setattr(vocabulary, "COMMON_CODES", 7)
+    monkeypatch.setattr(shared_codes, "SHARED_TEXTS", 6)
+    test(spark, tables("sf0.001"))
+
+
+def test_the_size_of_a_cohort_does_not_choose_how_exact_its_svm_is(spark, tables, monkeypatch):
+    def fitted(sample_rows):
+        monkeypatch.setattr(training, "SAMPLE_ROWS_PER_LABEL", sample_rows)
+        return experiment.fit(SVM).coefficients().sort("cohort", "position").collect()
+
+    experiment = by_frequency(read_responses(spark, tables("sf0.01")), COHORTS)
+    for in_task, in_passes in zip(fitted(10**6), fitted(300), strict=True):
+        assert_fields(in_passes, 1e-4, rank=in_task.rank, coefficient=in_task.coefficient)
+        assert in_passes.converged and in_passes.iterations > in_task.iterations
+
+
 def test_study_of_csv_files_reports_what_it_left_out(spark, tables, csv_files, tmp_path):
     records = brute_force.exported(tables("awkward"))
     assert_study(study.run_study(spark, csv_files, tmp_path), records)
