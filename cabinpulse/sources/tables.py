@@ -46,13 +46,20 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_stream(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int | None = None,
+    whole_backlog: bool = False,
 ) -> DataFrame:
-    """A table as a stream of its files. A backlog is worked off in batches of bounded size."""
+    """A table as a stream of its files. A backlog is worked off in batches of bounded size.
+
+    With ``whole_backlog`` it is one batch, for jobs in which each batch also reads what is stored.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
+    elif not whole_backlog:
         batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.

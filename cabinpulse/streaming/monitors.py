@@ -1,6 +1,6 @@
 """Jobs that keep a summary current. Each release holds all of it; read it with ``Releases.read``.
 
-The running sums live in Spark's state, so a batch reads only its own messages.
+The running sums live in Spark's state, so no message is read twice.
 """
 
 from __future__ import annotations
@@ -13,34 +13,32 @@ from cabinpulse import survey
 from cabinpulse.operators.cohorts import MEMBERSHIP
 from cabinpulse.operators.metrics import CELLS, RATES, count_metrics
 from cabinpulse.operators.vocabulary import assign_codes, count_values
+from cabinpulse.plans.ingest import RESPONSE_VERSION
 from cabinpulse.plans.score_log import usable_scores
 from cabinpulse.sources.releases import Releases
 from cabinpulse.sources.tables import read_stream
-from cabinpulse.streaming.runner import publish_batches
-from cabinpulse.streaming.state import count_current_versions, first_deliveries
-
-# Submission time in microseconds, whatever the session's time zone. No time is the oldest.
-_SUBMITTED_MICROS = f"""
-    coalesce(
-        bigint(cast(submitted_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(20, 6)) * 1000000),
-        {-(2**63)}L)"""
+from cabinpulse.streaming.runner import for_each_batch, publish_batches
+from cabinpulse.streaming.state import current_versions, first_deliveries, recount
 
 
 def start_current_cohorts(
     feed: DataFrame, output: Releases, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``cohorts``: size and satisfaction by the current version of each response."""
+    """Keep ``cohorts``: size and satisfaction by the current version of each response.
 
-    def tables_of(counts: DataFrame) -> dict[str, DataFrame]:
+    A batch also scans a ledger of four numbers per response, to find what its corrections replace.
+    """
+
+    def publish(winners: DataFrame, number: int) -> None:
+        counts, ledger = recount(winners, "response_id", output, number)
         sums = counts.selectExpr(MEMBERSHIP, "n AS n_responses", "n * label AS n_satisfied")
-        cohorts = survey.COHORTS.roll_up(sums.where("n_responses > 0"))
-        return {"cohorts": cohorts.selectExpr("*", "n_satisfied / n_responses AS satisfied_share")}
+        share = "n_satisfied / n_responses AS satisfied_share"
+        cohorts = survey.COHORTS.roll_up(sums).selectExpr("*", share)
+        output.publish({"cohorts": cohorts, "counts": counts, "ledger": ledger}, number)
 
-    versions = survey.COHORTS.tag(survey.prepare(feed)).withColumn("at", F.expr(_SUBMITTED_MICROS))
-    counts = count_current_versions(
-        versions, "response_id", version=["at", "message_id"], by=[MEMBERSHIP, "label"]
-    )
-    return publish_batches(counts, output, tables_of, "complete", interval)
+    versions = survey.COHORTS.tag(survey.prepare(feed))
+    winners = current_versions(versions, "response_id", RESPONSE_VERSION, [MEMBERSHIP, "label"])
+    return for_each_batch(winners, output, publish, "update", interval)
 
 
 def stream_current_cohorts(
@@ -48,7 +46,8 @@ def stream_current_cohorts(
 ) -> DataFrame:
     """Keep each cohort's size and satisfaction current while corrections move responses."""
     output = Releases(spark, output_dir)
-    start_current_cohorts(read_stream(spark, data_dir, "response_feed"), output).awaitTermination()
+    feed = read_stream(spark, data_dir, "response_feed", whole_backlog=True)
+    start_current_cohorts(feed, output).awaitTermination()
     return output.read("cohorts")
 
 

@@ -1,21 +1,29 @@
-"""Test, then train: cohort models that are judged on each batch before they learn from it.
+"""Test, then train: cohort models that are judged on each day's messages before they learn them.
 
 Each cohort has a logistic regression on rating values; frequency codes would change their meaning
 under a running model. The past is remembered as the curvature of its loss, so one Newton step per
-batch stays close to a full refit, and no message is read again.
+day stays close to a full refit, and no message is read again.
+
+A step is one calendar day of ``received_at``. Its sums stay open until the cohort gets a message of
+another day, so a feed in order of arrival gives the same steps however it is cut into batches.
+Messages that come after their day was closed are scored and learnt as a further step.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
+from datetime import date
 from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabinpulse import survey
+from cabinpulse.functions.text import all_filled
+from cabinpulse.operators.cohorts import MEMBERSHIP
 from cabinpulse.operators.models import LOGREG
 from cabinpulse.operators.newton import Totals
 from cabinpulse.operators.training import Trainer
@@ -26,58 +34,96 @@ from cabinpulse.sources.tables import read_stream
 from cabinpulse.streaming.runner import for_each_batch
 from cabinpulse.streaming.state import first_deliveries
 
-STEPS_PER_BATCH = 8
-"""A batch that spans several days, such as a backlog, is taken in up to this many steps."""
+DAILY_RETENTION = 0.95
+"""The share of its memory that a model keeps for each day that passes."""
 
 _SIZE = len(survey.RATINGS) + 1
 # These two keep a handful of early or odd messages from throwing a model far off.
 _PRIOR = np.diag([10.0] * len(survey.RATINGS) + [0.01])
 _MAX_MARGIN_SHIFT = 2.0
 
-_LEARNER_COLUMNS = "cohort string, parameters array<double>, memory array<double>"
+_LEARNER_COLUMNS = (
+    "cohort string, parameters array<double>, memory array<double>, step bigint, day date, "
+    "latest_day date, counts array<bigint>, sums array<double>, is_trained boolean"
+)
 _STEP_COLUMNS = (
-    "cohort string, first_day date, n_messages bigint, accuracy double, log_loss double, "
-    "top_features array<string>"
+    "cohort string, step bigint, day date, n_messages bigint, n_null_rating bigint, "
+    "n_off_scale bigint, accuracy double, log_loss double, top_features array<string>"
 )
 
 
 @dataclass
 class Learner:
-    """A model's coefficients and intercept, and the summed Hessian of the rows it has learnt."""
+    """A model as it was before its open step, the summed Hessian of what it had learnt by then,
+    and the step's ``counts`` and ``sums`` so far."""
 
     parameters: np.ndarray = field(default_factory=lambda: np.zeros(_SIZE))
-    memory: np.ndarray = field(default_factory=lambda: np.zeros((_SIZE, _SIZE)))
-
-    def learn(self, totals: Totals, retention: float) -> None:
-        """Take one Newton step on new rows, keeping the share ``retention`` of the memory."""
-        self.memory = retention * self.memory + totals.n * totals.hessian
-        step = -np.linalg.solve(self.memory + _PRIOR, totals.n * totals.gradient)
-        shift = math.hypot(step @ totals.means, np.linalg.norm(step * totals.deviations))
-        self.parameters = self.parameters + step / max(1.0, shift / _MAX_MARGIN_SHIFT)
-
-    def top_features(self) -> list[str]:
-        strongest = np.argsort(-np.abs(self.parameters[:-1]), kind="stable")
-        return [survey.RATINGS[i] for i in strongest[: survey.TOP_SERVICES]]
+    memory: np.ndarray = field(default_factory=lambda: np.zeros(_SIZE * _SIZE))
+    step: int = 0
+    day: date | None = None
+    latest_day: date = date.min
+    counts: np.ndarray | None = None
+    sums: np.ndarray | None = None
+    is_trained: bool = False
+
+    def turn_to(self, day: date, retention: float) -> None:
+        """Unless the open step is of this day, learn it, forget by the days passed and open one."""
+        if day == self.day:
+            return
+        self.parameters, memory = self._after_step()
+        self.memory = memory * retention ** max((day - self.latest_day).days, 0)
+        self.is_trained |= self.sums is not None
+        self.step, self.day, self.latest_day = self.step + 1, day, max(day, self.latest_day)
+        self.counts, self.sums = np.zeros(3, np.int64), None
+
+    def add(self, counts: tuple[int, int, int], totals: Totals | None) -> None:
+        """Add messages to the open step, with the totals of the usable ones at ``parameters``."""
+        self.counts = self.counts + counts
+        if totals:
+            self.sums = totals.sums if self.sums is None else self.sums + totals.sums
+
+    def report(self) -> tuple:
+        """The open step as a row of the steps table, less its cohort."""
+        tested = Totals(self.sums) if self.is_trained and self.sums is not None else None
+        quality = (tested.accuracy, tested.loss) if tested else (None, None)
+        coefficients = self._after_step()[0][:-1]
+        strongest = np.argsort(-np.abs(coefficients), kind="stable")[: survey.TOP_SERVICES]
+        top = [survey.RATINGS[i] for i in strongest] if coefficients.any() else None
+        return self.step, self.day, *self.counts.tolist(), *quality, top
+
+    def _after_step(self) -> tuple[np.ndarray, np.ndarray]:
+        """The parameters and memory after one Newton step on the open step's rows."""
+        if self.sums is None:
+            return self.parameters, self.memory
+        totals = Totals(self.sums)
+        memory = self.memory + totals.n * totals.hessian.ravel()
+        move = -np.linalg.solve(memory.reshape(_SIZE, _SIZE) + _PRIOR, totals.n * totals.gradient)
+        shift = math.hypot(move @ totals.means, np.linalg.norm(move * totals.deviations))
+        return self.parameters + move / max(1.0, shift / _MAX_MARGIN_SHIFT), memory
 
 
 def start_online_drivers(
-    feed: DataFrame, output: Releases, interval: str | None = None, retention: float = 0.8
+    feed: DataFrame,
+    output: Releases,
+    interval: str | None = None,
+    retention: float = DAILY_RETENTION,
 ) -> StreamingQuery:
-    """Append to ``steps`` how each cohort's model did and what it learnt; keep ``learners``."""
+    """Keep ``learners``, and append to ``steps`` how each cohort's model did and what it learnt.
+
+    A step that spans batches is appended by each of them; its row of the last ``batch`` counts.
+    """
 
     def test_then_train(batch: DataFrame, number: int) -> None:
-        saved = output.read("learners").collect() if output.has() else []
+        saved = output.read("learners", number - 1).collect() if number else []
         learners = {name: Learner() for name in survey.COHORTS.names} | dict(map(_restore, saved))
-        rows = _with_lessons(by_value(survey.prepare(batch)).rows)
-        steps = _teach(learners, rows, retention).selectExpr("*", f"{number}L AS batch")
-        state = [
-            (cohort, learner.parameters.tolist(), learner.memory.ravel().tolist())
-            for cohort, learner in learners.items()
-        ]
-        learnt = small_table(output.spark, state, _LEARNER_COLUMNS)
+        messages = survey.prepare(batch).withColumn("day", F.to_date("received_at"))
+        steps = _teach(learners, messages, retention).selectExpr("*", f"{number}L AS batch")
+        learnt = small_table(output.spark, list(map(_save, learners.items())), _LEARNER_COLUMNS)
         output.publish({"steps": steps.coalesce(1), "learners": learnt.coalesce(1)}, number)
 
-    messages = first_deliveries(feed.drop("remarks"), "message_id")
+    answers = ("satisfaction", "travel_class", "flight_distance", *survey.RATINGS)
+    narrow = feed.select("message_id", "received_at", "response_id", *answers)
+    messages = first_deliveries(narrow, "message_id")
     return for_each_batch(messages, output, test_then_train, interval=interval)
 
 
@@ -86,24 +132,23 @@ def stream_online_drivers(
 ) -> DataFrame:
     """Score arriving messages with each cohort's model, then learn from them; track both.
 
-    One row per cohort and ``step``. ``accuracy`` and ``log_loss`` are from before learning, so
-    they are null in the first step. ``top_features`` are from after it, and ``n_new_in_top`` says
-    how many of them the step before did not have.
+    One row per cohort and ``step``. ``n_messages`` were scored and learnt; ``n_null_rating`` and
+    ``n_off_scale`` count those left out because a rating is missing or not a point of the scale.
+    ``accuracy`` and ``log_loss`` are from before learning, so they are null until there is a model.
+    ``top_features`` are from after it, and ``n_new_in_top`` says how many of them are new.
     """
     output = Releases(spark, output_dir)
-    start_online_drivers(read_stream(spark, data_dir, "response_feed"), output).awaitTermination()
-    in_turn = "OVER (PARTITION BY cohort ORDER BY batch, first_day)"
+    feed = read_stream(spark, data_dir, "response_feed", whole_backlog=True)
+    start_online_drivers(feed, output).awaitTermination()
+    in_turn = "OVER (PARTITION BY cohort ORDER BY step)"
     n_scored = f"sum(if(accuracy IS NULL, 0, n_messages)) {in_turn}"
     return (
         output.read_all("steps")
-        .selectExpr("*", f"lag(top_features) {in_turn} AS earlier")
+        .selectExpr("*", "batch = max(batch) OVER (PARTITION BY cohort, step) AS is_last")
+        .where("is_last")
+        .selectExpr("* EXCEPT (batch, is_last)", f"lag(top_features) {in_turn} AS earlier")
         .selectExpr(
-            "cohort",
-            f"bigint(row_number() {in_turn}) AS step",
-            "first_day",
-            "n_messages",
-            "accuracy",
-            "log_loss",
+            "* EXCEPT (top_features, earlier)",
             f"try_divide(sum(accuracy * n_messages) {in_turn}, {n_scored}) AS running_accuracy",
             "array_join(top_features, ',') AS top_features",
             "array_size(array_except(top_features, earlier)) AS n_new_in_top",
@@ -111,31 +156,37 @@ def stream_online_drivers(
     )
 
 
-def _restore(saved: Row) -> tuple[str, Learner]:
-    return saved.cohort, Learner(np.array(saved.parameters), np.reshape(saved.memory, (_SIZE, -1)))
-
-
-def _with_lessons(rows: DataFrame) -> DataFrame:
-    """Cut the days of arrival into equal spans; a ``lesson`` is one cohort's rows in one span."""
-    day = "unix_date(date(received_at))"
-    first, last = rows.selectExpr(f"coalesce(min({day}), 0)", f"coalesce(max({day}), 0)").first()
-    span = math.ceil((last - first + 1) / STEPS_PER_BATCH)
-    first_day = f"date_from_unix_date({day} - ({day} - {first}) % {span}) AS first_day"
-    return rows.selectExpr("*", first_day).selectExpr("*", "cohort || string(first_day) AS lesson")
+def _save(item: tuple[str, Learner]) -> tuple:
+    cohort, learner = item
+    return cohort, *[x.tolist() if isinstance(x, np.ndarray) else x for x in astuple(learner)]
 
 
-def _teach(learners: dict[str, Learner], rows: DataFrame, retention: float) -> DataFrame:
-    """Give the lessons in order of arrival. One pass tests all cohorts and finds their steps."""
-    # At most STEPS_PER_BATCH rows per cohort.
-    lessons = sorted(rows.select("first_day", "cohort", "lesson").distinct().collect())
+def _restore(saved: Row) -> tuple[str, Learner]:
+    cohort, *fields = saved
+    return cohort, Learner(*[np.array(x) if isinstance(x, list) else x for x in fields])
+
+
+def _teach(learners: dict[str, Learner], messages: DataFrame, retention: float) -> DataFrame:
+    """Go through a batch day by day. A lesson is a cohort's day; one pass tests all cohorts."""
+    is_complete, is_usable = all_filled(survey.RATINGS), survey.on_scale()
+    tagged = survey.COHORTS.tag(messages)
+    counts = tagged.groupBy(MEMBERSHIP, "day").agg(
+        F.count_if(is_usable).alias("n_messages"),
+        F.count_if(~is_complete).alias("n_null_rating"),
+        F.count_if(is_complete & ~is_usable).alias("n_off_scale"),
+    )
+    name = F.expr("concat(string(day), ' ', cohort) AS lesson")
+    # The calendar bounds this list, whatever the number of messages.
+    lessons = survey.COHORTS.roll_up(counts, ["day"]).select(name, "*").sort("day").collect()
     steps = []
-    with Trainer(rows, survey.RATINGS, by="lesson") as trainer:
-        for first_day, of_span in groupby(lessons, key=lambda lesson: lesson.first_day):
-            cohorts = {lesson.lesson: lesson.cohort for lesson in of_span}
-            before = {lesson: learners[cohort].parameters for lesson, cohort in cohorts.items()}
-            for lesson, totals in trainer.measure(LOGREG, before).items():
-                cohort, learner = cohorts[lesson], learners[cohorts[lesson]]
-                quality = (totals.accuracy, totals.loss) if learner.memory.any() else (None, None)
-                learner.learn(totals, retention)
-                steps.append((cohort, first_day, round(totals.n), *quality, learner.top_features()))
-    return small_table(rows.sparkSession, steps, _STEP_COLUMNS)
+    with Trainer(by_value(messages).rows.select(name, "*"), survey.RATINGS, by="lesson") as trainer:
+        for day, of_day in groupby(lessons, key=lambda lesson: lesson.day):
+            taught = [(lesson, learners[lesson.cohort]) for lesson in of_day]
+            for _, learner in taught:
+                learner.turn_to(day, retention)
+            before = {row.lesson: learner.parameters for row, learner in taught if row.n_messages}
+            totals = trainer.measure(LOGREG, before)
+            for row, learner in taught:
+                learner.add(row[-3:], totals.get(row.lesson))
+                steps.append((row.cohort, *learner.report()))
+    return small_table(messages.sparkSession, steps, _STEP_COLUMNS)

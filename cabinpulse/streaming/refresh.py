@@ -11,7 +11,7 @@ from cabinpulse.operators.models import LOGREG
 from cabinpulse.operators.versions import latest_versions
 from cabinpulse.plans.experiments import by_frequency, top_rank
 from cabinpulse.plans.ingest import RESPONSE_VERSION
-from cabinpulse.sources.releases import Releases, escape_glob
+from cabinpulse.sources.releases import Releases
 from cabinpulse.sources.tables import read_stream
 from cabinpulse.streaming.runner import for_each_batch
 
@@ -21,28 +21,26 @@ _ANSWERS = ("satisfaction", "flight_distance", *survey.RATINGS)
 def start_model_refresh(
     feed: DataFrame, output: Releases, interval: str | None = None
 ) -> StreamingQuery:
-    """After each batch, publish ``coefficients`` together with a ``ModelBundle``.
+    """After each batch, publish ``coefficients``, a ``ModelBundle`` and the current ``versions``.
 
-    One message can change a code and so every row, which makes each refresh a full fit; choose
-    ``interval`` accordingly, or see ``online`` for a learner that reads each message once.
+    A batch is merged into the last release's versions, so replaced ones are never read again. One
+    message can change a code and so every row, which makes each refresh a full fit: give it all
+    that has arrived as one batch, or see ``online`` for a learner that reads each message once.
     """
-    history = f"{output.folder}/versions"
 
     def refresh(batch: DataFrame, number: int) -> None:
-        # A replay may append versions again, which is harmless as only the newest one counts.
-        arrived = latest_versions(batch, ["response_id"], RESPONSE_VERSION)
-        arrived.write.mode("append").parquet(history)
-        versions = batch.sparkSession.read.schema(arrived.schema).parquet(escape_glob(history))
-        current = latest_versions(versions, ["response_id"], RESPONSE_VERSION).persist()
+        known = batch.unionByName(output.read("versions", number - 1)) if number else batch
+        current = latest_versions(known, ["response_id"], RESPONSE_VERSION).persist()
         try:
             experiment = by_frequency(survey.prepare(current))
             bundle = ModelBundle(experiment.vocabulary, experiment.fit(LOGREG))
+            coefficients = bundle.models.coefficients().select(
+                "feature", "coefficient", top_rank(), "intercept", "n_train"
+            )
+            tables = {"coefficients": coefficients, "versions": current, **bundle.tables()}
+            output.publish(tables, number)
         finally:
             current.unpersist()
-        coefficients = bundle.models.coefficients().select(
-            "feature", "coefficient", top_rank(), "intercept", "n_train"
-        )
-        output.publish({"coefficients": coefficients, **bundle.tables()}, number)
 
     answers = feed.selectExpr("response_id", *RESPONSE_VERSION, *_ANSWERS)
     return for_each_batch(answers, output, refresh, interval=interval)
@@ -53,5 +51,6 @@ def stream_model_refresh(
 ) -> DataFrame:
     """Refresh the logistic regression and its top five services as messages arrive."""
     output = Releases(spark, output_dir)
-    start_model_refresh(read_stream(spark, data_dir, "response_feed"), output).awaitTermination()
+    feed = read_stream(spark, data_dir, "response_feed", whole_backlog=True)
+    start_model_refresh(feed, output).awaitTermination()
     return output.read("coefficients")

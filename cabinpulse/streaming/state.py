@@ -1,33 +1,25 @@
-"""Stateful operators for streams with redeliveries and corrections.
-
-Spark shuffles a stream to its state without combining rows first, so one heavily repeated key
-would swamp one task. Both operators therefore thin out each Arrow batch before the shuffle.
-"""
+"""Stateful operators for streams with redeliveries and corrections."""
 
 from __future__ import annotations
 
-import sys
-from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from cabinpulse.functions.text import quoted
-
-# This module travels with the tasks, so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_PAGE_BITS = 10
+from cabinpulse.operators.joins import Lookup
+from cabinpulse.sources.releases import Releases
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Each ``key`` once, however late it comes again. Rows with the same key must be equal."""
+    """Each ``key`` once, however late it comes again. Rows with the same key must be equal.
+
+    Spark shuffles a stream to this state without combining rows, so one heavily repeated key would
+    swamp one task. Each Arrow batch is therefore thinned out first.
+    """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -37,52 +29,46 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
-def count_current_versions(
+def current_versions(
     stream: DataFrame, key: str, version: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
-    """A running count ``n`` per ``by`` of each key's greatest ``version``, for complete mode.
+    """For update mode: each ``key`` that a batch touches, with the ``by`` of its greatest version.
 
-    All named columns are integers without nulls. A better version subtracts the one it replaces,
-    so a batch costs in proportion to its own size. State is kept in pages of 1024 neighbouring
-    keys, which bounds each entry and spares a Python call per key.
+    A null in ``version`` is the least. Versions are combined before the shuffle, in the JVM.
     """
-    columns = [key, *version, *by]
-    n_ordering = 1 + len(version)
+    winners = stream.groupBy(key).agg(F.max(F.struct(*version, *by)).alias("_winner"))
+    fields = F.struct(key, *[F.col("_winner")[name].alias(name) for name in by])
+    # The generator hides the aggregation's sort order, with which Spark 4.1 cannot cache a batch.
+    return winners.select(F.inline(F.array(fields)))
 
-    def thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame(_newest(batch.to_numpy(), n_ordering), columns=columns)
 
-    def replace(
-        _: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        saved = state.get[0] if state.exists else b""
-        before = after = np.frombuffer(saved, np.int64).reshape(-1, len(columns))
-        for batch in batches:
-            after = _newest(np.vstack([after, batch[columns].to_numpy()]), n_ordering)
-        state.update((after.tobytes(),))
-        changes = Counter(map(tuple, after[:, n_ordering:].tolist()))
-        changes.subtract(map(tuple, before[:, n_ordering:].tolist()))
-        yield pd.DataFrame([(*cell, n) for cell, n in changes.items()], columns=[*by, "change"])
-
-    numbers = stream.selectExpr(*[f"bigint({quoted(name)}) AS {quoted(name)}" for name in columns])
-    return (
-        numbers.mapInPandas(thin_out, numbers.schema)
-        .withColumn("_page", F.shiftright(key, _PAGE_BITS))
-        .groupBy("_page")
-        .applyInPandasWithState(
-            replace,
-            outputStructType=", ".join(f"{quoted(name)} bigint" for name in (*by, "change")),
-            stateStructType="versions binary",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-        .groupBy(*by)
-        .agg(F.sum("change").alias("n"))
-    )
-
-
-def _newest(rows: np.ndarray, n_ordering: int) -> np.ndarray:
-    """Per key in column 0, the row that is greatest in the first ``n_ordering`` columns."""
-    descending = rows[np.lexsort(rows[:, :n_ordering].T[::-1])[::-1]]
-    return descending[np.unique(descending[:, 0], return_index=True)[1]]
+def recount(
+    winners: DataFrame, key: str, output: Releases, number: int
+) -> tuple[DataFrame, DataFrame]:
+    """The tables ``counts`` and ``ledger`` of release ``number``, from its ``current_versions``.
+
+    ``counts`` has the number of keys ``n`` per value of the other columns. The ledger books each
+    key with +1 where it enters and -1 where it leaves, which tells a later batch what to subtract.
+    Ledgers are merged like the digits of a binary counter, so that a batch reads few of them and
+    an entry is rewritten few times.
+    """
+    by = [name for name in winners.columns if name != key]
+
+    def net(tables: Sequence[DataFrame], *keys: str) -> DataFrame:
+        entries = reduce(DataFrame.union, [table.select(*keys, "n") for table in tables])
+        return entries.groupBy(*keys).agg(F.sum("n").alias("n")).where("n <> 0")
+
+    entered = winners.selectExpr("*", "1L AS n")
+    if number == 0:
+        return net([entered], *by), entered
+    ledgers = {release: output.read("ledger", release) for release in _ledgers_before(number)}
+    booked = Lookup(winners.select(key)).join_to(reduce(DataFrame.union, ledgers.values()), [key])
+    changes = Lookup(net([entered, booked.withColumn("n", -F.col("n"))], key, *by)).table
+    merged = [ledgers[release] for release in ledgers.keys() - _ledgers_before(number + 1)]
+    counts = net([changes, output.read("counts", number - 1)], *by)
+    return counts, net([changes, *merged], key, *by)
+
+
+def _ledgers_before(number: int) -> set[int]:
+    """The releases whose ledgers together cover all batches before this one."""
+    return {(number >> bit << bit) - 1 for bit in range(number.bit_length()) if number >> bit & 1}

@@ -3,11 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from cabinpulse.operators.models import LOGREG
+from cabinpulse.operators.training import fit_models
 from cabinpulse.operators.versions import upsert
 from cabinpulse.plans import cohorts, encoding, ingest, profiles, score_log, scorecards
 from cabinpulse.plans.experiments import by_frequency
-from cabinpulse.sources.tables import read_responses, read_table
+from cabinpulse.sources.tables import read_responses, read_stream, read_table
+from cabinpulse.streaming.state import current_versions
 from cabinpulse.survey import COHORTS, RATINGS
 
 
@@ -65,10 +69,40 @@ def test_a_cohort_is_filtered_and_pruned_at_the_scan(spark, tables, plan_of):
     assert not re.search("flight_distance|passenger_id", plan)
 
 
-def test_a_small_merge_does_not_shuffle_the_stored_table(spark, tables, plan_of):
-    stored = read_table(spark, tables("sf0.001"), "survey_responses")
-    feed = read_table(spark, tables("sf0.001"), "response_feed")
-    assert count(plan_of(upsert(stored, feed, "response_id", ["submitted_at"])), "Exchange") == 0
+@pytest.mark.usefixtures("low_limits")
+def test_a_merge_scans_and_shuffles_each_table_once(spark, tables, plan_of):
+    session, jobs = spark.newSession(), spark.sparkContext.statusTracker().getJobIdsForGroup
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = read_table(session, tables("sf0.001"), "survey_responses")
+    feed = read_table(session, tables("sf0.001"), "response_feed")
+    earlier_jobs = set(jobs())
+    plan = plan_of(upsert(stored, feed, "response_id", ["submitted_at"]))
+    assert (count(plan, "Scan parquet"), count(plan, "Exchange")) == (2, 2)
+    assert set(jobs()) <= earlier_jobs
+
+
+@pytest.mark.parametrize("n_odd_texts", [0, 200])
+def test_each_training_row_is_scanned_and_packed_once(spark, tables, plan_of, n_odd_texts):
+    odd = F.expr(f"if(response_id % 1000 < {n_odd_texts}, 'odd' || response_id % 1000, leg_room)")
+    responses = read_responses(spark, tables("sf0.001")).withColumn("leg_room", odd)
+    experiment = by_frequency(responses, COHORTS)
+    assert experiment.vocabulary.has_rare_codes == bool(n_odd_texts)
+    assert count(plan_of(experiment.test), "Scan parquet") == 1
+    with experiment.trainer() as trainer:
+        assert count(plan_of(trainer._packed), "Scan parquet") == 1
+        n_packed = trainer._packed.selectExpr("sum(n_rows)").first()[0]
+        shared = trainer.fit([LOGREG]).table.sort("cohort").collect()
+    apart = fit_models(experiment.train, RATINGS, [LOGREG]).table.sort("cohort").collect()
+    assert n_packed == apart[0].n_train
+    for once, per_cohort in zip(shared, apart, strict=True):
+        assert once.n_train == per_cohort.n_train
+        assert once.coefficients == pytest.approx(per_cohort.coefficients, abs=1e-9)
+
+
+def test_current_versions_are_found_without_python(spark, tables, plan_of):
+    feed = read_stream(spark, tables("sf0.001"), "response_feed")
+    plan = plan_of(current_versions(feed, "response_id", ["message_id"], ["route_id"]))
+    assert "StateStoreSave" in plan and not re.search("Python|Pandas|Arrow", plan)
 
 
 @pytest.mark.usefixtures("low_limits")

@@ -1,5 +1,8 @@
 """Streams that arrive in pieces, stop, crash and resume end where one batch run would."""
 
+import random
+from collections import Counter
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -8,9 +11,11 @@ from pyspark.errors import StreamingQueryException
 
 from cabinpulse.operators.bundles import ModelBundle
 from cabinpulse.sources.releases import Releases
+from cabinpulse.sources.scratch import small_table
 from cabinpulse.sources.tables import read_stream
 from cabinpulse.streaming import ingest, monitors, online, refresh
 from cabinpulse.streaming.monitors_sql import CURRENT_VERSIONS
+from cabinpulse.streaming.state import recount
 from cabinpulse.survey import RATINGS
 from tests import brute_force, made_up
 from tests.brute_force import Sample, by_cohort, on_scale
@@ -83,6 +88,28 @@ def test_nothing_is_lost_or_repeated(run_with_crashes, inbox, job):
     check(job, run_with_crashes(job), inbox.folder)
 
 
+def test_current_cohorts_survive_crashes_on_sparse_ids(run_with_crashes, inbox):
+    inbox.tables["response_feed"] = [
+        {**message, "response_id": message["response_id"] % 10**9 * 4096}
+        for message in inbox.tables["response_feed"]
+    ]
+    job = monitors.stream_current_cohorts
+    check(job, run_with_crashes(job), inbox.folder)
+
+
+def test_merged_ledgers_keep_the_counts_right(spark, tmp_path):
+    output, cells, draw = Releases(spark, tmp_path), {}, random.Random(0)
+    for number in range(6):
+        moves = {draw.randrange(30): draw.randrange(4) for _ in range(15)}
+        winners = small_table(spark, list(moves.items()), "id long, cell int")
+        counts, ledger = recount(winners, "id", output, number)
+        output.publish({"counts": counts, "ledger": ledger}, number)
+        cells |= moves
+        assert dict(output.read("counts").collect()) == Counter(cells.values())
+        if number == 3:
+            assert output.read("ledger").count() == len(cells)
+
+
 def test_a_running_query_publishes_after_every_batch(spark, inbox, tmp_path):
     output, settings = Releases(spark, tmp_path / "output"), spark.conf.getAll
     inbox.deliver()
@@ -120,6 +147,29 @@ def test_model_refresh_resumes_and_publishes_its_codes(spark, run_with_crashes,
     assert [{row.value: row.code for row in published[name]} for name in RATINGS] == sample.codes
 
 
+def test_a_backlog_costs_one_fit_and_only_current_versions_are_kept(
+    spark, inbox, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("cabinpulse.sources.tables.BATCH_BYTES_PER_CORE", 1)
+    output = Releases(spark, tmp_path / "output")
+    inbox.deliver()
+    inbox.deliver()
+    refresh.stream_model_refresh(spark, inbox.folder, output.folder)
+    assert output.latest() == 0
+
+    feed = read_stream(spark, inbox.folder, "response_feed", whole_backlog=True)
+    inbox.deliver()
+    query = refresh.start_model_refresh(feed, output, interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert_batch_model(output.read("coefficients", 1), inbox.folder)
+        assert not output.read("vocabulary", 1).isEmpty()
+    finally:
+        query.stop()
+    responses = {message["response_id"] for message in inbox.tables["response_feed"]}
+    assert output.read("versions", 1).count() == len(responses)
+
+
 def learnable(messages):
     distinct = {message["message_id"]: message for message in messages}.values()
     return {name: rows for name, rows in by_cohort(on_scale(distinct)).items() if rows}
@@ -140,7 +190,34 @@ def test_online_models_come_close_to_a_full_fit(spark, tables):
 
 def test_online_models_learn_each_message_once_and_survive_restarts(run_with_crashes, inbox):
     result = grouped(run_with_crashes(online.stream_online_drivers), "cohort")
-    sizes = {name: len(rows) for name, rows in learnable(inbox.tables["response_feed"]).items()}
+    feed = inbox.tables["response_feed"]
+    sizes = {name: len(rows) for name, rows in learnable(feed).items()}
     assert {name: sum(step.n_messages for step in steps) for name, steps in result.items()} == sizes
-    for steps in result.values():
-        assert [step.step for step in steps if step.accuracy is None] == [1]
+    for cohort, members in by_cohort(list({m["message_id"]: m for m in feed}.values())).items():
+        steps, n_complete = result[cohort], len(brute_force.complete(members))
+        assert sum(step.n_null_rating for step in steps) == len(members) - n_complete
+        assert sum(step.n_off_scale for step in steps) == n_complete - sizes[cohort]
+        taught = [step for step in steps if step.n_messages]
+        assert [step.step for step in taught if step.accuracy is None] == [min(taught).step]
+
+
+def test_online_steps_depend_on_neither_batches_nor_a_far_off_message(spark, tmp_path):
+    def steps_after(name, *batches):
+        for number, batch in enumerate(batches):
+            path = tmp_path / name / "response_feed.parquet" / f"part-{number}.parquet"
+            made_up.write_table(path, "response_feed", batch)
+            steps = online.stream_online_drivers(spark, tmp_path / name, tmp_path / f"{name}-out")
+        return [row.asDict() for row in steps.sort("day", "cohort").collect()]
+
+    start = datetime(2025, 1, 1)
+    feed = [
+        {**message, "message_id": place, "received_at": start + timedelta(minutes=20 * place)}
+        for place, message in enumerate(made_up.awkward()["response_feed"][:280])
+    ]
+    far_off = {**on_scale(feed)[0], "message_id": -1, "received_at": datetime(2026, 1, 1)}
+    at_once = steps_after("whole", [*feed, far_off])
+    in_pieces = steps_after("pieces", feed[:100], feed[100:110], feed[110:])
+    assert len({step["day"] for step in in_pieces}) == 4
+    assert {step["day"].year for step in at_once[len(in_pieces) :]} == {2026}
+    for piecewise, whole in zip(in_pieces, at_once):
+        assert piecewise == pytest.approx(whole, abs=1e-9)
