@@ -15,7 +15,7 @@ from cabinpulse.operators.cohorts import MEMBERSHIP, Cohorts
 from cabinpulse.operators.models import LOGREG
 from cabinpulse.plans.experiments import by_frequency, top_rank
 from cabinpulse.sources.releases import Releases
-from cabinpulse.sources.scratch import small_table
+from cabinpulse.sources.scratch import measured_checkpoint, small_table
 from cabinpulse.sources.tables import read_responses, read_table
 
 _TRIP = ("route_id", "customer_type", "travel_type", "travel_class", "flight_distance")
@@ -99,26 +99,34 @@ def rule_cohorts(rules: DataFrame) -> Iterator[Cohorts]:
 def rule_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size up the analysts' cohorts, and compare each one's satisfaction with everyone else's."""
     responses = read_responses(spark, data_dir)
-    n_all, n_all_satisfied = responses.selectExpr("count(*)", "count_if(label = 1)").first()
+    measures = ("n_rows", "n_satisfied", "n_passengers")
 
     def summarise(cohorts: Cohorts) -> DataFrame:
-        passengers = (
-            cohorts.tag(responses.where("passenger_id IS NOT NULL"))
+        # A passenger counts once, in every cohort that holds any of their responses.
+        own = "collect_list(struct(membership, n_rows, n_satisfied, 0L AS n_passengers))"
+        once = """struct(bit_or(membership) AS membership, 0L AS n_rows, 0L AS n_satisfied,
+                         bigint(passenger_id IS NOT NULL) AS n_passengers)"""
+        sums, totals = measured_checkpoint(
+            cohorts.tag(responses)
+            .groupBy("passenger_id", MEMBERSHIP)
+            .agg(F.expr("count(*) AS n_rows"), F.expr("count_if(label = 1) AS n_satisfied"))
             .groupBy("passenger_id")
-            .agg(F.bit_or(MEMBERSHIP).alias(MEMBERSHIP))
+            .agg(F.expr(f"inline(array_append({own}, {once}))"))
             .groupBy(MEMBERSHIP)
-            .agg(F.expr("count(*) AS n_passengers"))
+            .agg(*[F.sum(name).alias(name) for name in measures]),
+            n_rows=F.expr("coalesce(sum(n_rows), 0)"),
+            n_satisfied=F.expr("coalesce(sum(n_satisfied), 0)"),
         )
-        counts = cohorts.count(responses, n_satisfied=F.expr("label = 1"))
-        return counts.join(cohorts.roll_up(passengers), "cohort", "left").fillna(0)
+        others = "try_divide({n_satisfied} - n_satisfied, {n_rows} - n_rows)".format(**totals)
+        counts = cohorts.table(spark).join(cohorts.roll_up(sums), "cohort", "left").fillna(0)
+        return counts.selectExpr("*", "try_divide(n_satisfied, n_rows)", others)
 
     summaries = map(summarise, rule_cohorts(read_table(spark, data_dir, "cohort_rules")))
-    schema = "cohort string, n_rows bigint, n_satisfied bigint, n_passengers bigint"
-    return _stack(spark, summaries, schema).selectExpr(
-        "*",
-        "try_divide(n_satisfied, n_rows) AS satisfied_share",
-        f"try_divide({n_all_satisfied} - n_satisfied, {n_all} - n_rows) AS others_share",
+    schema = (
+        "cohort string, n_rows bigint, n_satisfied bigint, n_passengers bigint, "
+        "satisfied_share double, others_share double"
     )
+    return _stack(spark, summaries, schema)
 
 
 def rule_cohort_drivers(

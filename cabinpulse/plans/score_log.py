@@ -15,6 +15,7 @@ from cabinpulse.operators.cohorts import MEMBERSHIP
 from cabinpulse.operators.joins import salted_join
 from cabinpulse.operators.metrics import CELLS, HARD_AUC, RATES
 from cabinpulse.operators.versions import latest_versions
+from cabinpulse.sources.scratch import store
 from cabinpulse.sources.tables import read_responses, read_table
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -114,7 +115,7 @@ def cohort_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     members = survey.COHORTS.tag(read_responses(spark, data_dir))
     # Counting equal entries first leaves the join only rows that a salt can tell apart.
     matched = salted_join(
-        scores.groupBy("response_id", "scorer", "margin", "label").count(),
+        store(scores.groupBy("response_id", "scorer", "margin", "label").count(), "scores"),
         members.select("response_id", MEMBERSHIP),
         ["response_id"],
     )
