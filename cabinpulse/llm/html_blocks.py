@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import xxhash
 
@@ -51,6 +52,8 @@ IMPLIED_ENDS = {
 # A shorter list item or table cell is deleted only together with its whole list or table.
 MIN_ITEM_CHARS = 40
 MAX_LINK_SHARE = 0.7
+# A part of the page that is only guessed to be its article must hold this share of the text.
+MIN_ARTICLE_SHARE = 0.4
 
 _STATE_NAME = re.compile(r"(?:has|with|without|no|tag|category)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -64,20 +67,39 @@ class Block:
 
     text: str
     zone: int
+    is_title: bool
     subtree: int = 0
-
-    @property
-    def in_article(self) -> bool:
-        return self.zone == _ARTICLE
+    in_article: bool = False
 
 
 def page_blocks(html: str) -> list[Block]:
-    """The blocks of a page's ``article``, else of its ``main``, else of the whole page."""
+    """The blocks of a page's article, or all its blocks if nothing shows where the article is."""
     reader = _Reader()
-    reader.feed(html.removeprefix("﻿"))
+    reader.feed(html.removeprefix("\ufeff"))
     reader.close()
-    zone = max((block.zone for block in reader.blocks), default=_PAGE)
-    return [block for block in reader.blocks if block.zone == zone]
+    article = _find_article(reader.blocks, reader.titled)
+    for block in article:
+        block.in_article = True
+    return article or reader.blocks
+
+
+def _find_article(blocks: list[Block], titled: list[tuple[bool, slice]]) -> list[Block]:
+    """The first that applies: ``article`` elements with a headline, all ``article`` elements, the
+    innermost element around a headline with enough of the text, and ``main``."""
+    if found := [block for is_article, span in titled if is_article for block in blocks[span]]:
+        return found
+    ends = list(accumulate((len(block.text) for block in blocks), initial=0))
+    enough = MIN_ARTICLE_SHARE * ends[-1]
+    in_articles = sum(len(block.text) for block in blocks if block.zone == _ARTICLE)
+    if in_articles >= (enough if titled else 1):
+        return [block for block in blocks if block.zone == _ARTICLE or block.is_title]
+    has_main = any(block.zone == _MAIN for block in blocks)
+    main = [block for block in blocks if has_main and block.zone != _PAGE]
+    for _, span in titled:
+        is_part = 1 < span.stop - span.start < len(main or blocks)
+        if is_part and ends[span.stop] - ends[span.start] >= enough:
+            return blocks[span]
+    return main
 
 
 @dataclass(slots=True)
@@ -97,11 +119,16 @@ class _Element:
 
 
 class _Reader(HTMLParser):
-    """Hashes subtrees as their elements close, so that no tree is built or walked."""
+    """Hashes subtrees as their elements close, so that no tree is built or walked.
+
+    ``titled`` says of each element around a headline, inner ones first, whether it is an article
+    and which blocks it holds.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
+        self.titled: list[tuple[bool, slice]] = []
         self._elements = [_Element("", 0, _PAGE, False, 0, xxhash.xxh3_64())]
         self._open: list[tuple[str, bool]] = []
         self._n_open: Counter[str] = Counter()
@@ -127,7 +154,8 @@ class _Reader(HTMLParser):
             role = attributes.get("role") or tag
             zone = max(parent.zone, {"main": _MAIN, "article": _ARTICLE}.get(role, _PAGE))
             content = xxhash.xxh3_64(tag.encode(), seed=parent.place)
-            element = _Element(tag, content.intdigest(), zone, is_furniture, len(self.blocks), content)
+            place = content.intdigest()
+            element = _Element(tag, place, zone, is_furniture, len(self.blocks), content)
             element.has_title, element.holds_main = tag == "h1", role == "main"
             self._elements.append(element)
 
@@ -165,7 +193,7 @@ class _Reader(HTMLParser):
         self._text, self._link_chars, element = [], 0, self._elements[-1]
         is_menu = element.zone == _PAGE and link_chars > MAX_LINK_SHARE * len(text)
         if text and (element.tag == "h1" or not is_menu):
-            self.blocks.append(Block(text, element.zone))
+            self.blocks.append(Block(text, element.zone, element.tag == "h1"))
             element.unassigned.append(self.blocks[-1])
             element.content.update(text.encode() + b"\n")
             element.n_chars += len(text)
@@ -176,9 +204,16 @@ class _Reader(HTMLParser):
         # Some sites wrap the whole page in a form or in a layout class such as "sidebar-left".
         if element.is_furniture and not element.holds_main:
             del self.blocks[element.first_block :]
+            while self.titled and self.titled[-1][1].start >= element.first_block:
+                self.titled.pop()
             return
+        if element.has_title:
+            is_article = element.zone == _ARTICLE > parent.zone
+            self.titled.append((is_article, slice(element.first_block, len(self.blocks))))
         if element.tag in ITEMS and (element.n_chars < MIN_ITEM_CHARS or element.zone == _ARTICLE):
-            parent.unassigned += element.unassigned
+            few, many = sorted([parent.unassigned, element.unassigned], key=len)
+            many += few
+            parent.unassigned = many
         else:
             _assign(element)
         if element.n_chars:
