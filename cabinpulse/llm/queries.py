@@ -17,6 +17,7 @@ from cabinpulse.llm.quality_ranking import score_by_labels
 from cabinpulse.llm.repeated_spans import remove_repeated_spans
 from cabinpulse.llm.site_templates import extract_main_text
 from cabinpulse.llm.token_store import write_token_store
+from cabinpulse.llm.workspace import locate
 from cabinpulse.sources.releases import escape_glob
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -26,10 +27,22 @@ RECIPE = Recipe(weights=(5, 2, 1), budget_share=1.0, max_epochs=3)
 CLOSE_COPIES = Similarity(shingle_words=4, percent=85)
 HELD_OUT = "coalesce(crc32(string(doc_id)) % 4 = 2, false)"
 
+_SMALL_FILE_BYTES = 128 << 20
+_BYTES_PER_TASK = 1 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, with whatever columns it has."""
-    return spark.read.parquet(f"{escape_glob(str(data_dir))}/{name}.parquet")
+    """The table ``<data_dir>/<name>.parquet``, with whatever columns it has.
+
+    A single small file is usually one row group, which only one task can read. As work on texts
+    costs far more than moving them, its rows are dealt out to the cores.
+    """
+    table = spark.read.parquet(f"{escape_glob(str(data_dir))}/{name}.parquet")
+    file_system, path = locate(spark, f"{data_dir}/{name}.parquet")
+    status = file_system.getFileStatus(path)
+    n_tasks = min(status.getLen() // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    is_small_file = status.isFile() and status.getLen() <= _SMALL_FILE_BYTES
+    return table.repartition(n_tasks) if is_small_file and n_tasks > 1 else table
 
 
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:

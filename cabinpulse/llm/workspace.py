@@ -25,7 +25,7 @@ class Workspace:
         return self
 
     def __exit__(self, *failure) -> None:
-        file_system, path = _locate(self._spark, self._folder)
+        file_system, path = locate(self._spark, self._folder)
         file_system.delete(path, True)
 
     def store(self, table: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def write_table(table: DataFrame, folder: str) -> DataFrame:
 
 def full_uri(spark: SparkSession, location: str) -> str:
     """A location with the scheme and authority that Spark would assume for it."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
@@ -63,6 +63,7 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_FREE_SHUFFLES, before)
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
+    """Hadoop's file system and path for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
