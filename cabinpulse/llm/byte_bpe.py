@@ -9,16 +9,17 @@ from __future__ import annotations
 import base64
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
-from itertools import accumulate, chain
+from itertools import accumulate
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from cabinpulse.llm.batches import (
     ID_LISTS,
@@ -140,7 +141,8 @@ class Codec:
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self._sizes = {rank: len(token) for token, rank in self._ranks.items()}
         self._byte_ids = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._pattern = regex.compile(SPLIT_PATTERN)
+        # The regex package knows newer letters than tiktoken does, and would split them otherwise.
+        self._split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         self._phrases = EncodingCache(self._encode_phrases)
         self._pieces = EncodingCache(self._encode_pieces)
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
@@ -168,8 +170,8 @@ class Codec:
         return pa.array(list(map(b"".join, parts)), pa.binary(), mask=missing > 0)
 
     def _encode_phrases(self, phrases: pa.Array) -> pa.ListArray:
-        found = [self._pattern.findall(data.decode(errors="replace")) for data in as_bytes(phrases)]
-        pieces = pa.array(list(chain.from_iterable(found)), pa.string())
+        found = [self._split(data.decode(errors="replace")) for data in as_bytes(phrases)]
+        pieces = pa.array([piece for own in found for piece, _ in own], pa.string())
         return self._pieces.encode(pieces, offsets_of(list(map(len, found))))
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
