@@ -22,7 +22,7 @@ Tool = TypeVar("Tool")
 def per_worker(
     spark: SparkSession, build: Callable[[bytes], Tool], source: bytes
 ) -> Callable[[], Tool]:
-    """Broadcast a vocabulary file; the result gives tasks ``build(source)``, built once a worker."""
+    """Broadcast a vocabulary file; tasks get ``build(source)``, built once in each worker."""
     shared = spark.sparkContext.broadcast({"source": source})
 
     def tool() -> Tool:

@@ -20,6 +20,7 @@ from cabinpulse.llm.workspace import store_result
 from cabinpulse.operators.joins import Lookup
 
 TURNS = "array<struct<role: string, text: string>>"
+_OBJECT, _LIST = "map<string, variant>", "array<variant>"
 
 
 @dataclass(frozen=True)
@@ -57,10 +58,11 @@ class Messages:
 
     def read(self, record: Column) -> Column:
         def canonical(role: Column) -> Column:
-            return F.coalesce(*[F.when(role == old, new) for old, new in self.aliases.items()], role)
+            renamed = [F.when(role == old, new) for old, new in self.aliases.items()]
+            return F.coalesce(*renamed, role)
 
         return F.transform(
-            _get(record, self.path, "array<variant>"),
+            _get(record, self.path, _LIST),
             lambda item: _turn(let(_text(item, self.role), canonical), _text(item, self.text)),
         )
 
@@ -153,9 +155,9 @@ def _field_paths(record: Column, layouts: Layouts) -> Column:
 
             if depth == 0:
                 return F.array(path)
-            return F.concat(F.array(path), let(_get(entry["value"], "", "array<variant>"), deeper))
+            return F.concat(F.array(path), let(_get(entry["value"], "", _LIST), deeper))
 
-        fields = F.transform(objects, lambda one: F.map_entries(_get(one, "", "map<string,variant>")))
+        fields = F.transform(objects, lambda one: F.map_entries(_get(one, "", _OBJECT)))
         entries = F.flatten(F.array_compact(fields))
         return F.array_distinct(F.flatten(F.transform(entries, of_field)))
 
@@ -169,11 +171,11 @@ def _get(value: Column, path: str, kind: str) -> Column:
 
 
 def _text(value: Column, path: str) -> Column:
-    """The text at a path. ``a[].b`` joins the ``b`` of all items, or is ``a`` if that is no list."""
+    """The text at a path. ``a[].b`` joins each item's ``b``, or is ``a`` if that is no list."""
     head, is_list, rest = path.partition("[].")
     found = [_get(value, head, "string"), F.lit("")]
     if is_list:
-        parts = F.transform(_get(value, head, "array<variant>"), lambda item: _text(item, rest))
+        parts = F.transform(_get(value, head, _LIST), lambda item: _text(item, rest))
         found.insert(0, F.array_join(parts, ""))
     return F.coalesce(*found)
 

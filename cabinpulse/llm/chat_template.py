@@ -54,7 +54,7 @@ def format_chats(chats: DataFrame, trained_roles: Sequence[str] = ("assistant",)
 
 
 def audit_chats(formatted: DataFrame) -> DataFrame:
-    """Read the output of ``format_chats`` back, and give counts and digests to compare with its input.
+    """Read the output of ``format_chats`` back as counts and digests to compare with its input.
 
     Per ``conv_id``: ``n_turns``, ``turns_sha256`` (of role, line end, text, line end per turn),
     ``loss_chars`` and ``loss_sha256`` (of all text under the mask), and ``formatted_chars``.
@@ -113,8 +113,8 @@ def _running_sums(values: Column) -> Column:
     """Inclusive prefix sums by doubling, since appending to an array would take quadratic time."""
 
     def widen(sums: Column, power: Column) -> Column:
-        reach = F.pow(2, power).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        back = F.pow(2, power).cast("int")
+        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - back), F.lit(0)))
 
     def scan(start: Column) -> Column:
         powers = F.sequence(F.lit(0), F.log2(F.greatest(F.size(start), F.lit(1))).cast("int"))

@@ -13,7 +13,7 @@ LEAF_VECTORS = 512
 
 
 def unit_rows(vectors: pa.ListArray, length: int) -> np.ndarray:
-    """Usable vectors at unit norm, then cut or padded to one length, which only shortens distances."""
+    """Vectors at unit norm, then cut or padded to one length, which only shortens distances."""
     lengths, rows = vectors.value_lengths().to_numpy(), np.zeros((len(vectors), length))
     for own in np.unique(lengths):
         matrix = _matrix(vectors.filter(lengths == own))
@@ -73,8 +73,8 @@ class _Sequence:
         if len(longer) <= LEAF_VECTORS:
             return self._compare(a, b)
         low, high = longer[: len(longer) // 2], longer[len(longer) // 2 :]
-        halves = [(low, low), (low, high), (high, high)] if a == b else [(low, other), (high, other)]
-        for pair in halves:
+        pairs = [(low, low), (low, high), (high, high)] if a == b else [(low, other), (high, other)]
+        for pair in pairs:
             self._join(*pair)
 
     def _compare(self, a: range, b: range) -> None:

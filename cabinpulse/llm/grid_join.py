@@ -78,7 +78,7 @@ def near_duplicate_vectors(
 
 
 def _join(points: DataFrame, threshold: float, n_axes: int, workspace: Workspace) -> DataFrame:
-    """Per pair of blocks: each linked node ``a``, its ``n_links`` there and a node ``b`` it reaches."""
+    """Per pair of blocks: each linked node ``a``, its ``n_links`` and a node ``b`` it reaches."""
     # The margin keeps rounding errors from ever hiding a link.
     epsilon = math.sqrt(2 - 2 * threshold) + 1e-6
     axes = principal_axes(points, n_axes)
@@ -122,7 +122,7 @@ def principal_axes(points: DataFrame, n_axes: int) -> np.ndarray:
 def grid_blocks(
     points: DataFrame, axes: np.ndarray, epsilon: float, workspace: Workspace
 ) -> DataFrame:
-    """The points in grid order: ``block`` from 0, its ``points``, and their ``low`` and ``high``."""
+    """The points in grid order: ``block``, its ``points``, and their ``low`` and ``high``."""
     length, n_axes = axes.shape
 
     @F.arrow_udf("array<double>")
@@ -142,7 +142,7 @@ def grid_blocks(
 
 
 def close_block_pairs(blocks: DataFrame, epsilon: float) -> DataFrame:
-    """The blocks ``a`` <= ``b`` whose boxes are within epsilon, found from the whole sequence down."""
+    """The blocks ``a`` <= ``b`` whose boxes are within epsilon, found by splitting intervals."""
     n_blocks, n_axes = blocks.selectExpr("count(*)", "coalesce(max(size(low)), 1)").first()
     spans = [1]
     while spans[-1] * FAN_OUT < n_blocks:

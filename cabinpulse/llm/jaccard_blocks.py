@@ -1,4 +1,4 @@
-"""Comparing a bounded block of shingle sets inside one task: filter under each order, then verify."""
+"""Comparing a bounded block of shingle sets in a task: filter under each order, then verify."""
 
 from __future__ import annotations
 

@@ -127,7 +127,7 @@ def _memberships(docs: DataFrame) -> DataFrame:
 
 
 class _Join:
-    """The stored steps of one join. A ``node`` is a distinct text, and ``n`` the size of its set."""
+    """The stored steps of a join. A ``node`` is a distinct text, and ``n`` the size of its set."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity, workspace: Workspace):
         self._similarity = similarity
@@ -180,7 +180,7 @@ class _Join:
         return prefixes.selectExpr("shingle", "node", "n", "typicality", reach)
 
     def _neighbourhoods(self, prefixes: DataFrame) -> DataFrame:
-        """``pivot``, ``node`` and ``n``, such that any two texts that link have a pivot in common."""
+        """``pivot``, ``node`` and ``n``, such that any two texts that link share a pivot."""
         lists = self._store(
             prefixes.groupBy("shingle")
             .agg(

@@ -61,11 +61,11 @@ class Ranker:
 
 
 def fit_on_pairs(pairs: DataFrame, max_pairs: int = 2 * SAMPLE_ROWS_PER_LABEL) -> Ranker:
-    """Learn from the texts ``better`` and ``worse`` of at most ``max_pairs`` rows, chosen by hash."""
+    """Learn from the texts ``better`` and ``worse`` of at most ``max_pairs`` hash-chosen rows."""
     sides = [text_features(text_or_empty(side)).alias(side) for side in ("better", "worse")]
     measured = pairs.select(F.xxhash64("better", "worse").alias("draw"), *sides)
     sample = store_result(measured, "pair-features").orderBy("draw").limit(max_pairs).toArrow()
-    features = np.concatenate([_matrix(sample[side].combine_chunks()) for side in ("better", "worse")])
+    features = np.concatenate([_matrix(side.combine_chunks()) for side in sample.columns[1:]])
     return Ranker.fit(features, *np.arange(len(features)).reshape(2, len(sample)))
 
 

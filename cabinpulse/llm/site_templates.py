@@ -15,7 +15,7 @@ from cabinpulse.llm.html_blocks import page_blocks
 from cabinpulse.llm.workspace import Workspace, store_result
 from cabinpulse.operators.joins import Lookup
 
-_BLOCKS = pa.list_(pa.struct({"text": pa.string(), "subtree": pa.int64(), "in_article": pa.bool_()}))
+_BLOCK = pa.struct({"text": pa.string(), "subtree": pa.int64(), "in_article": pa.bool_()})
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?(?://)?(?:[^/?#@]*@)?(?i:www\.)?(\[[^\]]*\]|[^/?#:\s]*)"
 
 
@@ -60,7 +60,7 @@ def extract_main_text(
             for _, some in text_slices(batch):
                 found = (page_blocks(html.decode(errors="replace")) for html in as_bytes(some))
                 rows = [[(one.text, one.subtree, one.in_article) for one in own] for own in found]
-                yield pa.array(rows, _BLOCKS)
+                yield pa.array(rows, pa.list_(_BLOCK))
 
     host, blocks = host_of(F.col("url")), read_blocks(text_or_empty("html"))
     parsed = pages.select("page_id", "url", host.alias("host"), blocks.alias("blocks"))

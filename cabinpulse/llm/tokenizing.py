@@ -19,7 +19,7 @@ from cabinpulse.llm.batches import (
 )
 
 _WORDS_PER_CALL = 256
-_SPACING_PROBE = " It's  12\t345,\n\n(é ́a)\x0b!\x0c?\r\n中 文 "
+_SPACING_PROBE = " It's  12\t345,\n\n(é \u0301a)\x0b!\x0c?\r\n中 文 "
 
 
 class TextEncoder:

@@ -18,8 +18,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "  Two\twords\n",
-    "no break spaces\u0085stay\x1cinside   　  words  \n",
-    "Éé é İßΣ 中文 \U0001f600\U0001f600 \x00 nul",
+    "no\u00a0break\u2003spaces\u0085stay\x1cinside \u00a0 \u3000  words\u2028 \n",
+    "Éé e\u0301 İßΣ 中文 \U0001f600\U0001f600 \x00 nul",
     "it's they'll 12,345.6 <|endoftext|> a#b*c$ %&|<>   \n\n\n  end  ",
 ]
 

@@ -74,7 +74,7 @@ def test_each_layout_gives_its_turns(spark):
 
 
 def test_fingerprints_follow_paths_and_not_values_or_order(spark):
-    texts = ['{"a": 1, "b": [{"c": 1}]}', '{"b": [{"c": "x"}, {"c": 2}], "a": 2}', '{"b": {"c": 1}}']
+    texts = ['{"a": 1, "b": [{"c": 1}]}', '{"b": [{"c": "x"}, {}], "a": 2}', '{"b": {"c": 1}}']
     census = layout_census(records(spark, texts)).orderBy("n_records").collect()
     assert [(row.paths, row.n_records) for row in census] == [
         (["b", "b.c"], 1),
