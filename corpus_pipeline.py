@@ -20,7 +20,7 @@ from cabinpulse.llm.workspace import Workspace, store_result
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short (null and empty ones too), repetitive or of a bad source."""
+    """Drop documents that are null, empty or too short, repetitive, or of a bad source."""
     return drop_rejected(docs, host="source")
 
 
@@ -40,7 +40,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``source``, ``token_ids`` and ``n_tokens`` of each row; a null text has no ids."""
+    """``doc_id``, ``source``, ``token_ids`` and ``n_tokens`` per row; a null text has no ids."""
     encoded = byte_bpe.encode(docs.select("doc_id", "source", "text"), tokenizer_path(BYTE_RANKS))
     return encoded.drop("text").withColumn("n_tokens", F.size("token_ids").cast("long"))
 
