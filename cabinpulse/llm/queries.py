@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinpulse.llm import byte_bpe
+from cabinpulse.llm.chat_layouts import gather_turns
+from cabinpulse.llm.chat_template import format_chats
 from cabinpulse.llm.columns import single_spaced, text_or_empty
 from cabinpulse.llm.fair_mixing import Mix, Recipe
 from cabinpulse.llm.grid_join import near_duplicate_vectors
@@ -103,6 +105,12 @@ def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_documents(read_corpus_table(spark, data_dir)).drop("key")
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text with a loss mask."""
+    turns = gather_turns(read_corpus_table(spark, data_dir, "conversations"))
+    return format_chats(turns).drop("turns")
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
@@ -118,3 +126,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = remove_repeated_spans(read_corpus_table(spark, data_dir).select("doc_id", "text"))
     kept = F.sha2(single_spaced(text_or_empty()), 256)
     return cut.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        page_main_text,
+        host_quality_rules,
+        pairwise_quality,
+        jaccard_groups,
+        embedding_groups,
+        repeated_passages,
+        fair_queue_mix,
+        formatted_conversations,
+        bpe_round_trip,
+        indexed_token_shards,
+    )
+}

@@ -54,13 +54,18 @@ def full_uri(spark: SparkSession, location: str) -> str:
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Otherwise the shuffles of all steps fill the disks until the JVM collects its garbage."""
-    before = spark.conf.get(_FREE_SHUFFLES)
+    """By default, the shuffles of all steps fill the disks until the JVM collects its garbage.
+
+    A session that has made its own choice keeps it.
+    """
+    if spark.conf.get(_FREE_SHUFFLES, None) is not None:
+        yield
+        return
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        spark.conf.unset(_FREE_SHUFFLES)
 
 
 def locate(spark: SparkSession, location: str):

@@ -3,6 +3,7 @@
 import random
 import re
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -57,5 +58,12 @@ def given_rows(folder, table="documents", columns=("doc_id", "text", "source")):
     return list(zip(*rows.to_pydict().values()))
 
 
+def sql_rows(folder, statement):
+    with duckdb.connect() as connection:
+        for table in ("documents", "embeddings"):
+            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        return in_any_order(connection.execute(statement).fetchall())
+
+
 def in_any_order(rows):
     return sorted(map(tuple, rows), key=repr)

@@ -5,13 +5,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cabinpulse.llm import grid_blocks, grid_join, queries
+from cabinpulse.llm import grid_blocks, grid_join, queries, queries_sql
 from cabinpulse.llm.grid_join import close_block_pairs, near_duplicate_vectors, principal_axes
 from cabinpulse.llm.workspace import Workspace
 from cabinpulse.sources.scratch import small_table
 from tests.comparing import rows_of
 from tests.llm.brute_force import smallest_reachable
-from tests.llm.corpora import given_rows, in_any_order, with_clashing_columns
+from tests.llm.corpora import given_rows, in_any_order, sql_rows, with_clashing_columns
 
 
 def embeddings(spark, rows):
@@ -54,6 +54,7 @@ def small_blocks(monkeypatch):
 def test_query_on_given_embeddings(spark, tables):
     rows = given_rows(tables("sf0.01"), "embeddings", ["vec_id", "embedding"])
     assert rows_of(queries.embedding_groups(spark, tables("sf0.01"))) == all_pairs(rows, 0.9)
+    assert sql_rows(tables("sf0.01"), queries_sql.EMBEDDING_GROUPS) == all_pairs(rows, 0.9)
 
 
 def test_many_levels_with_copies_and_a_dense_cluster(spark, small_blocks, many_tasks):

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from cabinpulse.llm import jaccard_join, queries
+from cabinpulse.llm import jaccard_join, queries, queries_sql
 from cabinpulse.llm.components import label_components
 from cabinpulse.llm.jaccard_blocks import ShingleBlock
 from cabinpulse.llm.jaccard_join import (
@@ -19,7 +19,7 @@ from cabinpulse.llm.workspace import Workspace
 from cabinpulse.sources.scratch import small_table
 from tests.comparing import rows_of
 from tests.llm import brute_force
-from tests.llm.corpora import documents, given_rows, in_any_order, odd_rows, prose
+from tests.llm.corpora import documents, given_rows, in_any_order, odd_rows, prose, sql_rows
 
 RESULT = ["doc_id", "n_shingles", "component_id"]
 
@@ -44,6 +44,7 @@ def near_copies():
 def test_query_on_given_documents(spark, tables):
     expected = brute_force.similarity_groups(given_rows(tables("sf0.001")), 4, 85)
     assert rows_of(queries.jaccard_groups(spark, tables("sf0.001"))) == in_any_order(expected)
+    assert sql_rows(tables("sf0.001"), queries_sql.JACCARD_GROUPS) == in_any_order(expected)
 
 
 def test_groups_that_outgrow_a_block(spark, many_tasks, monkeypatch):
