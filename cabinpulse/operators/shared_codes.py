@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cabinpulse.functions.text import quoted
+from cabinpulse.functions.text import literal, quoted
 from cabinpulse.operators.cohorts import MEMBERSHIP, Cohorts
 from cabinpulse.operators.vocabulary import Vocabulary
 
@@ -59,13 +59,10 @@ class SharedCodes:
             f"coalesce(get(from_json('{of_text}', 'array<bigint>'), _numbers[{position}]), 0)"
             for position, of_text in enumerate(masks)
         )
-        per_cohort = [
-            F.struct(F.lit(cohort).alias("cohort"), F.lit(bit).cast("long").alias("_bit"))
-            for cohort, bit in bits.items()
-        ]
-        own = F.filter(F.array(*per_cohort), lambda one: one["_bit"].bitwiseAND(F.col(MEMBERSHIP)) > 0)
-        copies = F.when(F.expr(f"{known_to} & {MEMBERSHIP} <> {MEMBERSHIP}"), own)
-        copied = tagged.withColumn("_numbers", F.array(*numbers)).select("*", F.inline_outer(copies))
+        cohorts = ", ".join(f"struct({literal(c)} cohort, {bit}L _bit)" for c, bit in bits.items())
+        own = f"filter(array({cohorts}), one -> one._bit & {MEMBERSHIP} > 0)"
+        copies = f"inline_outer(if({known_to} & {MEMBERSHIP} = {MEMBERSHIP}, NULL, {own}))"
+        copied = tagged.withColumn("_numbers", F.array(*numbers)).selectExpr("*", copies)
         coded = self._vocabulary.encode(copied, self._key, suffix="", data_type="bigint")
         chosen = {
             feature: F.expr(f"if(_bit IS NULL, _numbers[{position}], {quoted(feature)})")
@@ -74,7 +71,7 @@ class SharedCodes:
         return coded.withColumns({**chosen, MEMBERSHIP: F.expr(f"coalesce(-_bit, {MEMBERSHIP})")})
 
     def deal(self, packed: DataFrame) -> DataFrame:
-        """Repeat blocks whose ``group`` is a membership for each cohort, which becomes the group."""
+        """Repeat blocks whose ``group`` is a membership for each cohort, the new ``group``."""
         marked = packed.selectExpr(
             "* EXCEPT (group)", f"abs(group) AS {MEMBERSHIP}", "group > 0 AS is_shared"
         )
@@ -82,7 +79,7 @@ class SharedCodes:
 
     @cached_property
     def _entries(self) -> list[Row]:
-        """The head of the vocabulary, with texts in hex because ``find_in_set`` splits at commas."""
+        """The head of the vocabulary, with texts in hex as ``find_in_set`` splits at commas."""
         head = self._vocabulary.table.where(f"code < {SHARED_TEXTS}")
         entries = head.selectExpr("cohort", "feature", "hex(string(value)) AS text", "n", "code")
         return entries.where("length(text) <= 128").collect()
@@ -93,6 +90,6 @@ class SharedCodes:
         for _, feature, text, n, _ in self._entries:
             counts[feature][text] += n
         return {
-            feature: {text: number for number, (text, _) in enumerate(own.most_common(SHARED_TEXTS))}
+            feature: {text: place for place, (text, _) in enumerate(own.most_common(SHARED_TEXTS))}
             for feature, own in counts.items()
         }

@@ -60,7 +60,7 @@ def test_scorers_are_compared_by_their_latest_entries(run):
 def test_scorecards_weigh_frequency_codes(run):
     answers = ["5", "5", "1", None]
     responses = [response(n, route_id=8, leg_room=text) for n, text in enumerate(answers)]
-    terms = [{"feature": "leg_room_indexed", "weight": 0.25}, {"feature": "leg_room", "weight": 0.5}]
+    terms = [("leg_room_indexed", 0.25), ("leg_room", 0.5)]
     card = {"scorecard_id": 1, "route_id": 8, "kind": "logreg", "intercept": 0.0, "terms": terms}
     result = run(scorecards.scorecard_predict, survey_responses=responses, scorecards=[card])
     assert rows_of(result) == [
