@@ -50,11 +50,13 @@ class Ranker:
         return cls(knots, _newton((terms[better] - terms[worse]) / scale) / scale)
 
     def strength(self, features: Column) -> Column:
-        """The strength of a column of ``text_features``."""
+        """The strength of a column of ``text_features``. A text without words has the least."""
 
         @F.arrow_udf("double")
         def bradley_terry(rows: pa.Array) -> pa.Array:
-            strengths = (_terms(_matrix(rows), self.knots) * self.weights).sum(axis=1)
+            matrix = _matrix(rows)
+            strengths = (_terms(matrix, self.knots) * self.weights).sum(axis=1)
+            strengths[~matrix.any(axis=1)] = -np.inf
             return pa.array(strengths.clip(-_MAX_STRENGTH, _MAX_STRENGTH))
 
         return bradley_terry(features)
@@ -84,14 +86,15 @@ def score_by_labels(
     """Learn from ``labels`` (``doc_id`` and ``quality``, where 1 beats 0) and score every row.
 
     The ranker is fitted on pairs among at most ``rows_per_label`` documents of each label, chosen
-    by hash. The cut is the ``reject_share`` quantile of all strengths, by default the quantile
+    by hash. The cut is the ``reject_share`` quantile of the strengths, by default the quantile
     that agrees with most labels. Returns ``doc_id``, ``score`` (0 to 1, and ``PASS_SCORE`` at the
     cut), ``predicted`` (1 from there on) and ``strength``.
 
-    Only the text enters a score, so equal texts tie and are on the same side of the cut; null is
-    the empty text. Labels other than 0 and 1, and those of null ids or that contradict each other,
-    are ignored. Without both labels all texts tie, and they pass unless the labels are all 0.
-    Repeated rows are each scored, an empty table gives no rows, and other columns are ignored.
+    Only the text enters a score, so equal texts tie and are on the same side of the cut. Null and
+    wordless texts score lowest and never pass. Their labels are ignored, as are labels other than
+    0 and 1, of null ids, or that contradict each other. Without both labels all other texts tie,
+    and they pass unless the labels are all 0. Repeated rows are each scored, an empty table gives
+    no rows, and other columns are ignored.
     """
     agreed = (
         labels.selectExpr("doc_id", "quality")
@@ -102,6 +105,7 @@ def score_by_labels(
     measured = docs.select("doc_id", text_features(text_or_empty()).alias("features"))
     with Workspace(docs.sparkSession, "quality-ranking") as workspace:
         rows = salted_join(workspace.store(measured), agreed, ["doc_id"], "left")
+        rows = rows.withColumn("label", F.expr("if(array_max(features) > 0, label, NULL)"))
         rows = workspace.store(rows.withColumn("draw", F.xxhash64("doc_id", "features")))
         good, bad = (_sample(rows.where(f"label = {label}"), rows_per_label) for label in (1, 0))
         n_pairs = PAIRS_PER_ROW * max(len(good), len(bad)) if len(good) and len(bad) else 0
@@ -120,8 +124,9 @@ def _score(rows: DataFrame, ranker: Ranker, reject_share: float | None) -> DataF
 
 
 def _cut(strengths: DataFrame, reject_share: float | None) -> float:
-    """The strength at a quantile, from a histogram of all rows. It lies between occupied bins."""
-    histogram = strengths.groupBy(F.floor(F.col("strength") * _BINS_PER_UNIT).alias("bin")).agg(
+    """The strength at a quantile of all texts with words, between two bins of their histogram."""
+    ranked = strengths.where(F.col("strength") > -_MAX_STRENGTH)
+    histogram = ranked.groupBy(F.floor(F.col("strength") * _BINS_PER_UNIT).alias("bin")).agg(
         F.count("*"), F.expr("count_if(label = 0) - count_if(label = 1)")
     )
     bins, sizes, gains = (part.to_numpy() for part in histogram.toArrow().sort_by("bin").columns)

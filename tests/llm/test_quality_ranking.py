@@ -57,7 +57,7 @@ def test_odd_rows_and_labels_and_a_bounded_sample(spark):
     assert first.count() == first.where("score BETWEEN 0 AND 1").count() == len(rows)
     scored = {row.doc_id: row for row in first.collect()}
     assert [scored[n].predicted for n in range(80)] == [int(n % 4 > 0) for n in range(80)]
-    assert scored[1000].score == scored[1001].score
+    assert scored[1000].score == scored[1001].score == scored[1002].score < 1e-9
 
 
 @pytest.mark.parametrize(("known", "verdict"), [([], 1), ([(1, 1)], 1), ([(1, 0)], 0)])
