@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabinpulse.llm.batches import (
@@ -32,7 +32,7 @@ from cabinpulse.llm.batches import (
 from cabinpulse.llm.columns import digest, keyed_rows, let, row_key, text_or_empty, unpack_rows
 from cabinpulse.llm.repeat_screen import STRETCH_WINDOWS, suspect_stretches
 from cabinpulse.llm.workspace import Workspace, store_result
-from cabinpulse.operators.joins import salted_join
+from cabinpulse.operators.joins import Lookup, salted_join
 
 WINDOW_WORDS = 35
 
@@ -78,10 +78,10 @@ def find_repeated_spans(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame
         )
         kmers = workspace.store(_kmers(stretches, width))
         paths = compact_paths(workspace.store(repeated_edges(kmers)), workspace)
-        spans = salted_join(_occurrences(kmers), workspace.store(paths), ["edge"])
+        spans = Lookup(workspace.store(paths)).join_to(_occurrences(kmers), ["edge"])
         verified = workspace.store(_verified(spans, stretches, width, workspace))
         in_rows = salted_join(placed.drop("text"), verified, ["digest"]).selectExpr(
-            "key", "transform(spans, span -> array(start + span.first, start + span.stop)) AS spans"
+            "key", "transform(spans, span -> array(start + span[0], start + span[1])) AS spans"
         )
         by_row = in_rows.groupBy("key").agg(F.flatten(F.collect_set("spans")).alias("spans"))
         return store_result(by_row, "repeated-spans")
@@ -151,15 +151,15 @@ def _occurrences(kmers: DataFrame, *more: str) -> DataFrame:
 def _verified(
     spans: DataFrame, stretches: DataFrame, width: int, workspace: Workspace
 ) -> DataFrame:
-    """Per stretch, its ``digest`` and those ``spans`` whose very words occur more than once."""
+    """Per stretch, its ``digest`` and the union of those ``spans`` whose very words recur."""
     first = (F.col("coordinate") % STRETCH_WINDOWS).cast("int")
     span = F.struct(first.alias("first"), (first + F.col("n_edges") + width - 1).alias("stop"))
     by_stretch = spans.groupBy(F.expr(f"coordinate div {STRETCH_WINDOWS} AS stretch")).agg(
         F.collect_list(span).alias("spans")
     )
 
-    def read_back(words):
-        def with_digest(span):
+    def read_back(words: Column) -> Column:
+        def with_digest(span: Column) -> Column:
             own = F.slice(words, span["first"] + 1, span["stop"] - span["first"])
             return F.struct(span.alias("span"), digest(F.array_join(own, " ")).alias("words"))
 
@@ -170,7 +170,19 @@ def _verified(
     counts = read.groupBy("words").agg(F.sum("copies").alias("n"))
     refuted = workspace.store(counts.where("n = 1"))
     confirmed = salted_join(read, refuted, ["words"], "left").where("n IS NULL")
-    return confirmed.groupBy("digest").agg(F.collect_list("span").alias("spans"))
+    in_order = F.sort_array(F.collect_list("span"))
+    return confirmed.groupBy("digest").agg(let(in_order, _union).alias("spans"))
+
+
+def _union(spans: Column) -> Column:
+    """Merge spans that touch. Paths share no edge, so their starts and stops rise together."""
+    opening = F.filter(spans, lambda own, at: ~_touch(F.get(spans, at - 1), own))
+    closing = F.filter(spans, lambda own, at: ~_touch(own, F.get(spans, at + 1)))
+    return F.zip_with(opening["first"], closing["stop"], lambda first, stop: F.array(first, stop))
+
+
+def _touch(earlier: Column, later: Column) -> Column:
+    return (earlier["stop"] >= later["first"]).eqNullSafe(True)
 
 
 def _cut_rows(docs: DataFrame, width: int) -> DataFrame:
@@ -182,7 +194,8 @@ def _cut_rows(docs: DataFrame, width: int) -> DataFrame:
         fields = {"text": pa.binary(), "n_words": pa.int64(), "n_removed": pa.int64()}
         return pa.array(rows, pa.struct(fields))
 
-    rows = keyed_rows(docs, row_key("doc_id")).join(find_repeated_spans(docs, width), "key", "left")
+    spans = Lookup(find_repeated_spans(docs, width))
+    rows = spans.join_to(keyed_rows(docs, row_key("doc_id")), ["key"], "left")
     # Marked this way, the function is not run a second time for a filter on its result.
     cut = cut_spans.asNondeterministic()(text_or_empty("row.text"), F.flatten("spans"))
     return rows.select("row", cut.alias("cut")).selectExpr(
