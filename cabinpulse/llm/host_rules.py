@@ -67,7 +67,7 @@ def drop_rejected(docs: DataFrame, host: str = "source", rules: Rules = Rules())
     """The rows that ``judge_documents`` keeps, with all their columns and as often as they came."""
     rejected = judge_documents(docs, host, rules).where(~F.col("kept")).select("key").distinct()
     rows = keyed_rows(docs, row_key("doc_id", host))
-    return rows.join(store_result(rejected, "rejected-keys"), "key", "left_anti").select("row.*")
+    return Lookup(rejected).join_to(rows, ["key"], "left_anti").select("row.*")
 
 
 def host_verdicts(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:

@@ -80,7 +80,7 @@ def test_rates_shrink_by_the_moment_estimate(spark):
     assert [row.host for row in verdicts.collect() if row.host_failed] == ["c"]
 
 
-def test_filter_keeps_repeated_rows_and_null_ids(spark):
+def test_filter_keeps_repeated_rows_and_null_ids(spark, many_tasks):
     kept = drop_rejected(documents(spark, odd_rows())).select("doc_id", "text")
     assert rows_of(kept) == in_any_order(row for row in odd_rows() if not measure(*row)[-1])
 
