@@ -108,7 +108,8 @@ def stream_vocabulary(
 ) -> DataFrame:
     """Keep the ratings' frequency vocabulary current as messages arrive."""
     output = Releases(spark, output_dir)
-    start_vocabulary(read_stream(spark, data_dir, "response_feed"), output).awaitTermination()
+    feed = read_stream(spark, data_dir, "response_feed", whole_backlog=True)
+    start_vocabulary(feed, output).awaitTermination()
     return output.read("vocabulary")
 
 
