@@ -121,23 +121,14 @@ class TokenStore:
 
     def __init__(self, folder: str, spark: SparkSession | None = None):
         self.folder = str(folder).rstrip("/")
-        self._files = _Files(full_uri(spark, self.folder) if spark else self.folder)
-        with self._files.open(_MANIFEST) as file:
-            manifest = json.loads(file.read())
-        self._id_type = np.dtype(manifest["id_type"])
-        self._n_parts = manifest["n_index_parts"]
-        self._index_files = dict(manifest["index"])
-        self._shard_files = {shard: name for shard, name, _ in manifest["shards"]}
-        starts = offsets_of([n_tokens for *_, n_tokens in manifest["shards"]]).tolist()
-        self._shard_starts = dict(zip(self._shard_files, starts))
-        self._hashes: dict[int, tuple[PerfectHash, int]] = {}
+        self._reader = _Reader(_Files(full_uri(spark, self.folder) if spark else self.folder))
 
     def get(self, doc_id: int | None, occurrence: int = 0) -> np.ndarray | None:
         """One document's ids, or None. Once its index file's hash is loaded, this is two reads."""
         key = hashlib.md5(f"{'' if doc_id is None else doc_id}:{occurrence}".encode()).digest()
-        part = int.from_bytes(key[:4], "big") % self._n_parts
-        _, entries = self._locate(part, _key_words([key]))
-        return self._load(entries["shard"][0], entries) if len(entries) else None
+        part = int.from_bytes(key[:4], "big") % self._reader.n_parts
+        _, entries = self._reader.locate(part, _key_words([key]))
+        return self._reader.load(entries["shard"][0], entries) if len(entries) else None
 
     def read(self, spark: SparkSession, packed: bool = False) -> DataFrame:
         """``fetch`` for every key of the store."""
@@ -151,10 +142,11 @@ class TokenStore:
         and ``token_ids``, which with ``packed`` are little-endian unsigned 32-bit integers. A key
         that is not in the store gives no row.
         """
+        reader = self._reader
 
         def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part, rows in _runs_of(batches, "part"):
-                found, entries = self._locate(part, _key_words(as_bytes(rows["key"])))
+                found, entries = reader.locate(part, _key_words(as_bytes(rows["key"])))
                 columns = {name: rows[name].filter(found) for name in ("doc_id", "occurrence")}
                 yield pa.record_batch(columns | {name: entries[name] for name in ENTRY.names[1:]})
 
@@ -162,12 +154,12 @@ class TokenStore:
             for shard, run in _runs_of(batches, "shard"):
                 for rows in map(run.__getitem__, slices(run["n_tokens"].to_numpy())):
                     places = {name: rows[name].to_numpy() for name in ("offset", "n_tokens")}
-                    stream = self._load(shard, places).astype(np.int32)
+                    stream = reader.load(shard, places).astype(np.int32)
                     ids = list_array(stream, offsets_of(places["n_tokens"]))
                     columns = {
                         "doc_id": rows["doc_id"],
                         "occurrence": rows["occurrence"],
-                        "start": self._shard_starts[shard] + places["offset"],
+                        "start": reader.shard_starts[shard] + places["offset"],
                         "n_tokens": places["n_tokens"].astype(np.int64),
                         "token_ids": pack_ids(ids) if packed else ids,
                     }
@@ -178,7 +170,7 @@ class TokenStore:
         key = "doc_id long, occurrence long"
         ids_type = "binary" if packed else "array<int>"
         return (
-            _with_hashed_key(wanted.toDF("doc_id", "occurrence").distinct(), self._n_parts)
+            _with_hashed_key(wanted.toDF("doc_id", "occurrence").distinct(), reader.n_parts)
             .repartition("part")
             .sortWithinPartitions("part")
             .mapInArrow(locate, f"{key}, offset long, shard int, n_tokens int")
@@ -187,7 +179,23 @@ class TokenStore:
             .mapInArrow(load, f"{key}, start long, n_tokens long, token_ids {ids_type}")
         )
 
-    def _locate(self, part: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+
+class _Reader:
+    """The index and shards of one store. It travels with tasks, and knows nothing of Spark."""
+
+    def __init__(self, files: _Files):
+        self._files = files
+        with files.open(_MANIFEST) as file:
+            manifest = json.loads(file.read())
+        self.n_parts = manifest["n_index_parts"]
+        self._id_type = np.dtype(manifest["id_type"])
+        self._index_files = dict(manifest["index"])
+        self._shard_files = {shard: name for shard, name, _ in manifest["shards"]}
+        starts = offsets_of([n_tokens for *_, n_tokens in manifest["shards"]]).tolist()
+        self.shard_starts = dict(zip(self._shard_files, starts))
+        self._hashes: dict[int, tuple[PerfectHash, int]] = {}
+
+    def locate(self, part: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which keys of one index file are known, and the entries of those."""
         if part not in self._index_files:
             return np.zeros(len(keys), bool), np.empty(0, ENTRY)
@@ -202,7 +210,7 @@ class TokenStore:
         found = entries["fingerprint"] == keys[:, 1]
         return found, entries[found]
 
-    def _load(self, shard: int, places) -> np.ndarray:
+    def load(self, shard: int, places) -> np.ndarray:
         """The ids at each ``offset`` and ``n_tokens``. Adjacent documents take one read."""
         starts, stops = places["offset"], places["offset"] + places["n_tokens"]
         gap = starts[1:] != stops[:-1]
