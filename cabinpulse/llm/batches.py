@@ -50,6 +50,8 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
     texts = texts.fill_null("")
     for rows in slices(pc.binary_length(texts).to_numpy()):
         yield rows, texts[rows].cast(pa.string())
+    # Spark keeps idle workers alive, and they would hold on to their peak memory.
+    pa.default_memory_pool().release_unused()
 
 
 def as_bytes(texts: pa.Array) -> np.ndarray:

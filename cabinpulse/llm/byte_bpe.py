@@ -39,7 +39,7 @@ from cabinpulse.llm.columns import text_or_empty
 # The split pattern that goes with the rank files.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WINDOW_BYTES = 64
-ROWS_PER_QUERY = 500_000
+ROWS_PER_QUERY = 100_000
 
 MERGE_TABLE = """
     CREATE TABLE merges AS
