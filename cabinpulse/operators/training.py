@@ -227,16 +227,15 @@ class Trainer:
         for number, (group, recipe, fit) in running.items():
             fits[group].append((number, recipe, fit))
         add_up = partial(blocks.add_up, fits=fits, codes=self._codes)
-        sums = (
-            _of_groups(self._blocks, list(fits))
-            .coalesce(_PASS_TASKS_PER_SLOT * task_count(self._spark))
-            .mapInArrow(add_up, "fit int, entry int, sum double")
-            .groupBy("fit", "entry")
-            .agg(F.expr("sum(sum) AS sum"))
-            .toArrow()
-            .sort_by([("fit", "ascending"), ("entry", "ascending")])
-        )
-        vectors = sums["sum"].to_numpy().reshape(len(running), -1)
+        n_tasks = _PASS_TASKS_PER_SLOT * task_count(self._spark)
+        parts = _of_groups(self._blocks, list(fits)).coalesce(n_tasks)
+        parts = parts.mapInArrow(add_up, "fit int, entry int, sum double")
+        # A few tasks' sums are no more than a wave's totals, and are collected without a shuffle.
+        if n_tasks * len(running) > MODELS_PER_WAVE:
+            parts = parts.groupBy("fit", "entry").agg(F.expr("sum(sum) AS sum"))
+        sums = parts.toArrow().group_by(["fit", "entry"], use_threads=False)
+        sums = sums.aggregate([("sum", "sum")]).sort_by([(key, "ascending") for key in sums.keys])
+        vectors = sums["sum_sum"].to_numpy().reshape(len(running), -1)
         return {number: Totals(vector) for number, vector in zip(sorted(running), vectors)}
 
 
