@@ -15,11 +15,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabinpulse.llm.columns import let, unpack_rows
+from cabinpulse.llm.columns import let, text_or_empty, unpack_rows
 from cabinpulse.llm.workspace import store_result
 from cabinpulse.operators.joins import Lookup
 
 TURNS = "array<struct<role: string, text: string>>"
+TURN_ORDER = ("unnumbered", "turn", "role", "text")
 _OBJECT, _LIST = "map<string, variant>", "array<variant>"
 
 
@@ -125,16 +126,25 @@ def layout_census(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
     return shapes.select(F.xxhash64("paths").alias("fingerprint"), "*", layout.alias("layout"))
 
 
+def turn_rows(rows: DataFrame) -> DataFrame:
+    """``conv_id`` and the ``TURN_ORDER`` of a table of ``conv_id``, ``turn``, ``role``, ``text``.
+
+    Null roles and texts are empty. Turns without a number come last, equal numbers go by role and
+    text, and repeated rows are all kept. Other columns are ignored.
+    """
+    texts = [text_or_empty(name).alias(name) for name in ("role", "text")]
+    return rows.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", *texts)
+
+
 def gather_turns(rows: DataFrame) -> DataFrame:
-    """``conv_id`` and ``turns`` from a table of ``conv_id``, ``turn``, ``role`` and ``text``.
+    """``conv_id`` and ``turns`` of each conversation in ``turn_rows``; null ids form one of them.
 
-    A conversation is one training example and becomes one row. Null roles and texts are empty.
-    Turns without a number come last, equal numbers go by role and text, and repeated rows are all
-    kept. Rows with a null id form one conversation. Other columns are ignored.
+    A conversation is one training example and becomes one row, as a document is. For those that
+    outgrow a row, ``format_turn_rows`` gives the same output without gathering anything.
     """
-    item = "struct(turn IS NULL AS last, turn, coalesce(role, '') role, coalesce(text, '') text)"
-    turns = f"transform(sort_array(collect_list({item})), own -> struct(own.role, own.text))"
-    return rows.groupBy("conv_id").agg(F.expr(turns).cast(TURNS).alias("turns"))
+    in_order = F.sort_array(F.collect_list(F.struct(*TURN_ORDER)))
+    turns = F.transform(in_order, lambda own: _turn(own["role"], own["text"]))
+    return turn_rows(rows).groupBy("conv_id").agg(turns.cast(TURNS).alias("turns"))
 
 
 def _parsed(name: str = "record") -> Column:

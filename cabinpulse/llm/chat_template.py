@@ -13,7 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabinpulse.llm.chat_layouts import TURN_ORDER, turn_rows
 from cabinpulse.llm.columns import let
+from cabinpulse.llm.prefix_sums import with_total_before
+from cabinpulse.llm.workspace import Workspace, store_result
 
 OPEN, SEPARATOR, CLOSE = "### ", ": ", "</turn>\n"
 # The control strings, in the order of their digits. Only a role needs the last one escaped.
@@ -53,6 +56,22 @@ def format_chats(chats: DataFrame, trained_roles: Sequence[str] = ("assistant",)
     return chats.withColumns({"formatted": formatted, "loss_mask": let(parts, mask)})
 
 
+def format_turn_rows(rows: DataFrame, trained_roles: Sequence[str] = ("assistant",)) -> DataFrame:
+    """``format_chats`` for each of the ``turn_rows`` by itself, for conversations of any size.
+
+    Returns ``conv_id``, ``turn``, the turn's own ``formatted`` and ``loss_mask``, and ``start``,
+    the byte at which that text begins in its conversation.
+    """
+    single = turn_rows(rows).selectExpr("*", "array(struct(role, text)) AS turns")
+    pieces = format_chats(single, trained_roles).selectExpr(
+        "* EXCEPT (turns)", "concat_ws('', conv_id) AS chat", "octet_length(formatted) AS n_bytes"
+    )
+    with Workspace(rows.sparkSession, "chat-turns") as workspace:
+        placed = with_total_before(pieces, "n_bytes", "start", TURN_ORDER, workspace, ["chat"])
+        result = placed.select("conv_id", "turn", "formatted", "loss_mask", "start")
+        return store_result(result, "formatted-turns")
+
+
 def audit_chats(formatted: DataFrame) -> DataFrame:
     """Read the output of ``format_chats`` back as counts and digests to compare with its input.
 

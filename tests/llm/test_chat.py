@@ -14,8 +14,15 @@ from cabinpulse.llm.chat_layouts import (
     gather_turns,
     layout_census,
 )
-from cabinpulse.llm.chat_template import audit_chats, format_chats, masked_texts, parse_turns
+from cabinpulse.llm.chat_template import (
+    audit_chats,
+    format_chats,
+    format_turn_rows,
+    masked_texts,
+    parse_turns,
+)
 from cabinpulse.sources.scratch import small_table
+from tests.comparing import grouped
 from tests.llm.corpora import ODD_TEXTS, with_clashing_columns
 
 EXCHANGE = [("user", "Hi"), ("assistant", "Yo")]
@@ -128,6 +135,19 @@ def test_rows_are_gathered_by_turn(spark):
     }
 
 
+def test_a_huge_conversation_is_formatted_without_being_gathered(spark, many_tasks):
+    rows = [(1, turn // 2, ("user", "assistant")[turn % 2], f"é ###{turn}") for turn in range(600)]
+    rows += [(None, None, None, None), *[(2, 0, "assistant", "twice")] * 2]
+    table = small_table(spark, rows, "conv_id long, turn long, role string, text string")
+    pieces = grouped(format_turn_rows(with_clashing_columns(table)).sort("start"), "conv_id")
+    for whole in format_chats(gather_turns(table)).collect():
+        own = pieces.pop(whole.conv_id)
+        assert "".join(piece.formatted for piece in own) == whole.formatted
+        spans = [(piece.start + start, size) for piece in own for start, size in piece.loss_mask]
+        assert spans == plain(whole.loss_mask)
+    assert not pieces
+
+
 def test_no_python_runs_and_an_empty_table_stays_empty(spark):
     for texts in ([], [json.dumps(RECORDS[0][1])]):
         audit = audit_chats(format_chats(canonical_turns(records(spark, texts))))
