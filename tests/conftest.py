@@ -14,6 +14,10 @@ from tests import brute_force, made_up
 
 DEFAULT_TABLES = "sf0.01,awkward"
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# On a local disk, the default manager starts several processes for each file that it renames.
+QUICK_CHECKPOINTS = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 
 
 def pytest_addoption(parser):
@@ -39,6 +43,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.sql.streaming.checkpointFileManagerClass", QUICK_CHECKPOINTS)
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.ui.enabled", "false")
