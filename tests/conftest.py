@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from cabinpulse.operators import joins, ordering, shared_codes, training, vocabulary
 from cabinpulse.session import session_builder
+from cabinpulse.sources import scratch
 from tests import brute_force, made_up
 
 DEFAULT_TABLES = "sf0.01,awkward"
@@ -88,6 +89,15 @@ def low_limits(monkeypatch):
     monkeypatch.setattr(training, "MODELS_PER_WAVE", 4)
 
 
+@pytest.fixture
+def own_scratch(spark, tmp_path_factory, monkeypatch):
+    """An empty folder that stands in for the shared one, where other jobs may be at work."""
+    scratch.shared_folder(spark)
+    folder = tmp_path_factory.mktemp("shared")
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(folder))
+    return folder
+
+
 @pytest.fixture(scope="session")
 def csv_files(tables, tmp_path_factory):
     """A folder with the awkward CSV exports as real files."""

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cabinpulse.plans import encoding, ingest
+from cabinpulse.sources import scratch
 from cabinpulse.sources.csv_exports import CsvExports, read_lines
 from cabinpulse.sources.releases import Releases
 from cabinpulse.sources.scratch import shared_folder, small_table
@@ -57,15 +58,16 @@ def files_in(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
-def test_reading_and_loading_files_leaves_no_copy_in_scratch(spark, csv_files, tmp_path):
-    scratch = shared_folder(spark).removeprefix("file:")
-    before = files_in(scratch)
+def test_reading_and_loading_files_leaves_no_copy_in_scratch(
+    spark, csv_files, tmp_path, own_scratch, monkeypatch
+):
+    kept, checkpoint = [], scratch.checkpoint
+    monkeypatch.setattr(scratch, "checkpoint", lambda rows: kept.append(rows) or checkpoint(rows))
     exports = ingest.exports_from_path(spark, csv_files)
     assert ingest.check_exports(exports).collect() and ingest.read_exports(exports).collect()
     ingest.ingest_exports(exports, tmp_path)
-    added = files_in(scratch).keys() - before
-    assert not [path for path in added if path.suffix == ".parquet"]
-    assert sum(path.stat().st_size for path in added) < 2000 * len(files_in(csv_files))
+    assert not files_in(own_scratch)
+    assert max(table.count() for table in kept) == len(files_in(csv_files))
 
 
 def test_changed_exports_are_loaded_anew_and_a_table_may_be_empty(spark, tmp_path, dying_writer):
