@@ -1,14 +1,11 @@
 """The command line, and the folders that operators work in."""
 
-from pathlib import Path
-
 import pytest
 
 from cabinpulse.llm import queries
 from cabinpulse.llm.__main__ import main
 from cabinpulse.llm.workspace import Workspace
 from cabinpulse.sources.releases import Releases
-from cabinpulse.sources.scratch import shared_folder
 from tests.llm.corpora import given_rows
 
 
@@ -19,15 +16,15 @@ def test_a_job_publishes_its_result(spark, tables, tmp_path):
     assert result.count() == len(set(given_rows(tables("sf0.001"), "conversations", ["conv_id"])))
 
 
-def test_a_failing_operator_removes_its_own_folder_and_no_other(spark):
-    scratch, settings = Path(shared_folder(spark).removeprefix("file:")), spark.conf.getAll
+def test_a_failing_operator_removes_its_own_folder_and_no_other(spark, own_scratch):
+    settings = spark.conf.getAll
     with Workspace(spark, "outer") as outer:
         kept = outer.store(spark.range(5))
         with pytest.raises(Exception, match="made-up"), Workspace(spark, "inner") as inner:
             inner.store(kept)
-            assert list(scratch.glob("*/inner-*"))
+            assert list(own_scratch.glob("*/inner-*"))
             inner.store(kept.selectExpr("string(raise_error('made-up failure')) AS text"))
-        assert not list(scratch.glob("*/inner-*"))
+        assert not list(own_scratch.glob("*/inner-*"))
         assert kept.count() == 5
     assert spark.conf.getAll == settings
 

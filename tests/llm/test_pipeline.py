@@ -1,11 +1,9 @@
 """The whole pipeline on a made-up corpus with one planted case for each stage."""
 
 from collections import Counter
-from pathlib import Path
 
 import corpus_pipeline
 from cabinpulse.llm import byte_bpe, queries
-from cabinpulse.sources.scratch import shared_folder
 from tests.llm.corpora import documents, odd_rows, prose, words_of
 
 
@@ -43,10 +41,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     )
 
 
-def test_an_empty_corpus_runs_through_and_leaves_no_intermediate_tables(spark, tmp_path):
+def test_an_empty_corpus_runs_through_and_leaves_no_stage_behind(spark, tmp_path, own_scratch):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     tokens = corpus_pipeline.run(spark, str(tmp_path))
     assert (tokens.columns, tokens.count()) == (["doc_id", "source", "token_ids", "n_tokens"], 0)
-    scratch = Path(shared_folder(spark).removeprefix("file:")) / "cabinpulse"
-    assert list(scratch.glob("training-tokens-*"))
-    assert not [*scratch.glob("corpus-pipeline-*"), *scratch.glob("jaccard-join-*")]
+    left = {folder.name.rpartition("-")[0] for folder in own_scratch.glob("*/*")}
+    assert left & {"training-tokens", "corpus-pipeline", "jaccard-join"} == {"training-tokens"}
