@@ -203,7 +203,7 @@ class _Join:
         near = self._compare(blocks.selectExpr("*", "array(block) AS tile", "node AS root"))
         near = near.withColumnRenamed("a", "node").withColumnRenamed("b", "root")
 
-        large = dealt.where("n_blocks > 1").select("pivot", "node", "n")
+        large = dealt.where("n_blocks > 1 AND node != pivot").select("pivot", "node", "n")
         large = self._store(large.join(near, ["pivot", "node"]))
         links = near.selectExpr("node AS a", "root AS b")
         if large.where("NOT settled").isEmpty():
