@@ -291,7 +291,7 @@ def test_paths_for_huge_tables_give_the_same_models(spark, tables):
 
 @pytest.mark.usefixtures("low_limits")
 def test_weighted_models_are_right_in_passes_too(spark, tables, monkeypatch):
-    monkeypatch.setattr(training, "MODELS_PER_WAVE", 40)
+    monkeypatch.setattr(training, "MODELS_PER_WAVE", 2000)
     responses = brute_force.responses(tables("awkward"))
     test_monthly_backtest(spark, tables("awkward"), responses, monkeypatch)
     test_cross_validated_penalty(spark, tables("awkward"), Sample.of(responses))

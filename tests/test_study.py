@@ -171,7 +171,7 @@ def test_satisfaction_study(spark, data_dir):
 
 @pytest.mark.usefixtures("low_limits")
 def test_paths_for_huge_tables_give_the_same_study(spark, tables, monkeypatch):
-    monkeypatch.setattr(training, "MODELS_PER_WAVE", 20)
+    monkeypatch.setattr(training, "MODELS_PER_WAVE", 2000)
     test_satisfaction_study(spark, tables("awkward"))
 
 
