@@ -30,7 +30,7 @@ from cabinpulse.llm.columns import digest, keyed_rows, row_key, text_or_empty
 from cabinpulse.llm.components import label_components, unite
 from cabinpulse.llm.jaccard_blocks import ShingleBlock
 from cabinpulse.llm.workspace import Workspace, store_result
-from cabinpulse.operators.joins import salted_join
+from cabinpulse.operators.joins import Lookup, salted_join
 
 BLOCK_SHINGLES = 250_000
 # A text weighs this much besides its shingles, which also bounds the texts in a block.
@@ -139,8 +139,8 @@ class _Join:
             .withColumn("node", F.monotonically_increasing_id())
         )
         self.isolated = self._store(self._isolated())
-        rest = self.texts.select("node", "text").join(self.isolated, "node", "left_anti")
-        self.sets = self._store(_shingle_sets(rest, similarity))
+        rest = Lookup(self.texts.select("node").join(self.isolated, "node", "left_anti"))
+        self.sets = self._store(_shingle_sets(rest.join_to(self.texts, ["node"]), similarity))
         self._members = self._store(self._neighbourhoods(self._store(self._rare_prefixes())))
 
     def _isolated(self) -> DataFrame:
