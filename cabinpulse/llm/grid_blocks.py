@@ -1,4 +1,4 @@
-"""The last levels of the grid order join, for one pair of blocks inside a task."""
+"""The last levels of the grid order join, for one tile inside a task."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ import pyarrow as pa
 from cabinpulse.llm.components import unite
 
 LEAF_VECTORS = 512
+LINKS = pa.schema(dict.fromkeys(["a", "b", "n_links"], pa.int64()))
 
 
 def unit_rows(vectors: pa.ListArray, length: int) -> np.ndarray:
@@ -29,7 +30,7 @@ def join_blocks(
     threshold: float,
     epsilon: float,
 ) -> Iterator[pa.RecordBatch]:
-    """Join two blocks, or one with itself. For each linked node ``a``, give the smallest node ``b``
+    """Join two sides, or one with itself. For each linked node ``a``, give the smallest node ``b``
     that it reaches here and ``n_links``, the number of rows that its partners stand for."""
     both = left if right is None else pa.concat_arrays([left, right])
     lengths = both.field("vector").value_lengths().to_numpy()

@@ -4,18 +4,20 @@ Unit vectors with a cosine of t or more lie within epsilon = sqrt(2 - 2t) of eac
 projection moves them further apart. They are projected onto the leading principal axes, sorted by
 their cells in a grid of width epsilon, and the sequence is joined with itself recursively: two
 intervals whose bounding boxes are further apart than epsilon are skipped, and others are split.
-Spark descends to blocks of bounded size, and a task goes on from there for each pair of blocks.
-Tasks return counts and spanning trees, never pairs of vectors. See Böhm et al., "Epsilon Grid
-Order" (2001).
+Spark descends to blocks of bounded size. The close blocks of two short intervals make a tile, for
+which a task goes on from there. Tasks return counts and spanning trees, never pairs of vectors.
+See Böhm et al., "Epsilon Grid Order" (2001).
 
 The work is near linear if a few axes hold most of the variance. For vectors that fill their space
-evenly no interval can be skipped, and it grows with the square of the distinct vectors.
+evenly no interval can be skipped, and it grows with the square of the distinct vectors. Tiles are
+then shipped in waves, so that the vectors on disk still grow only with the input.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +26,18 @@ from pyspark.sql import functions as F
 
 from cabinpulse.llm.batches import list_array
 from cabinpulse.llm.components import label_components
-from cabinpulse.llm.grid_blocks import join_blocks, unit_rows
+from cabinpulse.llm.grid_blocks import LINKS, join_blocks, unit_rows
 from cabinpulse.llm.prefix_sums import with_total_before
 from cabinpulse.llm.workspace import Workspace, store_result
-from cabinpulse.operators.joins import salted_join
+from cabinpulse.operators.joins import Lookup, salted_join
+from cabinpulse.sources.scratch import task_count
 
 BLOCK_VECTORS = 4096
 FAN_OUT = 16
+# Each side of a tile holds at most this many vector components, whatever the vectors' length.
+SIDE_COMPONENTS = 1 << 22
+# A wave ships this many copies of the vectors, or one full tile per task if that is more.
+WAVE_COPIES = 2
 _USABLE = """
     coalesce(forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0), false)"""
 
@@ -65,7 +72,7 @@ def near_duplicate_vectors(
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
-        found = workspace.store(_join(points, threshold, grid_dimensions, workspace))
+        found = _join(points, threshold, grid_dimensions, workspace)
         degrees = found.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
         nodes = points.drop("vector").join(degrees, "node", "left")
         groups = workspace.store(label_components(nodes, found, workspace))
@@ -78,24 +85,47 @@ def near_duplicate_vectors(
 
 
 def _join(points: DataFrame, threshold: float, n_axes: int, workspace: Workspace) -> DataFrame:
-    """Per pair of blocks: each linked node ``a``, its ``n_links`` and a node ``b`` it reaches."""
+    """Per tile: each linked node ``a``, its ``n_links`` and a node ``b`` that it reaches."""
     # The margin keeps rounding errors from ever hiding a link.
     epsilon = math.sqrt(2 - 2 * threshold) + 1e-6
-    axes = principal_axes(points, n_axes)
-    blocks = workspace.store(grid_blocks(points, axes, epsilon, workspace))
+    spark, axes = points.sparkSession, principal_axes(points, n_axes)
+    n_points, longest = points.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
+    side_vectors = max(SIDE_COMPONENTS // longest, 1)
+    block_vectors = min(BLOCK_VECTORS, side_vectors)
+    blocks = workspace.store(grid_blocks(points, axes, epsilon, block_vectors, workspace))
+
+    # Sides are as long as memory allows, but short enough to give each core about two tiles.
+    n_blocks, full_side = math.ceil(n_points / block_vectors), side_vectors // block_vectors
+    n_sides = 2 * math.sqrt(spark.sparkContext.defaultParallelism)
+    side_blocks = min(max(math.ceil(n_blocks / n_sides), 1), full_side)
+    members = Lookup(tile_members(close_block_pairs(blocks, epsilon), side_blocks))
+    wave_blocks = max(WAVE_COPIES * n_blocks, 2 * full_side * task_count(spark))
+    n_waves = max(math.ceil(members.measures["n_rows"] / wave_blocks), 1)
+
+    def join_tile(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("block")
+        sides = tile["block"].to_numpy() // side_blocks
+        left, *right = (
+            tile["points"].filter(sides == side).combine_chunks().flatten()
+            for side in np.unique(sides)
+        )
+        links = join_blocks(left, right[0] if right else None, axes, threshold, epsilon)
+        return pa.Table.from_batches(links, LINKS)
+
+    def run_wave(wave: int) -> DataFrame:
+        loaded = members.join_to(blocks.select("block", "points"), ["block"])
+        due = loaded.where(F.pmod(F.xxhash64("tile"), F.lit(n_waves)) == wave)
+        # A tile costs far more than its bytes suggest, so Spark must not merge tasks by size.
+        tiles = due.repartition(task_count(spark), "tile").groupBy("tile")
+        return workspace.store(tiles.applyInArrow(join_tile, "a long, b long, n_links long"))
+
+    return reduce(DataFrame.union, map(run_wave, range(n_waves)))
 
-    def join_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for same, left, right in zip(*batch.columns):
-                other = None if same.as_py() else right.values
-                yield from join_blocks(left.values, other, axes, threshold, epsilon)
 
-    pairs = workspace.store(close_block_pairs(blocks, epsilon))
-    for side in ("a", "b"):
-        contents = blocks.selectExpr(f"block AS {side}", f"points AS {side}_points")
-        pairs = pairs.join(contents, side)
-    pairs = pairs.selectExpr("a = b AS same", "a_points", "b_points")
-    return pairs.mapInArrow(join_pairs, "a long, b long, n_links long")
+def tile_members(pairs: DataFrame, side_blocks: int) -> DataFrame:
+    """Each ``block`` of the pairs, once for each ``tile`` in which it has a close partner."""
+    tile = f"array(a div {side_blocks}, b div {side_blocks}) AS tile"
+    return pairs.selectExpr(tile, "explode(array(a, b)) AS block").distinct()
 
 
 def principal_axes(points: DataFrame, n_axes: int) -> np.ndarray:
@@ -120,7 +150,7 @@ def principal_axes(points: DataFrame, n_axes: int) -> np.ndarray:
 
 
 def grid_blocks(
-    points: DataFrame, axes: np.ndarray, epsilon: float, workspace: Workspace
+    points: DataFrame, axes: np.ndarray, epsilon: float, block_vectors: int, workspace: Workspace
 ) -> DataFrame:
     """The points in grid order: ``block``, its ``points``, and their ``low`` and ``high``."""
     length, n_axes = axes.shape
@@ -134,7 +164,7 @@ def grid_blocks(
     cell = F.transform("place", lambda x: F.floor(x / epsilon))
     placed = placed.withColumns({"cell": cell, "one": F.lit(1)})
     ranked = with_total_before(placed, "one", "rank", ["cell", "place", "node"], workspace)
-    return ranked.groupBy(F.expr(f"rank div {BLOCK_VECTORS} AS block")).agg(
+    return ranked.groupBy(F.expr(f"rank div {block_vectors} AS block")).agg(
         F.sort_array(F.collect_list(F.struct("rank", "node", "copies", "vector"))).alias("points"),
         F.array(*[F.min(F.col("place")[axis]) for axis in range(n_axes)]).alias("low"),
         F.array(*[F.max(F.col("place")[axis]) for axis in range(n_axes)]).alias("high"),

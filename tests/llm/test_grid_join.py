@@ -79,9 +79,25 @@ def test_distant_blocks_are_skipped(spark, small_blocks):
     points = embeddings(spark, list(enumerate(flat_cloud(2400))))
     points = points.selectExpr("vec_id AS node", "1L AS copies", "embedding AS vector")
     with Workspace(spark, "test") as workspace:
-        blocks = grid_join.grid_blocks(points, principal_axes(points, 3), 0.1, workspace)
+        blocks = grid_join.grid_blocks(points, principal_axes(points, 3), 0.1, 24, workspace)
         assert close_block_pairs(workspace.store(blocks), 0.1).count() < 0.25 * 100 * 101 / 2
 
 
+def test_evenly_spread_vectors_are_joined_in_waves(spark, small_blocks, monkeypatch):
+    monkeypatch.setattr(grid_join, "SIDE_COMPONENTS", 2 * 24 * 8)
+    monkeypatch.setattr(grid_join, "task_count", lambda _: 2)
+    stored, store = [], Workspace.store
+    monkeypatch.setattr(Workspace, "store", lambda *call: stored.append(call[1]) or store(*call))
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(330, 8)).tolist()))
+    assert rows_of(near_duplicate_vectors(embeddings(spark, rows))) == all_pairs(rows, 0.9)
+    # A block meets most of the seven sides, and a wave ships only two copies.
+    assert sum(table.columns == ["a", "b", "n_links"] for table in stored) in (3, 4)
+
+
+def test_a_block_is_shipped_once_per_tile_not_per_partner(spark):
+    pairs = [(a, b) for b in range(32) for a in range(b + 1)]
+    assert grid_join.tile_members(small_table(spark, pairs, "a long, b long"), 16).count() == 2 * 32
+
+
 def test_empty_table(spark):
     assert near_duplicate_vectors(embeddings(spark, [])).isEmpty()
