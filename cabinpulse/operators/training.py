@@ -18,14 +18,15 @@ from __future__ import annotations
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import cached_property, partial, reduce
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -53,6 +54,7 @@ MODELS_PER_WAVE = 2_000
 
 # Every task emits sums for every model, so a pass does not take one task per input split.
 _PASS_TASKS_PER_SLOT = 4
+_PASS_BATCH_BYTES = 2 << 20
 
 
 class Trainer:
@@ -233,7 +235,8 @@ class Trainer:
         # A few tasks' sums are no more than a wave's totals, and are collected without a shuffle.
         if n_tasks * len(running) > MODELS_PER_WAVE:
             parts = parts.groupBy("fit", "entry").agg(F.expr("sum(sum) AS sum"))
-        sums = parts.toArrow().group_by(["fit", "entry"], use_threads=False)
+        with _small_batches(self._spark):
+            sums = parts.toArrow().group_by(["fit", "entry"], use_threads=False)
         sums = sums.aggregate([("sum", "sum")]).sort_by([(key, "ascending") for key in sums.keys])
         vectors = sums["sum_sum"].to_numpy().reshape(len(running), -1)
         return {number: Totals(vector) for number, vector in zip(sorted(running), vectors)}
@@ -255,3 +258,26 @@ def fit_models(
 
 def _of_groups(packed: DataFrame, groups: Sequence[Any]) -> DataFrame:
     return packed.where(F.col("group").isin(list(groups)))
+
+
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs run inside send Python about ``_PASS_BATCH_BYTES`` at a time.
+
+    Spark's own limits suit ordinary rows. Where each row is a block, they let one batch hold
+    millions of training rows, and a worker's memory would follow the size of its task.
+    """
+    key, size = "spark.sql.execution.arrow.maxBytesPerBatch", str(_PASS_BATCH_BYTES)
+    previous = spark.conf.get(key, None)
+    if previous == size:
+        # If a pass in another thread has set it, that pass also restores it.
+        yield
+        return
+    spark.conf.set(key, size)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
