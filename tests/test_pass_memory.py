@@ -6,7 +6,7 @@ from cabinpulse import survey
 from cabinpulse.operators import blocks
 from cabinpulse.operators.models import LOGREG
 from cabinpulse.operators.training import Trainer
-from cabinpulse.plans import study
+from cabinpulse.plans import segments, study
 
 N_RESPONSES = 150_000
 COHORTS_PER_RESPONSE = 4
@@ -59,6 +59,13 @@ def test_metrics_report_trains_on_small_batches(spark, one_large_file, received)
     assert_small_batches(received, sum(row.n_train for row in rows))
 
 
+def test_coefficient_intervals_fit_and_measure_on_small_batches(spark, one_large_file, received):
+    rows = segments.coefficient_intervals(spark, one_large_file).collect()
+    assert len(rows) == len(survey.COHORTS.names) * len(survey.RATINGS)
+    assert all(row.lower_bound > 0 for row in rows if row.feature == survey.RATINGS[0])
+    assert_small_batches(received, sum({row.cohort: row.n_train for row in rows}.values()))
+
+
 @pytest.mark.parametrize("own_size", [None, "128MB"])
 def test_a_pass_leaves_the_batch_size_of_the_session_as_it_was(spark, own_size):
     session = spark.newSession()
