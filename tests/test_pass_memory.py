@@ -66,6 +66,14 @@ def test_coefficient_intervals_fit_and_measure_on_small_batches(spark, one_large
     assert_small_batches(received, sum({row.cohort: row.n_train for row in rows}.values()))
 
 
+def test_ordinal_drivers_keep_batches_small_in_any_session(spark, one_large_file, received):
+    session = spark.newSession()
+    session.conf.set(BATCH_SETTING, "128MB")
+    rows = segments.ordinal_drivers(session, one_large_file).where("rank = 1").collect()
+    assert [row.feature for row in rows] == [survey.RATINGS[0]] * len(survey.COHORTS.names)
+    assert_small_batches(received, sum(row.n_train for row in rows))
+
+
 @pytest.mark.parametrize("own_size", [None, "128MB"])
 def test_a_pass_leaves_the_batch_size_of_the_session_as_it_was(spark, own_size):
     session = spark.newSession()
