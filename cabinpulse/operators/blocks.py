@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import islice
 from typing import Any
 
 import numpy as np
@@ -20,7 +19,7 @@ from cabinpulse.operators.newton import Fit, Totals, block_sums
 
 BLOCK_ROWS = 8192
 BLOCK_COLUMNS = "label int, n_rows int, dtype string, cells binary"
-_BATCHES_PER_SORT = 16
+_ROWS_PER_SORT = 160_000
 
 # How close a hinge fit gets to its minimum, in a task and in passes alike.
 _MAX_GAP = 1e-6
@@ -91,8 +90,7 @@ def pack(batches: Iterator[pa.RecordBatch], n_bytes: int | None) -> Iterator[pa.
     With ``n_bytes``, the numeric columns are 64-bit words that hold that many one-byte values.
     """
     random = np.random.default_rng(0)
-    while chunk := list(islice(batches, _BATCHES_PER_SORT)):
-        rows = pa.Table.from_batches(chunk)
+    for rows in _chunks(batches):
         labels = rows.column(1).to_numpy()
         if not np.isin(labels, (0, 1)).all():
             raise ValueError("Labels must be 0 or 1.")
@@ -164,6 +162,20 @@ def add_up(
         yield pa.record_batch({"fit": np.full_like(entries, number), "entry": entries, "sum": sums})
 
 
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """All rows, ``_ROWS_PER_SORT`` at a time, whatever size the session gives its batches."""
+    held, room = [], _ROWS_PER_SORT
+    for batch in batches:
+        while len(batch) >= room:
+            yield pa.Table.from_batches([*held, batch.slice(0, room)])
+            batch, held, room = batch.slice(room), [], _ROWS_PER_SORT
+        if len(batch):
+            held.append(batch)
+            room -= len(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _matrix(columns: Sequence[pa.ChunkedArray], n_bytes: int | None) -> np.ndarray:
     cells = np.column_stack([column.to_numpy() for column in columns])
     if not np.isfinite(cells).all():

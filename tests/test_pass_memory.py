@@ -1,5 +1,7 @@
 """What a Python worker receives at once in a pass does not grow with its task's rows."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from cabinpulse import survey
@@ -86,3 +88,17 @@ def test_a_pass_leaves_the_batch_size_of_the_session_as_it_was(spark, own_size):
         with pytest.raises(Exception, match="mismatch"):
             trainer.measure(LOGREG, {"a": [0.0, 0.0, 0.0]})
         assert session.conf.get(BATCH_SETTING, None) == own_size
+
+
+@pytest.mark.parametrize("batch_rows", [7_001, 160_000, 400_000])
+def test_packing_sorts_a_bounded_number_of_rows_whatever_the_batch_size(batch_rows):
+    def packed(size):
+        return list(blocks.pack(iter(rows.to_batches(size)), n_bytes=None))
+
+    ids = np.arange(400_000)
+    rows = pa.table({"group": ids % 3, "label": ids % 2, "value": ids + 0.5})
+    chunks = packed(batch_rows)
+    assert [sum(chunk["n_rows"].to_pylist()) for chunk in chunks] == [160_000, 160_000, 80_000]
+    assert chunks == packed(10_000)
+    values = np.frombuffer(b"".join(pa.Table.from_batches(chunks)["cells"].to_pylist()))
+    assert np.array_equal(np.sort(values), ids + 0.5)
