@@ -54,7 +54,7 @@ MODELS_PER_WAVE = 2_000
 
 # Every task emits sums for every model, so a pass does not take one task per input split.
 _PASS_TASKS_PER_SLOT = 4
-_PASS_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 2 << 20
 
 
 class Trainer:
@@ -172,10 +172,12 @@ class Trainer:
         rates = self._blocks.groupBy("group", "label").agg(
             F.expr(f"least(1D, {SAMPLE_ROWS_PER_LABEL} / sum(n_rows)) AS rate")
         )
+        # Unless a pass came first, this is the job that packs the rows.
+        with _small_batches(self._spark):
+            lookup = Lookup(rates)
         # Rounding by a random draw keeps the sample bounded when a group has millions of blocks.
         return (
-            Lookup(rates)
-            .join_to(self._blocks, ["group", "label"])
+            lookup.join_to(self._blocks, ["group", "label"])
             .selectExpr("*", "int(least(n_rows, floor(n_rows * rate + rand(0)))) AS n_taken")
             .selectExpr(
                 "* EXCEPT (n_rows, n_taken, cells)",
@@ -262,15 +264,15 @@ def _of_groups(packed: DataFrame, groups: Sequence[Any]) -> DataFrame:
 
 @contextmanager
 def _small_batches(spark: SparkSession) -> Iterator[None]:
-    """Have the jobs run inside send Python about ``_PASS_BATCH_BYTES`` at a time.
+    """Have the jobs run inside send Python about ``_BATCH_BYTES`` at a time.
 
-    Spark's own limits suit ordinary rows. Where each row is a block, they let one batch hold
+    Where each row is a block, or the session has raised Spark's limits, one batch could hold
     millions of training rows, and a worker's memory would follow the size of its task.
     """
-    key, size = "spark.sql.execution.arrow.maxBytesPerBatch", str(_PASS_BATCH_BYTES)
+    key, size = "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES)
     previous = spark.conf.get(key, None)
     if previous == size:
-        # If a pass in another thread has set it, that pass also restores it.
+        # If a job in another thread has set it, that job also restores it.
         yield
         return
     spark.conf.set(key, size)

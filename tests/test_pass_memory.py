@@ -1,4 +1,4 @@
-"""What a Python worker receives at once in a pass does not grow with its task's rows."""
+"""What a Python worker holds at once, packing or in a pass, does not grow with its task's rows."""
 
 import numpy as np
 import pyarrow as pa
@@ -102,3 +102,26 @@ def test_packing_sorts_a_bounded_number_of_rows_whatever_the_batch_size(batch_ro
     assert chunks == packed(10_000)
     values = np.frombuffer(b"".join(pa.Table.from_batches(chunks)["cells"].to_pylist()))
     assert np.array_equal(np.sort(values), ids + 0.5)
+
+
+def test_ordinal_drivers_pack_from_small_batches_in_any_session(
+    spark, one_large_file, monkeypatch, tmp_path
+):
+    record, pack = tmp_path / "batches", blocks.pack
+
+    def note(batch):
+        with open(record, "a") as file:
+            file.write(f"{batch.nbytes} {len(batch)}\n")
+        return batch
+
+    def note_and_pack(batches, **options):
+        return pack(map(note, batches), **options)
+
+    monkeypatch.setattr(blocks, "pack", note_and_pack)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1_000_000)
+    session.conf.set(BATCH_SETTING, "128MB")
+    rows = segments.ordinal_drivers(session, one_large_file).where("rank = 1").collect()
+    assert [row.feature for row in rows] == [survey.RATINGS[0]] * len(survey.COHORTS.names)
+    assert_small_batches(record, sum(row.n_train for row in rows))
+    assert session.conf.get(BATCH_SETTING) == "128MB"
