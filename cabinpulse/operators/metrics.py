cohort_score_metrics: sort scores once for all cohorts

Symptom: cohort_score_metrics shuffled 174 MB for 65 MB of input.
Evidence: Each score was repeated for every cohort that holds it before two shuffles, so 1.07 million entries became 3.0 million rows (61 MB) for the margin counts and 2.8 million (59 MB) for the sort.
Fix: margin_metrics takes the cohorts, counts and sorts margins by membership with a running count per cohort, and repeats rows only after the last large shuffle. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 564 -> 358 s, shuffle 1.57 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.33 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 570 -> 319 MB; at 6 GB of input CPU 2164 -> 1010 s, shuffle 9.35 -> 3.46 GB, spill 0.11 -> 0.00 GB, read 2.20 -> 1.93 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 940 -> 672 MB; with hot keys, at 1 GB of input CPU 630 -> 394 s, shuffle 1.54 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.37 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabinpulse.functions.scores import logistic_loss
 from cabinpulse.functions.text import quoted
+from cabinpulse.operators.cohorts import MEMBERSHIP, Cohorts
 from cabinpulse.operators.ordering import SLICE, cut_into_slices, running_totals, window_totals
 
 CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
@@ -59,21 +60,33 @@ def accuracy_and_loss(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def margin_metrics(scored: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+def margin_metrics(
+    scored: DataFrame,
+    keys: Sequence[str],
+    weight: str | None = None,
+    cohorts: Cohorts | None = None,
+) -> DataFrame:
     """Confusion counts and rates for "margin above 0", and the margins' exact ROC ``auc``.
 
     Pairs are counted within each slice of the margins and then between slices. ``weight`` names a
-    column that says how many rows each row stands for.
+    column that says how many rows each row stands for. If ``cohorts`` have tagged the rows, each
+    group is reported per ``cohort``.
     """
     cells = [
         F.expr(f"sum(if(int(margin > 0) = {said}, {'pos' if actual else 'neg'}, 0)) AS {cell}")
         for cell, (actual, said) in CELLS.items()
     ]
-    sliced, _ = cut_into_slices(_histogram(scored, keys, weight), "margin")
+    groups = [*keys, MEMBERSHIP] if cohorts else keys
+    sliced, _ = cut_into_slices(_histogram(scored, groups, weight), "margin")
+    if cohorts:
+        ranked = _ranked_in_cohorts(sliced, [SLICE, *keys], cohorts)
+        keys, pairs = [*keys, "cohort"], "sum(pos * neg_beaten)"
+    else:
+        ranked = window_totals(sliced, [SLICE, *keys], "margin", before=["neg"])
+        pairs = _ORDERED_PAIRS
     slices = (
-        window_totals(sliced, [SLICE, *keys], "margin", before=["neg"])
-        .groupBy(SLICE, *keys)
-        .agg(*cells, F.expr(f"{_ORDERED_PAIRS} AS pairs"))
+        ranked.groupBy(SLICE, *keys)
+        .agg(*cells, F.expr(f"{pairs} AS pairs"))
         .selectExpr("*", "tp + fn AS pos", "fp + tn AS neg")
     )
     counts = (
@@ -199,3 +212,21 @@ def _histogram(scored: DataFrame, keys: Sequence[str], weight: str | None = None
 def _ranked(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     points = _histogram(scored, keys).selectExpr("*", "1 AS points")
     return running_totals(points, keys, "margin", ["pos", "neg", "points"])
+
+
+def _ranked_in_cohorts(histogram: DataFrame, keys: Sequence[str], cohorts: Cohorts) -> DataFrame:
+    """Repeat the rows of bounded groups per ``cohort``, after one sort that serves all cohorts.
+
+    ``neg_beaten`` counts the cohort's negatives with a lower margin, and half of those that tie.
+    Rows of different memberships can tie, so the frames go by value.
+    """
+    by_margin = Window.partitionBy(*keys).orderBy("margin")
+    up_to = by_margin.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    tied = by_margin.rangeBetween(Window.currentRow, Window.currentRow)
+    beaten, cases = {}, []
+    for bit, name in enumerate(cohorts.names):
+        negatives = F.expr(f"sum(neg * getbit({MEMBERSHIP}, {bit}))")
+        beaten[f"_beaten_{bit}"] = negatives.over(up_to) - negatives.over(tied) / 2
+        cases.append(F.when(F.col("cohort") == name, F.col(f"_beaten_{bit}")))
+    ranked = cohorts.expand(histogram.withColumns(beaten))
+    return ranked.withColumn("neg_beaten", F.coalesce(*cases)).drop(*beaten)

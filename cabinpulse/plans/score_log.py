@@ -119,10 +119,8 @@ def cohort_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         members.select("response_id", MEMBERSHIP),
         ["response_id"],
     )
-    keys = ["scorer", "cohort"]
-    return metrics.margin_metrics(survey.COHORTS.expand(matched), keys, weight="count").selectExpr(
-        *keys, "tp + fp + fn + tn AS n", *CELLS, *RATES, "auc"
-    )
+    report = metrics.margin_metrics(matched, ["scorer"], weight="count", cohorts=survey.COHORTS)
+    return report.selectExpr("scorer", "cohort", "tp + fp + fn + tn AS n", *CELLS, *RATES, "auc")
 
 
 def scorer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

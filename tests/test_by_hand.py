@@ -39,6 +39,24 @@ def test_best_threshold_takes_the_larger_of_two_ties(run):
     assert result.collect() == [("a", 3.0, 1, 0, 1, 3, 2 / 3, 2 / 5)]
 
 
+def test_cohort_scores_tie_across_cabins_and_count_every_copy(run):
+    responses = [response(1, travel_class="Business"), response(3), response(None)]
+    responses += [response(2, travel_class="Economy")] * 2
+    entries = log(
+        *[("a", 1, 0.0, 1)] * 2,
+        *[("a", 1, -1.0, 0), ("a", 2, -0.0, 0), ("a", 3, 2.0, 0), (None, 3, 1.0, 1)],
+        *[("a", None, 1.0, 1), ("a", 9, 1.0, 1), ("a", 1, None, 1), ("a", 1, math.nan, 1)],
+    )
+    result = run(score_log.cohort_score_metrics, survey_responses=responses, score_log=entries)
+    # Overall, each positive of 'a' beats one negative, ties with two and loses to one.
+    assert rows_of(result.select("scorer", "cohort", "n", "tp", "fp", "fn", "tn", "auc")) == [
+        ("a", "all", 6, 0, 1, 2, 3, 0.5),
+        ("a", "business", 3, 0, 0, 2, 1, 1.0),
+        ("a", "economy", 2, 0, 0, 0, 2, None),
+        (None, "all", 1, 1, 0, 0, 0, None),
+    ]
+
+
 def test_equal_margins_share_a_decile(run):
     odds = math.log(3)
     entries = log(("a", 1, -odds, 0), ("a", 2, 0.0, 0), ("a", 3, 0.0, 1), ("a", 4, odds, 1))

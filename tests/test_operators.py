@@ -143,6 +143,23 @@ def test_tied_margins_count_half(spark):
     assert_fields(metrics.margin_metrics(rows, []).first(), auc=7.5 / 9, tp=3, fp=3)
 
 
+@pytest.mark.usefixtures("low_limits")
+@pytest.mark.parametrize("n_rows", [0, 20, 900])
+def test_cohorts_ranked_together_equal_cohorts_ranked_apart(spark, n_rows):
+    cohorts = Cohorts({"it's even": "id % 2 = 0", "a.third": "id % 3 = 0", "nobody": "id < 0"})
+    rows = spark.range(n_rows).selectExpr(
+        "id",
+        "nullif(id % 5, 0) AS g",
+        "double(pmod(hash(id), 31) - 15) AS margin",
+        "pmod(hash(id, 1), 2) AS label",
+        "id % 7 AS times",
+    )
+    together = metrics.margin_metrics(cohorts.tag(rows), ["g"], "times", cohorts)
+    apart = metrics.margin_metrics(cohorts.assign(rows), ["g", "cohort"], "times")
+    assert together.dtypes == apart.dtypes
+    assert rows_of(together) == rows_of(apart)
+
+
 @pytest.mark.usefixtures("low_limits")
 def test_sliced_totals_and_ranks_equal_plain_windows(spark):
     draw = random.Random(1)

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cabinpulse.operators import ordering
 from cabinpulse.operators.models import LOGREG
 from cabinpulse.operators.training import fit_models
 from cabinpulse.operators.versions import upsert
@@ -24,6 +25,23 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def handed_to(monkeypatch):
+    """Record the tables that a module passes to a function, to see steps that a job stores."""
+
+    def watch(module, name):
+        function, seen = getattr(module, name), []
+
+        def recording(table, *args, **options):
+            seen.append(table)
+            return function(table, *args, **options)
+
+        monkeypatch.setattr(module, name, recording)
+        return seen
+
+    return watch
+
+
 def count(plan, operator):
     return len(re.findall(rf"^\(\d+\) {operator}\b", plan, re.MULTILINE))
 
@@ -111,3 +129,13 @@ def test_no_window_orders_a_whole_scorer_by_margin(spark, tables, plan_of):
     windows = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", plan)
     assert any("margin" in window for window in windows)
     assert all("_slice" in window for window in windows)
+
+
+def test_scores_are_not_repeated_per_cohort_to_be_sorted(spark, tables, plan_of, handed_to):
+    histograms = handed_to(ordering, "measured_checkpoint")
+    plan = plan_of(score_log.cohort_score_metrics(spark, tables("sf0.001")))
+    (histogram,) = histograms
+    assert histogram.count() <= read_table(spark, tables("sf0.001"), "score_log").count()
+    windows = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", plan)
+    by_margin = [window for window in windows if "margin" in window]
+    assert by_margin and not any("cohort" in window for window in by_margin)
