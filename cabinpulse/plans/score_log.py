cohort_score_metrics: do not shuffle the log before its join

Symptom: cohort_score_metrics shuffled the whole score log twice before it had looked up a single cohort.
Evidence: Merging equal entries cost a 19 MB shuffle and removed about 1% of the rows; it was there only so that the join's salt could spread a hot response.
Fix: Entries are stored with a number instead, which the salt hashes. Copies of one entry spread over many tasks, a repeated task sees the same numbers, and every copy still counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 564 -> 358 s, shuffle 1.57 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.33 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 570 -> 319 MB; at 6 GB of input CPU 2164 -> 1010 s, shuffle 9.35 -> 3.46 GB, spill 0.11 -> 0.00 GB, read 2.20 -> 1.93 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 940 -> 672 MB; with hot keys, at 1 GB of input CPU 630 -> 394 s, shuffle 1.54 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.37 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -113,13 +113,14 @@ def cohort_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorer's metrics within each cohort, to find whom it serves badly."""
     scores = _scores(spark, data_dir).where("response_id IS NOT NULL")
     members = survey.COHORTS.tag(read_responses(spark, data_dir))
-    # Counting equal entries first leaves the join only rows that a salt can tell apart.
+    # A stored number lets the join's salt tell copies of an entry apart, alike in every attempt.
+    entry = F.monotonically_increasing_id().alias("entry")
     matched = salted_join(
-        store(scores.groupBy("response_id", "scorer", "margin", "label").count(), "scores"),
+        store(scores.select("response_id", "scorer", "margin", "label", entry), "scores"),
         members.select("response_id", MEMBERSHIP),
         ["response_id"],
     )
-    report = metrics.margin_metrics(matched, ["scorer"], weight="count", cohorts=survey.COHORTS)
+    report = metrics.margin_metrics(matched, ["scorer"], cohorts=survey.COHORTS)
     return report.selectExpr("scorer", "cohort", "tp + fp + fn + tn AS n", *CELLS, *RATES, "auc")
 
 

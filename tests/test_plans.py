@@ -1,11 +1,12 @@
 """What the physical plans read and shuffle."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from cabinpulse.operators import ordering
+from cabinpulse.operators import metrics, ordering
 from cabinpulse.operators.models import LOGREG
 from cabinpulse.operators.training import fit_models
 from cabinpulse.operators.versions import upsert
@@ -14,6 +15,7 @@ from cabinpulse.plans.experiments import by_frequency
 from cabinpulse.sources.tables import read_responses, read_stream, read_table
 from cabinpulse.streaming.state import current_versions
 from cabinpulse.survey import COHORTS, RATINGS
+from tests import made_up
 
 
 @pytest.fixture
@@ -139,3 +141,24 @@ def test_scores_are_not_repeated_per_cohort_to_be_sorted(spark, tables, plan_of,
     windows = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", plan)
     by_margin = [window for window in windows if "margin" in window]
     assert by_margin and not any("cohort" in window for window in by_margin)
+
+
+def test_the_log_is_not_shuffled_before_its_join(spark, tables, plan_of, handed_to):
+    stored = handed_to(score_log, "store")
+    score_log.cohort_score_metrics(spark, tables("sf0.001"))
+    (plan,) = map(plan_of, stored)
+    assert (count(plan, "Scan parquet"), count(plan, "Exchange")) == (1, 0)
+
+
+@pytest.mark.usefixtures("low_limits")
+def test_copies_of_one_entry_are_joined_in_many_tasks(spark, tmp_path, handed_to):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    copies = [{"log_id": 1, "scorer": "a", "response_id": 7, "margin": 0.5}] * 4000
+    folder = made_up.write_tables(tmp_path, score_log=copies, survey_responses=[{"response_id": 7}])
+    joined = handed_to(metrics, "margin_metrics")
+    result = score_log.cohort_score_metrics(session, folder)
+    assert result.select("cohort", "n", "fp").collect() == [("all", 4000, 4000)]
+    per_task = Counter(joined[0].select(F.spark_partition_id()).collect())
+    assert max(per_task.values()) < len(copies) / 4
