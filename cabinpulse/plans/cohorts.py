rule_cohort_summary: shuffle each passenger once

Symptom: rule_cohort_summary shuffled 64 MB for 47 MB of input to return 20 rows.
Evidence: Response counts travelled with the passengers through two shuffles: 1.85 million rows by passenger and membership (21 MB), then 1.62 million collected lists by passenger (42 MB).
Fix: In the same single scan, response counts add up by membership before the shuffle, and a passenger travels once as an id and a mask. Each task then keeps one row of sums per cohort. Results are unchanged.
Effect: at 1 GB of input CPU 307 -> 210 s, shuffle 0.66 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 873 -> 534 s, shuffle 3.92 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 293 -> 215 s, shuffle 0.66 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -101,22 +101,20 @@ def rule_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = read_responses(spark, data_dir)
     measures = ("n_rows", "n_satisfied", "n_passengers")
 
+    def sums_of(bit: int) -> Column:
+        sums = [F.expr(f"sum({name} * getbit({MEMBERSHIP}, {bit})) AS {name}") for name in measures]
+        return F.struct(F.expr(f"{1 << bit}L AS {MEMBERSHIP}"), *sums)
+
     def summarise(cohorts: Cohorts) -> DataFrame:
-        # A passenger counts once, in every cohort that holds any of their responses.
-        own = "collect_list(struct(membership, n_rows, n_satisfied, 0L AS n_passengers))"
-        once = """struct(bit_or(membership) AS membership, 0L AS n_rows, 0L AS n_satisfied,
-                         bigint(passenger_id IS NOT NULL) AS n_passengers)"""
-        sums, totals = measured_checkpoint(
-            cohorts.tag(responses)
-            .groupBy("passenger_id", MEMBERSHIP)
-            .agg(F.expr("count(*) AS n_rows"), F.expr("count_if(label = 1) AS n_satisfied"))
-            .groupBy("passenger_id")
-            .agg(F.expr(f"inline(array_append({own}, {once}))"))
-            .groupBy(MEMBERSHIP)
-            .agg(*[F.sum(name).alias(name) for name in measures]),
+        # Every passenger may combine other cohorts, so sums are kept per bit and not per mask.
+        per_bit = F.array(*map(sums_of, range(len(cohorts.names)))).alias("per_bit")
+        counted = _responses_and_passengers(cohorts.tag(responses))
+        overall, totals = measured_checkpoint(
+            counted.agg(per_bit, *[F.sum(name).alias(name) for name in measures]),
             n_rows=F.expr("coalesce(sum(n_rows), 0)"),
             n_satisfied=F.expr("coalesce(sum(n_satisfied), 0)"),
         )
+        sums = overall.select(F.inline("per_bit"))
         others = "try_divide({n_satisfied} - n_satisfied, {n_rows} - n_rows)".format(**totals)
         counts = cohorts.table(spark).join(cohorts.roll_up(sums), "cohort", "left").fillna(0)
         return counts.selectExpr("*", "try_divide(n_satisfied, n_rows)", others)
@@ -175,6 +173,25 @@ def _condition(rule: Row) -> Column:
     return reduce(and_, tests, F.lit(True))
 
 
+def _responses_and_passengers(tagged: DataFrame) -> DataFrame:
+    """Rows with the response counts of each membership, and a row for each known passenger.
+
+    A passenger counts once, in every cohort that holds any of their responses. The counts add up
+    apart from the passengers, before the shuffle, so only an id and a mask travel per passenger.
+    """
+    apart = "stack(2, NULL, 1, label, passenger_id, 0, 0) AS (passenger_id, n_rows, n_satisfied)"
+    return (
+        tagged.selectExpr(MEMBERSHIP, apart)
+        .groupBy(F.expr(f"if(passenger_id IS NULL, {MEMBERSHIP}, 0) AS counted_in"), "passenger_id")
+        .agg(
+            F.expr(f"bit_or({MEMBERSHIP}) AS {MEMBERSHIP}"),
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("sum(n_satisfied) AS n_satisfied"),
+            F.expr("bigint(passenger_id IS NOT NULL) AS n_passengers"),
+        )
+    )
+
+
 def _stack(spark: SparkSession, parts: Iterable[DataFrame], schema: str) -> DataFrame:
     """The batches' results under one schema; there are none if the rule table is empty."""
     return reduce(DataFrame.union, parts, small_table(spark, [], schema))

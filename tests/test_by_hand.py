@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 
+from cabinpulse.operators.cohorts import MAX_COHORTS
 from cabinpulse.plans import cohorts, encoding, profiles, score_log, scorecards
 from cabinpulse.survey import RATINGS
 from tests import brute_force, made_up
@@ -57,6 +58,29 @@ def test_cohort_scores_tie_across_cabins_and_count_every_copy(run):
     ]
 
 
+@pytest.mark.parametrize("n_open_rules", [0, MAX_COHORTS - 1])
+def test_a_passenger_counts_once_per_rule_and_an_anonymous_one_never(run, n_open_rules):
+    everyone = [f"open {number:02d}" for number in range(n_open_rules)]
+    rules = [{"cohort": name} for name in everyone]
+    rules += [{"cohort": name, "class_is": name} for name in ("Business", "Economy", "First")]
+    responses = [
+        *[response(1, 1, passenger_id=0, travel_class="Business")] * 2,
+        response(2, 0, passenger_id=0, travel_class="Economy"),
+        response(None, 1, passenger_id=5, travel_class="Economy"),
+        response(3, travel_class="Business", satisfaction=None),
+        response(4, 1, travel_class="Economy"),
+        response(5, 0, passenger_id=6),
+        response(6, 0),
+    ]
+    result = run(cohorts.rule_cohort_summary, survey_responses=responses, cohort_rules=rules)
+    assert rows_of(result) == [
+        ("Business", 3, 2, 1, 2 / 3, 2 / 5),
+        ("Economy", 3, 2, 2, 2 / 3, 2 / 5),
+        ("First", 0, 0, 0, None, 4 / 8),
+        *[(name, 8, 4, 3, 4 / 8, None) for name in everyone],
+    ]
+
+
 def test_equal_margins_share_a_decile(run):
     odds = math.log(3)
     entries = log(("a", 1, -odds, 0), ("a", 2, 0.0, 0), ("a", 3, 0.0, 1), ("a", 4, odds, 1))

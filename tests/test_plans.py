@@ -162,3 +162,12 @@ def test_copies_of_one_entry_are_joined_in_many_tasks(spark, tmp_path, handed_to
     assert result.select("cohort", "n", "fp").collect() == [("all", 4000, 4000)]
     per_task = Counter(joined[0].select(F.spark_partition_id()).collect())
     assert max(per_task.values()) < len(copies) / 4
+
+
+def test_passengers_are_scanned_and_shuffled_once(spark, tables, plan_of, handed_to):
+    sums = handed_to(cohorts, "measured_checkpoint")
+    cohorts.rule_cohort_summary(spark, tables("sf0.001"))
+    (plan,) = map(plan_of, sums)
+    assert count(plan, "Scan parquet") == 1
+    assert plan.count("hashpartitioning(") == 1
+    assert "collect_list" not in plan
