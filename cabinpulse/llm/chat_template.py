@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,9 +53,11 @@ def format_chats(chats: DataFrame, trained_roles: Sequence[str] = ("assistant",)
         ends = _running_sums(F.transform(parts, lambda part: F.octet_length(rendered(part))))
         return F.array_compact(F.zip_with(parts, ends, span))
 
-    parts = F.transform("turns", escaped)
+    # Both results read the escaped parts, which borrow the name of one so as to hide no column.
+    chats = chats.withColumn("formatted", F.transform("turns", escaped))
+    parts = F.col("formatted")
     formatted = F.array_join(F.transform(parts, rendered), "")
-    return chats.withColumns({"formatted": formatted, "loss_mask": let(parts, mask)})
+    return chats.withColumns({"formatted": formatted, "loss_mask": mask(parts)})
 
 
 def format_turn_rows(rows: DataFrame, trained_roles: Sequence[str] = ("assistant",)) -> DataFrame:
@@ -100,7 +104,7 @@ def parse_turns(formatted: Column) -> Column:
         return F.struct(role.alias("role"), _unescape(halves[1], _IN_TEXTS).alias("text"))
 
     segments = F.filter(F.split(formatted, re.escape(CLOSE)), lambda segment: segment != "")
-    return F.transform(segments, lambda one: let(F.split(one, re.escape(SEPARATOR), 2), turn))
+    return F.transform(segments, lambda one: let(_split_at_separator(one), turn))
 
 
 def masked_texts(formatted: Column, loss_mask: Column) -> Column:
@@ -116,16 +120,27 @@ def masked_texts(formatted: Column, loss_mask: Column) -> Column:
     return let(formatted.cast("binary"), spans_of)
 
 
+def _split_at_separator(segment: Column) -> Column:
+    """The parts before and after the first separator; ``split`` would decode the whole text."""
+    head = F.substring_index(segment, SEPARATOR, 1)
+    rest = F.substr(segment.cast("binary"), F.octet_length(head) + len(SEPARATOR) + 1)
+    halves = F.array(head, rest.cast("string"))
+    return F.when(segment.contains(SEPARATOR), halves).otherwise(F.array(segment))
+
+
 def _escape(text: Column, controls: Sequence[str]) -> Column:
+    """``contains`` scans a text much faster than a ``replace`` that finds nothing."""
+    escaped = text
     for digit, control in enumerate(controls):
-        text = F.replace(text, F.lit(control), F.lit(f"\\{digit}"))
-    return text
+        escaped = F.replace(escaped, F.lit(control), F.lit(f"\\{digit}"))
+    return F.when(reduce(or_, map(text.contains, controls)), escaped).otherwise(text)
 
 
 def _unescape(text: Column, controls: Sequence[str]) -> Column:
+    plain = text
     for digit, control in reversed(list(enumerate(controls))):
-        text = F.replace(text, F.lit(f"\\{digit}"), F.lit(control))
-    return text
+        plain = F.replace(plain, F.lit(f"\\{digit}"), F.lit(control))
+    return F.when(text.contains("\\"), plain).otherwise(text)
 
 
 def _running_sums(values: Column) -> Column:

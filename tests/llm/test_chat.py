@@ -72,6 +72,10 @@ def plain(turns):
     return turns and list(map(tuple, turns))
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_each_layout_gives_its_turns(spark):
     texts = [json.dumps(record) for _, record, _ in RECORDS] * 2 + [None, "", "{broken"]
     rows = canonical_turns(records(spark, texts)).orderBy("conv_id").collect()
@@ -106,6 +110,26 @@ def test_template_and_mask(spark):
     ]
 
 
+def test_null_turns_copies_and_earlier_results_are_formatted_in_place(spark):
+    chats = [("stale", [None, (None, "#"), ("assistant", None)], 7, "kept")] * 2
+    schema = f"formatted string, turns {TURNS}, loss_mask int, parts string"
+    result = format_chats(spark.createDataFrame(chats, schema))
+    assert result.columns == ["formatted", "turns", "loss_mask", "parts"]
+    text = "### : </turn>\n### : #</turn>\n### assistant: </turn>\n"
+    assert result.drop("turns").collect() == [(text, [(44, 0)], "kept")] * 2
+
+
+def test_texts_are_rewritten_once_and_only_if_they_hold_a_control_string(spark):
+    chats = spark.createDataFrame([([], "")], f"turns {TURNS}, formatted string")
+    writing = plan_of(format_chats(chats))
+    reading = plan_of(chats.select(parse_turns(F.col("formatted")).alias("turns")))
+    # A role has four control strings and a text three.
+    assert (writing.count("replace("), writing.count("Contains(")) == (7, 7)
+    # Reading looks for the separator, and then for a backslash in the role and in the text.
+    assert (reading.count("replace("), reading.count("Contains(")) == (7, 3)
+    assert reading.count("split(") == 1
+
+
 def test_any_turns_survive_the_round_trip(spark):
     draw = random.Random(0)
     bits = ["\\", "#", "###", "### ", "</turn>", "</turn", ">", "\n", ":", ": ", "0", "1", "2", "3"]
