@@ -98,18 +98,20 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
     """
     census = layout_census(records, layouts).select("fingerprint", "layout")
     chosen = Lookup(store_result(census.where("layout IS NOT NULL"), "chat-layouts"))
-    fingerprint = F.xxhash64(_field_paths(_parsed(), layouts))
-    rows = records.select(F.struct("*").alias("row"), fingerprint.alias("fingerprint"))
-    rows = chosen.join_to(rows, ["fingerprint"], "left")
-
-    def read(record: Column) -> Column:
-        cases = [
-            F.when(F.col("layout") == name, F.concat(*[part.read(record) for part in parts]))
-            for name, parts in layouts.items()
-        ]
-        return F.coalesce(*cases)
-
-    turns = let(_parsed("row.record"), read)
+    parsed = F.col("parsed")
+    rows = records.select(F.struct("*").alias("row"), _parsed().alias("parsed"))
+    rows = rows.withColumn("fingerprint", F.xxhash64(_field_paths(parsed, layouts)))
+    if chosen.is_small:
+        rows = chosen.join_to(rows, ["fingerprint"], "left")
+    else:
+        # This join shuffles the records, so they are parsed again rather than sent in two forms.
+        rows = chosen.join_to(rows.drop("parsed"), ["fingerprint"], "left")
+        rows = rows.withColumn("parsed", _parsed("row.record"))
+    cases = [
+        F.when(F.col("layout") == name, F.concat(*[part.read(parsed) for part in parts]))
+        for name, parts in layouts.items()
+    ]
+    turns = F.coalesce(*cases)
     return unpack_rows(rows, fingerprint=F.col("fingerprint"), layout=F.col("layout"), turns=turns)
 
 
@@ -154,25 +156,36 @@ def _parsed(name: str = "record") -> Column:
 def _field_paths(record: Column, layouts: Layouts) -> Column:
     """The sorted paths of a record's fields, as deep as any layout looks."""
     named = [path for parts in layouts.values() for part in parts for path in part.paths()]
+    depth = max((path.count(".") for path in named), default=0)
+    return F.sort_array(_paths_in(F.array(_get(record, "", _OBJECT)), depth))
 
-    def below(objects: Column, prefix: Column, depth: int) -> Column:
-        def of_field(entry: Column) -> Column:
-            path = F.concat(prefix, entry["key"])
 
-            def deeper(items: Column) -> Column:
-                step = F.concat(path, F.when(items.isNull(), ".").otherwise("[]."))
-                return below(F.coalesce(items, F.array(entry["value"])), step, depth - 1)
+def _paths_in(objects: Column, depth: int) -> Column:
+    """The distinct paths in a list of objects and nulls, down to ``depth`` levels below them.
 
-            if depth == 0:
-                return F.array(path)
-            return F.concat(F.array(path), let(_get(entry["value"], "", _LIST), deeper))
+    Only lists and objects are looked into, and the items of a list share their paths' prefix.
+    """
+    entries = F.flatten(F.transform(F.array_compact(objects), F.map_entries))
+    if depth == 0:
+        return F.array_distinct(entries["key"])
 
-        fields = F.transform(objects, lambda one: F.map_entries(_get(one, "", _OBJECT)))
-        entries = F.flatten(F.array_compact(fields))
-        return F.array_distinct(F.flatten(F.transform(entries, of_field)))
+    def is_nested(entry: Column) -> Column:
+        value = entry["value"]
+        return _get(value, "", _LIST).isNotNull() | _get(value, "", _OBJECT).isNotNull()
 
-    depth = max((path.count(".") for path in named), default=0)
-    return F.sort_array(below(F.array(record), F.lit(""), depth))
+    def below(entry: Column) -> Column:
+        def prefixed(items: Column) -> Column:
+            step = F.when(items.isNull(), ".").otherwise("[].")
+            inner = F.coalesce(items, F.array(_get(entry["value"], "", _OBJECT)))
+            paths = _paths_in(inner, depth - 1)
+            return F.transform(paths, lambda path: F.concat(entry["key"], step, path))
+
+        return let(_get(entry["value"], "", f"array<{_OBJECT}>"), prefixed)
+
+    def of_all(own: Column) -> Column:
+        return F.array_union(own["key"], F.flatten(F.transform(F.filter(own, is_nested), below)))
+
+    return let(entries, of_all)
 
 
 def _get(value: Column, path: str, kind: str) -> Column:

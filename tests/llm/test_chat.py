@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -93,6 +94,25 @@ def test_fingerprints_follow_paths_and_not_values_or_order(spark):
     ]
 
 
+def test_odd_shapes_keep_their_paths(spark):
+    shapes = {
+        '{"a": [1, null, "x", [{"hidden": 1}], {"b": null}], "c": {}}': ("a", "a[].b", "c"),
+        '{"a": [{"b": [{"c": {"deep": 1}}]}, {"b": {"c": 1}}, {"b": "text"}]}': (
+            ("a", "a[].b", "a[].b.c", "a[].b[].c")
+        ),
+        '{"a.b": 1, "a": {"b": []}, "": {"": 1}}': ("", ".", "a", "a.b"),
+        json.dumps({"a": '{"quoted": 1}'}): ("a",),
+        **dict.fromkeys([None, "", "null", "7", "{}", '[{"a": 1}]', "{broken"], ()),
+    }
+    census = layout_census(records(spark, [*shapes] * 2)).collect()
+    assert {tuple(row.paths): row.n_records for row in census} == Counter([*shapes.values()] * 2)
+
+
+def test_one_parse_gives_the_fingerprint_and_the_turns(spark):
+    table = spark.createDataFrame([(json.dumps(RECORDS[0][1]),)], "record string")
+    assert plan_of(canonical_turns(table)).count("parseJson") == 1
+
+
 def test_a_declared_nested_layout_without_broadcasts(spark, many_tasks):
     layouts = {"log": [Turn("system", "setup.rule"), Messages("log.events", "who.name", "said")]}
     record = {"setup": {"rule": "Be"}, "log": {"events": [{"who": {"name": "user"}, "said": "Hi"}]}}
